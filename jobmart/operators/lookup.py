@@ -1,0 +1,22 @@
+"""Joins against dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Dictionaries such as currencies and areas hold hundreds to a few thousand rows
+# however large the feed grows; broadcasting them avoids shuffling the fact side.
+DICTIONARY_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DICTIONARY_MAX_ROWS) -> DataFrame:
+    """`broadcast(df)` when the table has at most `max_rows` rows, else `df` unchanged,
+    leaving the join strategy to the planner (sort-merge, with AQE's skew split)."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def key_presence(dim: DataFrame, key: str, flag: str) -> DataFrame:
+    """Distinct keys of a dimension with a constant true `flag`, for left joins that
+    must not multiply rows whatever the dimension holds."""
+    return dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))

@@ -1,0 +1,12 @@
+WITH p AS (
+  {net_pay_rows}
+), paid AS (
+  SELECT * FROM p WHERE (vacancy_sal_from IS NOT NULL OR vacancy_sal_to IS NOT NULL) AND net_pay IS NOT NULL
+), s AS (
+  SELECT sum(net_pay * 10000)::HUGEINT AS s, count(*)::HUGEINT AS n FROM paid
+), m AS (
+  SELECT (sign(s) * ((2 * abs(s) + n * 10000) // (2 * n * 10000)))::BIGINT AS avg_sal FROM s WHERE n > 0
+)
+SELECT vacancy_name, vacancy_url, round(net_pay, 0)::INTEGER AS avg_rub_sal_net
+FROM paid, m
+WHERE round(net_pay, 0) > m.avg_sal

@@ -1,0 +1,11 @@
+-- Exact mean rounded half away from zero, by integer arithmetic on sum and count
+-- (DuckDB's decimal avg returns a double).
+WITH p AS (
+  {net_pay_rows}
+), s AS (
+  SELECT sum(net_pay * 10000)::HUGEINT AS s, count(net_pay)::HUGEINT AS n
+  FROM p WHERE vacancy_sal_from IS NOT NULL OR vacancy_sal_to IS NOT NULL
+)
+SELECT CASE WHEN n = 0 THEN NULL
+            ELSE (sign(s) * ((2 * abs(s) + n * 10000) // (2 * n * 10000)))::BIGINT END AS avg_sal
+FROM s

@@ -1,0 +1,10 @@
+WITH p AS ({net_pay_rows}),
+g AS (
+  SELECT employer_rk, count(*) AS vacancy_cnt, count(net_pay) AS paid_cnt,
+         sum(net_pay * 10000)::HUGEINT AS s
+  FROM p GROUP BY employer_rk
+)
+SELECT g.employer_rk, e.employer_name, g.vacancy_cnt, g.paid_cnt,
+       CASE WHEN g.paid_cnt = 0 THEN NULL
+            ELSE (sign(s) * ((2 * abs(s) + paid_cnt * 10000) // (2 * paid_cnt * 10000)))::BIGINT END AS avg_net
+FROM g LEFT JOIN employer_dim e ON e.employer_rk = g.employer_rk

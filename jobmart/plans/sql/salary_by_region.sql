@@ -1,0 +1,27 @@
+WITH p AS ({net_pay_rows}),
+l AS (SELECT location_rk, location_lvl, parent_location_rk, location_name FROM location_dim),
+r AS (
+  SELECT l0.location_rk,
+         CASE WHEN l0.location_lvl = 'LVL1' THEN l0.location_rk
+              WHEN l1.location_lvl = 'LVL1' THEN l1.location_rk
+              WHEN l2.location_lvl = 'LVL1' THEN l2.location_rk
+              WHEN l3.location_lvl = 'LVL1' THEN l3.location_rk END AS region_rk,
+         CASE WHEN l0.location_lvl = 'LVL1' THEN l0.location_name
+              WHEN l1.location_lvl = 'LVL1' THEN l1.location_name
+              WHEN l2.location_lvl = 'LVL1' THEN l2.location_name
+              WHEN l3.location_lvl = 'LVL1' THEN l3.location_name END AS region_name
+  FROM l l0
+  LEFT JOIN l l1 ON l1.location_rk = l0.parent_location_rk
+  LEFT JOIN l l2 ON l2.location_rk = l1.parent_location_rk
+  LEFT JOIN l l3 ON l3.location_rk = l2.parent_location_rk
+),
+g AS (
+  SELECT r.region_rk, r.region_name, count(*) AS vacancy_cnt, count(net_pay) AS paid_cnt,
+         sum(net_pay * 10000)::HUGEINT AS s
+  FROM p LEFT JOIN r ON r.location_rk = p.location_rk
+  GROUP BY r.region_rk, r.region_name
+)
+SELECT region_rk, region_name, vacancy_cnt, paid_cnt,
+       CASE WHEN paid_cnt = 0 THEN NULL
+            ELSE (sign(s) * ((2 * abs(s) + paid_cnt * 10000) // (2 * paid_cnt * 10000)))::BIGINT END AS avg_net
+FROM g

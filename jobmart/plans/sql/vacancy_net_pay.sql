@@ -1,0 +1,3 @@
+SELECT vacancy_rk, valid_from_dttm, mid, net_pay,
+       round(net_pay, 0)::BIGINT AS net_pay_rounded
+FROM ({net_pay_rows}) p
