@@ -58,8 +58,8 @@ def walk_to_root(location_dim: DataFrame) -> DataFrame:
             F.when(no_parent | cycle, F.col("at_rk")).otherwise(F.col("_n_rk")).alias("at_rk"),
             F.when(no_parent | cycle, F.col("at_lvl")).otherwise(F.col("_n_lvl")).alias("at_lvl"),
             F.when(no_parent | cycle, F.col("at_parent")).otherwise(F.col("_n_parent")).alias("at_parent"),
-            F.when(no_parent | cycle, F.col("visited")).otherwise(F.array_append("visited", "_n_rk")).alias("visited"),
-            F.when(no_parent | cycle, F.col("ids")).otherwise(F.array_append("ids", "_n_id")).alias("ids"),
+            F.when(no_parent | cycle, F.col("visited")).otherwise(F.array_append("visited", F.col("_n_rk"))).alias("visited"),
+            F.when(no_parent | cycle, F.col("ids")).otherwise(F.array_append("ids", F.col("_n_id"))).alias("ids"),
             F.when(no_parent, F.coalesce(F.col("at_lvl") == "LVL1", F.lit(False)))
             .when(cycle, F.lit(False))
             .alias("complete"),
