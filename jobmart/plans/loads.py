@@ -209,14 +209,19 @@ class VacancyLoad:
 
 
 def load_vacancies_df(feed: DataFrame, history: DataFrame, employers: DataFrame, currencies: DataFrame,
-                      locations: DataFrame, strict: bool = False, at: str | None = None) -> VacancyLoad:
-    """Apply every extract of the feed to the versioned history (see `scd2`)."""
+                      locations: DataFrame, strict: bool = False, at: str | None = None,
+                      extracts: DataFrame | None = None) -> VacancyLoad:
+    """Apply every extract of the feed to the versioned history (see `scd2`).
+
+    `extracts` lists every extract's load_ts when `feed` holds only some keys'
+    rows; by default the extracts are those of `feed`.
+    """
     checked = checked_vacancies(feed, employers, currencies, locations, at)
     ok = accepted_vacancies(checked, strict)
     if strict:
         res = scd2.apply_strict(history, ok)
     else:
-        res = scd2.apply_compat(history, ok, feed.select("load_ts").distinct())
+        res = scd2.apply_compat(history, ok, extracts if extracts is not None else feed.select("load_ts").distinct())
     return VacancyLoad(res.history, vacancy_rejects_of(checked), checked, res)
 
 
