@@ -21,8 +21,9 @@ def exact_glob(path: str) -> str:
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None,
                 order_by_arrival: bool = True) -> DataFrame:
-    """Parquet files under `path` as a stream with a declared schema, oldest files first."""
-    r = spark.readStream.schema(schema)
+    """Parquet files under `path` (subfolders included) as a stream with a declared
+    schema, oldest files first."""
+    r = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
     if order_by_arrival:
