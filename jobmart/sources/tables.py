@@ -21,6 +21,20 @@ DECLARED = {
 }
 
 
+# Tables that grow with the feed.  A scan of one of them that yields fewer
+# partitions than the cluster has cores (a single large row group, say) is
+# spread round-robin so that parsing and validation use every core.  On a large
+# input the scan already has many more partitions than cores and nothing changes.
+FACT_TABLES = {"vacancy_feed", "api_responses", "employer_docs", "vacancy_hist"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -30,7 +44,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    return spread(df) if name in FACT_TABLES else df
 
 
 class TableSource:
