@@ -212,3 +212,23 @@ def salary_by_employer_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def salary_by_region_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSource(spark, tables_dir)
     return salary_by_region(t("vacancy_hist"), t("location_dim"), t("currency_dim"))
+
+
+def salary_imputation(hist: DataFrame, currency_dim: DataFrame, location_dim: DataFrame) -> DataFrame:
+    """Estimated net pay for current versions that publish no salary bound, learned
+    from the current versions that have a net pay."""
+    from jobmart.operators import imputation
+
+    regions = bounded_broadcast(region_map(location_dim).select("location_rk", "region_rk"))
+    cur = with_net_pay(current_versions(hist), currency_dim).join(regions, "location_rk", "left")
+    paid = cur.where(F.col("net_pay").isNotNull())
+    unpaid = cur.where(F.col("vacancy_sal_from").isNull() & F.col("vacancy_sal_to").isNull())
+    stats, overall = imputation.fit(paid)
+    return imputation.predict(
+        unpaid.select("vacancy_rk", "valid_from_dttm", "vacancy_name", "employer_rk", "region_rk"), stats, overall
+    )
+
+
+def salary_imputation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSource(spark, tables_dir)
+    return salary_imputation(t("vacancy_hist"), t("currency_dim"), t("location_dim"))
