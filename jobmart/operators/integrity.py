@@ -126,3 +126,29 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.size("reasons") > 0)
+
+
+def check_primary_key(rows: DataFrame, keys: list[str], stored: DataFrame | None = None) -> DataFrame:
+    """Rows with `key_problem`: 'null_key' when a key column is NULL, 'repeated_key'
+    for every row after the first of a key (by the given order of columns, ties
+    broken arbitrarily), 'stored_key' when the key already exists in `stored`."""
+    from pyspark.sql.window import Window
+
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    rn = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    out = rows.withColumn("_rn", rn)
+    if stored is not None:
+        out = out.join(stored.select(*keys).distinct().withColumn("_stored", F.lit(True)), keys, "left")
+    else:
+        out = out.withColumn("_stored", F.lit(None).cast("boolean"))
+    problem = (
+        F.when(null_key, "null_key").when(F.col("_rn") > 1, "repeated_key").when(F.col("_stored"), "stored_key")
+    )
+    return out.withColumn("key_problem", problem).drop("_rn", "_stored")
+
+
+def distinct_lower_in(df: DataFrame, column: str, names: list[str]) -> DataFrame:
+    """Distinct lower-cased values of a column among those in `names`."""
+    return df.where(F.col(column).isin(list(names))).select(F.lower(F.col(column)).alias(column)).distinct()

@@ -123,3 +123,8 @@ def open_per_day(hist: DataFrame, first_day: str, last_day: str) -> DataFrame:
     return valid.groupBy("day", "employer_rk").agg(
         F.count(F.lit(1)).alias("n_open"), F.count_distinct(KEY).alias("n_vacancies")
     )
+
+
+def versions_in(hist: DataFrame, keys: DataFrame) -> DataFrame:
+    """History rows whose (vacancy_rk, valid_from_dttm) is among `keys` (a semi-join)."""
+    return hist.join(keys.select(KEY, "valid_from_dttm"), [KEY, "valid_from_dttm"], "left_semi")

@@ -36,3 +36,17 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
+
+
+def append_aligned(df: DataFrame, table: str) -> None:
+    """Append rows to a catalog table by column name: columns the table has but the
+    rows lack are NULL, and each column is cast to the table's type."""
+    spark = df.sparkSession
+    target = spark.table(table).schema
+    from pyspark.sql import functions as F
+
+    have = set(df.columns)
+    cols = [
+        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.fields
+    ]
+    df.select(*cols).write.insertInto(table)
