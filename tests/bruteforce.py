@@ -90,7 +90,8 @@ TRACKED = ["vacancy_id", "vacancy_rk", "vacancy_name", "vacancy_url", "vacancy_s
 
 
 def load_history(feed, hist, emp_keys, cur_keys, loc_keys, strict=False):
-    """feed, hist: lists of dicts.  Returns the final history as a list of dicts."""
+    """feed, hist: lists of dicts.  Key sets may be functions of the extract time.
+    Returns the final history as a list of dicts."""
     tracked = TRACKED + (["employer_rk"] if strict else [])
     versions = {}
     for h in hist:
@@ -101,8 +102,9 @@ def load_history(feed, hist, emp_keys, cur_keys, loc_keys, strict=False):
         by_ext.setdefault(r["load_ts"], []).append(r)
     for ts in extracts:
         mapped = []
+        keys_at = [k(ts) if callable(k) else k for k in (emp_keys, cur_keys, loc_keys)]
         for r in by_ext[ts]:
-            row, reasons = map_row(r, emp_keys, cur_keys, loc_keys, strict)
+            row, reasons = map_row(r, *keys_at, strict)
             if not reasons:
                 # Rows saved at the same position are ordered by their state, NULLs first.
                 tie = tuple((row[c] is not None, row[c]) for c in tracked)
@@ -138,3 +140,68 @@ def load_history(feed, hist, emp_keys, cur_keys, loc_keys, strict=False):
             if vs:
                 vs[-1]["valid_to_dttm"] = OPEN
     return [v for vs in versions.values() for v in vs]
+
+
+def _decimal(text):
+    from decimal import Decimal, InvalidOperation
+
+    if text is None:
+        return None
+    t = text.strip()
+    if not re.match(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$", t):
+        return None
+    try:
+        return Decimal(t)
+    except InvalidOperation:
+        return None
+
+
+def location_keys_after_load(tree, stored_locations):
+    keys = {r["location_rk"] for r in stored_locations}
+
+    def visit(node, depth):
+        if node is None or depth > 3:
+            return
+        if node["id"] is not None and not _too_long(node["name"] if node["name"] is not None else "None", 100):
+            keys.add(md5_key(node["id"]))
+        for child in node.get("areas") or []:
+            visit(child, depth + 1)
+
+    for root in tree:
+        visit(root, 1)
+    return keys
+
+
+def first_valid_currency(snapshots):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    first = {}
+    for s in snapshots:
+        for e in s["currency"] or []:
+            rate = _decimal(e["rate"])
+            if e["code"] is None or rate is None or rate == 0:
+                continue
+            if abs((Decimal(1) / rate).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) >= 1000:
+                continue
+            if _too_long(e["name"], 50):
+                continue
+            k = md5_key(e["code"])
+            first[k] = min(first.get(k, s["fetched_at"]), s["fetched_at"])
+    return first
+
+
+def first_valid_employer(docs, loc_keys):
+    first = {}
+    for d in docs:
+        area = (d["area"] or {}).get("id")
+        if d["id"] is None or area is None or md5_key(area) not in loc_keys:
+            continue
+        if _too_long(d["name"], 100) or _too_long(d["site_url"], 150):
+            continue
+        k = md5_key(d["id"])
+        first[k] = min(first.get(k, d["fetched_at"]), d["fetched_at"])
+    return first
+
+
+def keys_at(stored_keys, first_seen):
+    return lambda ts: stored_keys | {k for k, t in first_seen.items() if t <= ts}

@@ -51,3 +51,26 @@ def test_history_load_matches_row_by_row(spark, data_root, folder, strict):
     act = _canon(_actual(spark, tables_dir, strict))
     assert len(act) == len(exp)
     assert act == exp
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_whole_load_matches_row_by_row(spark, data_root, folder):
+    import tempfile
+
+    from jobmart.plans.warehouse import attach_stored, load_warehouse
+    from jobmart.storage import TableStore
+
+    tables_dir = os.path.join(data_root, folder)
+    p = lambda n: os.path.join(tables_dir, f"{n}.parquet")
+    loc_keys = bruteforce.location_keys_after_load(_dicts(p("area_tree")), _dicts(p("location_dim")))
+    cur = bruteforce.keys_at(_keys(p("currency_dim"), "currency_rk"),
+                             bruteforce.first_valid_currency(_dicts(p("currency_snapshots"))))
+    emp = bruteforce.keys_at(_keys(p("employer_dim"), "employer_rk"),
+                             bruteforce.first_valid_employer(_dicts(p("employer_docs")), loc_keys))
+    exp = bruteforce.load_history(_dicts(p("vacancy_feed")), _dicts(p("vacancy_hist")), emp, cur, loc_keys)
+
+    t = TableSource(spark, tables_dir)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="jobmart-whole-"))
+    wh = attach_stored(spark, tables_dir, store)
+    got = load_warehouse(wh, t("area_tree"), t("currency_snapshots"), t("employer_docs"), t("vacancy_feed"), store)
+    assert _canon([r.asDict() for r in got.collect()]) == _canon(exp)
