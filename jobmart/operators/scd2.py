@@ -83,20 +83,28 @@ def apply_compat(history: DataFrame, rows: DataFrame, extracts: DataFrame) -> Sc
     )
     new_rows = states.select(
         *tracked,
-        F.col("_first.load_ts").alias("load_ts"),
+        F.col("_first.load_ts").alias("_ext"),
         *[F.col(f"_first.{c}").alias(c) for c in ORDER],
         *[F.col(f"_first.{c}").alias(c) for c in payload],
         # Two states first seen at the same position only happen with copies saved
         # twice; ordering on the state keeps the numbering deterministic.
         F.struct(*tracked).alias("_tie"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_from_dttm"),
+        open_end().alias("valid_to_dttm"),
     )
-    new_versions = _starts(new_rows).select(
-        *VACANCY_COLUMNS[:1], "valid_from_dttm", open_end().alias("valid_to_dttm"),
-        *VACANCY_COLUMNS[3:], F.col("load_ts").alias("_ext"),
-    )
-    new_versions = new_versions.select(*VACANCY_COLUMNS, "_ext")
-    stored_versions = history.select(*VACANCY_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("_ext"))
-    versions = stored_versions.unionByName(new_versions)
+    stored_versions = history.select(
+        *VACANCY_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("_ext"),
+        *[F.lit(None).cast(t) for t in ("string", "int", "int")],
+        F.lit(None).cast(new_rows.schema["_tie"].dataType).alias("_tie"),
+    ).toDF(*VACANCY_COLUMNS, "_ext", *ORDER, "_tie")
+    # Versions are few per key (distinct states), so one shuffle by key serves
+    # both the start numbering and the per-key window below.
+    versions = stored_versions.unionByName(new_rows.select(*VACANCY_COLUMNS, "_ext", *ORDER, "_tie")).repartition(KEY)
+    w_new = Window.partitionBy(KEY, "_ext").orderBy(*ORDER, "_tie")
+    k = F.row_number().over(w_new) - 1
+    versions = versions.withColumn(
+        "valid_from_dttm", F.coalesce(F.col("valid_from_dttm"), _plus_us(F.col("_ext"), k))
+    ).drop(*ORDER, "_tie")
 
     first_extract = F.broadcast(extracts.agg(F.min("load_ts").alias("_e1")))
     w = Window.partitionBy(KEY).orderBy("valid_from_dttm")

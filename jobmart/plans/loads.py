@@ -84,42 +84,56 @@ def load_locations_df(tree: DataFrame, stored: DataFrame, load_ts: str = LOCATIO
 # --- currencies ------------------------------------------------------------------------------
 
 
-def load_currencies_df(snapshots: DataFrame, stored: DataFrame, strict: bool = False) -> LoadResult:
-    """Apply every dictionary snapshot, in fetch order and array order.
-
-    compat stores roubles per unit at two decimals and refreshes the stamps of
-    every key it sees; strict keeps eight decimals and leaves a key whose latest
-    entry matches its stored row untouched.
-    """
+def checked_currencies(snapshots: DataFrame, strict: bool = False) -> DataFrame:
+    """Dictionary entries mapped to currency columns, with `reasons`."""
     scale, digits = (8, 10) if strict else (2, 3)
     entries = staging.explode_currency_snapshots(snapshots)
-    checked = integrity.check_currencies(staging.map_currency_entries(entries, scale, digits), digits)
-    ok = integrity.accepted(checked).withColumns(
+    return integrity.check_currencies(staging.map_currency_entries(entries, scale, digits), digits)
+
+
+def accepted_currencies(checked: DataFrame) -> DataFrame:
+    return integrity.accepted(checked).withColumns(
         {
             "currency_name": cut_trailing_spaces("currency_name", CURRENCY_NAME_MAX),
             "processed_dttm": F.col("fetched_at"),
         }
     )
+
+
+def currency_table(stored: DataFrame, ok: DataFrame, strict: bool = False) -> DataFrame:
+    """The currency table after applying accepted entries in (fetched_at, position) order."""
+    scale, digits = (8, 10) if strict else (2, 3)
     stamps = ["processed_dttm", "processed_dt"]
     update = ["currency_name", "currency_rub_rate"] + stamps
     order = ["fetched_at", "position"]
-    rate_type = f"decimal({scale + digits},{scale})"
-    stored = stored.withColumn("currency_rub_rate", F.col("currency_rub_rate").cast(rate_type))
+    stored = stored.withColumn("currency_rub_rate", F.col("currency_rub_rate").cast(f"decimal({scale + digits},{scale})"))
     if strict:
         ok = ok.withColumns({"first_dttm": F.col("processed_dttm"), "first_dt": F.col("processed_dt")})
         batch = scd1.reduce_arrivals(ok, "currency_rk", order, ["source", "currency_id", "first_dttm", "first_dt"], update)
-        table = scd1.merge(
+        return scd1.merge(
             stored, batch, "currency_rk", CURRENCY_COLUMNS, update,
             keep_stamps_if_equal=["currency_name", "currency_rub_rate"],
             insert_from={"processed_dttm": "first_dttm", "processed_dt": "first_dt"},
         )
-    else:
-        batch = scd1.reduce_arrivals(ok, "currency_rk", order, ["source", "currency_id"], update)
-        table = scd1.merge(stored, batch, "currency_rk", CURRENCY_COLUMNS, update)
-    rejects = integrity.rejected(checked).select(
+    batch = scd1.reduce_arrivals(ok, "currency_rk", order, ["source", "currency_id"], update)
+    return scd1.merge(stored, batch, "currency_rk", CURRENCY_COLUMNS, update)
+
+
+def currency_rejects(checked: DataFrame) -> DataFrame:
+    return integrity.rejected(checked).select(
         "fetched_at", "position", "currency_id", "currency_name", "rate_text", "reasons"
     )
-    return LoadResult(table, rejects)
+
+
+def load_currencies_df(snapshots: DataFrame, stored: DataFrame, strict: bool = False) -> LoadResult:
+    """Apply every dictionary snapshot, in fetch order and array order.
+
+    compat stores roubles per unit at two decimals and refreshes the stamps of
+    every key it sees; strict keeps eight decimals and leaves a key whose latest
+    entry matches its stored row untouched.
+    """
+    checked = checked_currencies(snapshots, strict)
+    return LoadResult(currency_table(stored, accepted_currencies(checked), strict), currency_rejects(checked))
 
 
 # --- employers -------------------------------------------------------------------------------
@@ -148,6 +162,23 @@ def accepted_employers(checked: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def employer_table(stored: DataFrame, ok: DataFrame, strict: bool = False) -> DataFrame:
+    """The employer table after applying accepted documents, last document per key winning."""
+    compared = ["employer_name", "employer_url", "location_rk"]
+    update = compared + ["processed_dttm", "processed_dt"]
+    batch = scd1.reduce_arrivals(ok, "employer_rk", ["_order"], ["source", "employer_id"], update)
+    return scd1.merge(
+        stored, batch, "employer_rk", EMPLOYER_COLUMNS, update,
+        keep_stamps_if_equal=compared if strict else None,
+    )
+
+
+def employer_rejects(checked: DataFrame) -> DataFrame:
+    return integrity.rejected(checked).select(
+        "fetched_at", "employer_id", "employer_name", "employer_url", F.col("_area_id").alias("area_id"), "reasons"
+    )
+
+
 def load_employers_df(docs: DataFrame, stored: DataFrame, locations: DataFrame,
                       strict: bool = False) -> LoadResult:
     """Apply employer documents in (fetched_at, name, site_url, area id) order.
@@ -157,18 +188,7 @@ def load_employers_df(docs: DataFrame, stored: DataFrame, locations: DataFrame,
     keeps NULLs and leaves unchanged keys' stamps alone.
     """
     checked = checked_employers(docs, locations, strict)
-    ok = accepted_employers(checked, strict)
-    compared = ["employer_name", "employer_url", "location_rk"]
-    update = compared + ["processed_dttm", "processed_dt"]
-    batch = scd1.reduce_arrivals(ok, "employer_rk", ["_order"], ["source", "employer_id"], update)
-    table = scd1.merge(
-        stored, batch, "employer_rk", EMPLOYER_COLUMNS, update,
-        keep_stamps_if_equal=compared if strict else None,
-    )
-    rejects = integrity.rejected(checked).select(
-        "fetched_at", "employer_id", "employer_name", "employer_url", F.col("_area_id").alias("area_id"), "reasons"
-    )
-    return LoadResult(table, rejects)
+    return LoadResult(employer_table(stored, accepted_employers(checked, strict), strict), employer_rejects(checked))
 
 
 # --- vacancies -------------------------------------------------------------------------------

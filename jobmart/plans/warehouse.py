@@ -12,9 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from jobmart.config import WAREHOUSE_TABLES
-from jobmart.operators import integrity, scd1, staging
+from jobmart.operators import integrity
 from jobmart.plans import loads, reports
-from jobmart.schemas import EMPLOYER_COLUMNS, WAREHOUSE_SCHEMAS
+from jobmart.schemas import WAREHOUSE_SCHEMAS
 from jobmart.sources import TableSource, api
 from jobmart.storage import TableStore
 
@@ -110,34 +110,35 @@ def load_warehouse(wh: Warehouse, tree: DataFrame, snapshots: DataFrame, docs: D
     loc_path = store.path("location")
     location_table = store.write(locations.table, "location")
 
-    currencies = loads.load_currencies_df(snapshots, wh.table("currency"))
+    # Accepted entries and documents are written once: they give both the new
+    # dimension tables and the moment each key became available to vacancies.
+    cur_checked = loads.checked_currencies(snapshots)
+    cur_ok = store.write(loads.accepted_currencies(cur_checked), "currency_accepted")
     emp_checked = loads.checked_employers(docs, location_table)
-    emp_ok = loads.accepted_employers(emp_checked)
-    update = ["employer_name", "employer_url", "location_rk", "processed_dttm", "processed_dt"]
-    emp_batch = scd1.reduce_arrivals(emp_ok, "employer_rk", ["_order"], ["source", "employer_id"], update)
-    employer_table = scd1.merge(wh.table("employer"), emp_batch, "employer_rk", EMPLOYER_COLUMNS, update)
+    emp_ok = store.write(loads.accepted_employers(emp_checked), "employer_accepted")
+    currency_table = loads.currency_table(wh.table("currency"), cur_ok)
+    employer_table = loads.employer_table(wh.table("employer"), emp_ok)
 
-    cur_entries = integrity.accepted(
-        integrity.check_currencies(staging.map_currency_entries(staging.explode_currency_snapshots(snapshots)))
-    )
     emp_keys = integrity.available_keys(wh.table("employer"), "employer_rk", emp_ok, "fetched_at")
-    cur_keys = integrity.available_keys(wh.table("currency"), "currency_rk", cur_entries, "fetched_at")
+    cur_keys = integrity.available_keys(wh.table("currency"), "currency_rk", cur_ok, "fetched_at")
     loc_keys = integrity.available_keys(location_table, "location_rk")
     vac = loads.load_vacancies_df(feed, wh.table("vacancy"), emp_keys, cur_keys, loc_keys, at="load_ts")
 
     rejects = (
         locations.rejects.select(F.lit("area_tree").alias("source_table"), F.col("location_id").alias("natural_id"),
                                  F.lit(None).cast("timestamp_ntz").alias("at"), "reasons")
-        .unionByName(currencies.rejects.select(F.lit("currency_snapshots").alias("source_table"),
-                                               F.col("currency_id").alias("natural_id"), F.col("fetched_at").alias("at"), "reasons"))
-        .unionByName(integrity.rejected(emp_checked).select(F.lit("employer_docs").alias("source_table"),
-                                                                  F.col("employer_id").alias("natural_id"), F.col("fetched_at").alias("at"), "reasons"))
+        .unionByName(loads.currency_rejects(cur_checked).select(
+            F.lit("currency_snapshots").alias("source_table"), F.col("currency_id").alias("natural_id"),
+            F.col("fetched_at").alias("at"), "reasons"))
+        .unionByName(integrity.rejected(emp_checked).select(
+            F.lit("employer_docs").alias("source_table"), F.col("employer_id").alias("natural_id"),
+            F.col("fetched_at").alias("at"), "reasons"))
         .unionByName(vac.rejects.select(F.lit("vacancy_feed").alias("source_table"), F.col("id").alias("natural_id"),
                                         F.col("load_ts").alias("at"), "reasons"))
         .withColumn("reason", F.explode("reasons"))
         .drop("reasons")
     )
-    store.write(currencies.table, "currency")
+    store.write(currency_table, "currency")
     store.write(employer_table, "employer")
     history = store.write(vac.history, "vacancy")
     store.write(rejects, "rejects")
