@@ -228,6 +228,12 @@ class VacancyLoad:
     result: scd2.Scd2Result
 
 
+def vacancy_history(ok: DataFrame, history: DataFrame, extracts: DataFrame, strict: bool = False) -> scd2.Scd2Result:
+    """Apply accepted rows to the history (see `scd2`); `extracts` lists every
+    extract's load_ts, including extracts whose rows were all rejected."""
+    return scd2.apply_strict(history, ok) if strict else scd2.apply_compat(history, ok, extracts)
+
+
 def load_vacancies_df(feed: DataFrame, history: DataFrame, employers: DataFrame, currencies: DataFrame,
                       locations: DataFrame, strict: bool = False, at: str | None = None,
                       extracts: DataFrame | None = None) -> VacancyLoad:
@@ -238,10 +244,7 @@ def load_vacancies_df(feed: DataFrame, history: DataFrame, employers: DataFrame,
     """
     checked = checked_vacancies(feed, employers, currencies, locations, at)
     ok = accepted_vacancies(checked, strict)
-    if strict:
-        res = scd2.apply_strict(history, ok)
-    else:
-        res = scd2.apply_compat(history, ok, extracts if extracts is not None else feed.select("load_ts").distinct())
+    res = vacancy_history(ok, history, extracts if extracts is not None else feed.select("load_ts").distinct(), strict)
     return VacancyLoad(res.history, vacancy_rejects_of(checked), checked, res)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.window import Window
 
 from jobmart import schemas
-from jobmart.functions import surrogate_key
 from jobmart.operators import integrity, scd1, staging
 from jobmart.plans import loads
 from jobmart.sources import TableSource, api
@@ -132,12 +131,13 @@ def incremental_refresh(spark: SparkSession, source: str, tables_dir: str, out:
                         files_per_batch: int | None = 1) -> DataFrame:
     """Keep the vacancy history current from the streaming feed (compat rule).
 
-    Each batch lands its rows, quarantines its rejects, and rewrites the history
-    of only the vacancies it touched, from all rows landed so far; a late row
-    therefore lands in its own extract, whenever it arrives.  When a batch brings
-    an extract older than any seen, closing rules of every key can move, and the
-    whole history is rebuilt instead.  A batch whose history is already written
-    is skipped, so a replay applies nothing twice.
+    Each batch validates its rows once against the stored dimensions, lands the
+    accepted rows, quarantines the rejected ones and records its extracts.  It
+    then rewrites the history of only the vacancies it touched, from all rows
+    landed so far, so a late row lands in its own extract whenever it arrives.
+    When a batch brings an extract older than any seen, every key's closing can
+    move, and the whole history is rebuilt instead.  A batch whose history is
+    already written is skipped, so a replay applies nothing twice.
     """
     t = TableSource(spark, tables_dir)
     emp, cur, loc = loads.stored_keys(t)
@@ -148,26 +148,27 @@ def incremental_refresh(spark: SparkSession, source: str, tables_dir: str, out:
         done = committed_versions(spark, out, "history")
         if batch_id in done:
             return
-        write_batch(batch, out, "landed", batch_id)
-        landed = spark.read.parquet(f"{out}/landed").where(F.col("batch") <= batch_id).drop("batch")
-        this = spark.read.parquet(batch_path(out, "landed", batch_id))
-        write_batch(loads.vacancy_rejects_of(loads.checked_vacancies(this, emp, cur, loc)), out, "rejects", batch_id)
+        checked = loads.checked_vacancies(batch, emp, cur, loc)
+        write_batch(loads.accepted_vacancies(checked), out, "accepted", batch_id)
+        write_batch(loads.vacancy_rejects_of(checked), out, "rejects", batch_id)
+        write_batch(batch.select("load_ts").distinct(), out, "extracts", batch_id)
+
+        def upto(name, last):
+            return spark.read.parquet(f"{out}/{name}").where(F.col("batch") <= last).drop("batch")
+
+        accepted = upto("accepted", batch_id)
+        extracts = upto("extracts", batch_id).distinct()
         earlier = [b for b in done if b < batch_id]
-        extracts = landed.select("load_ts").distinct()
         first_now = extracts.agg(F.min("load_ts")).collect()[0][0]
-        first_before = None
-        if earlier:
-            first_before = (
-                spark.read.parquet(f"{out}/landed").where(F.col("batch") < batch_id).agg(F.min("load_ts")).collect()[0][0]
-            )
-        if not earlier or first_before is None or first_now < first_before:
-            history = loads.load_vacancies_df(landed, stored, emp, cur, loc, extracts=extracts).history
+        first_before = upto("extracts", batch_id - 1).agg(F.min("load_ts")).collect()[0][0] if earlier else None
+        if first_before is None or (first_now is not None and first_now < first_before):
+            history = loads.vacancy_history(accepted, stored, extracts).history
         else:
             prev = spark.read.parquet(batch_path(out, "history", max(earlier)))
-            keys = this.where(F.col("id").isNotNull()).select(surrogate_key("id").alias("vacancy_rk")).distinct()
-            part_feed = landed.join(keys, surrogate_key("id") == keys["vacancy_rk"], "left_semi")
-            part_hist = stored.join(keys, "vacancy_rk", "left_semi")
-            rebuilt = loads.load_vacancies_df(part_feed, part_hist, emp, cur, loc, extracts=extracts).history
+            keys = spark.read.parquet(batch_path(out, "accepted", batch_id)).select("vacancy_rk").distinct()
+            rebuilt = loads.vacancy_history(
+                accepted.join(keys, "vacancy_rk", "left_semi"), stored.join(keys, "vacancy_rk", "left_semi"), extracts
+            ).history
             history = prev.join(keys, "vacancy_rk", "left_anti").unionByName(rebuilt)
         write_batch(history, out, "history", batch_id)
 

@@ -183,3 +183,60 @@ def test_version_scenarios(spark, name, spec, compat, strict):
 def test_refused_row_does_not_hide_a_later_valid_one(spark):
     got, rejects = _run(spark, [["A?", "A"]], False)
     assert got == "A*" and rejects == 1
+
+
+# --- dimension scenarios ------------------------------------------------------------------------
+
+def _docs(spark, rows):
+    return spark.createDataFrame(
+        [{"fetched_at": T0 + dt.timedelta(hours=h), "id": i, "name": n, "site_url": u, "area": {"id": a}}
+         for h, i, n, u, a in rows], schemas.EMPLOYER_DOCS)
+
+
+def _stored_employer(spark):
+    return spark.createDataFrame(
+        [{"processed_dttm": dt.datetime(2024, 2, 1), "processed_dt": dt.date(2024, 2, 1), "source": "HH",
+          "employer_id": "1", "employer_rk": F_md5("1"), "employer_name": "Acme", "employer_url": "https://a.example",
+          "location_rk": F_md5("10")},
+         {"processed_dttm": dt.datetime(2024, 2, 1), "processed_dt": dt.date(2024, 2, 1), "source": "HH",
+          "employer_id": "7", "employer_rk": F_md5("7"), "employer_name": "Kept", "employer_url": "None",
+          "location_rk": F_md5("10")}], schemas.EMPLOYER)
+
+
+def _locations(spark):
+    return spark.createDataFrame([(F_md5("10"),), (F_md5("11"),)], "location_rk string")
+
+
+def _by_id(df):
+    return {r.employer_id: r for r in df.collect()}
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_identical_employer_reloaded(spark, strict):
+    got = _by_id(loads.load_employers_df(_docs(spark, [(1, "1", "Acme", "https://a.example", "10")]),
+                                         _stored_employer(spark), _locations(spark), strict).table)
+    stamp = got["1"].processed_dttm
+    assert stamp == (dt.datetime(2024, 2, 1) if strict else T0 + dt.timedelta(hours=1))
+    assert got["7"].employer_name == "Kept"
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_same_employer_twice_last_wins_and_null_url(spark, strict):
+    docs = _docs(spark, [(1, "1", "Acme Old", "https://a.example", "10"), (2, "1", "Acme New", None, "11")])
+    got = _by_id(loads.load_employers_df(docs, _stored_employer(spark), _locations(spark), strict).table)
+    assert got["1"].employer_name == "Acme New"
+    assert got["1"].employer_url == (None if strict else "None")
+    assert got["1"].location_rk == F_md5("11")
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_location_renamed_and_moved(spark, strict):
+    stored = spark.createDataFrame(
+        [{"processed_dttm": dt.datetime(2024, 2, 1), "processed_dt": dt.date(2024, 2, 1), "source": "HH",
+          "location_lvl": "LVL2", "location_id": "10", "location_rk": F_md5("10"), "location_name": "Old Name",
+          "parent_location_id": "1", "parent_location_rk": F_md5("1")}], schemas.LOCATION)
+    tree = spark.createDataFrame([area("2", None, "Root Two", [area("10", "2", "New Name")])], schemas.AREA_TREE)
+    got = {r.location_id: r for r in loads.load_locations_df(tree, stored, strict=strict).table.collect()}
+    assert got["10"].location_name == "New Name"
+    assert got["10"].parent_location_id == ("2" if strict else "1")
+    assert got["2"].parent_location_id == (None if strict else "None")

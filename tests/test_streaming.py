@@ -125,3 +125,13 @@ def test_stream_api_decode_equals_batch(spark, small):
     got = jobs.stream_api_decode(spark, src, f"{base}/out", f"{base}/ck")
     exp = api_jobs.decode_api_responses_job(spark, small)
     _same(got, exp)
+
+
+def test_incremental_refresh_with_extracts_arriving_out_of_order(spark, small):
+    # Newest extracts land first, so older extracts arrive late and force rebuilds.
+    base, src = _landing(spark, small, "vacancy_feed", F.desc("load_ts"), 3)
+    got = jobs.incremental_refresh(spark, src, small, f"{base}/out", f"{base}/ck", files_per_batch=1)
+    t = TableSource(spark, small)
+    emp, cur, loc = loads.stored_keys(t)
+    exp = loads.load_vacancies_df(t("vacancy_feed"), t("vacancy_hist"), emp, cur, loc).history
+    _same(got, exp)
