@@ -89,7 +89,7 @@ TRACKED = ["vacancy_id", "vacancy_rk", "vacancy_name", "vacancy_url", "vacancy_s
            "vacancy_sal_to", "currency_rk", "location_rk", "vacancy_sal_gross_flg"]
 
 
-def load_history(feed, hist, emp_keys, cur_keys, loc_keys, strict=False):
+def load_history(feed, hist, emp_keys, cur_keys, loc_keys, strict=False, stats=None):
     """feed, hist: lists of dicts.  Key sets may be functions of the extract time.
     Returns the final history as a list of dicts."""
     tracked = TRACKED + (["employer_rk"] if strict else [])
@@ -101,10 +101,15 @@ def load_history(feed, hist, emp_keys, cur_keys, loc_keys, strict=False):
     for r in feed:
         by_ext.setdefault(r["load_ts"], []).append(r)
     for ts in extracts:
+        known_keys = {k for k, vs in versions.items() if vs}
+        st = {"rows_in": len(by_ext[ts]), "rows_rejected": 0, "versions_inserted": 0, "versions_closed": 0,
+              "keys_new": set()}
         mapped = []
         keys_at = [k(ts) if callable(k) else k for k in (emp_keys, cur_keys, loc_keys)]
         for r in by_ext[ts]:
             row, reasons = map_row(r, *keys_at, strict)
+            if reasons:
+                st["rows_rejected"] += 1
             if not reasons:
                 # Rows saved at the same position are ordered by their state, NULLs first.
                 tie = tuple((row[c] is not None, row[c]) for c in tracked)
@@ -126,12 +131,19 @@ def load_history(feed, hist, emp_keys, cur_keys, loc_keys, strict=False):
             row["valid_from_dttm"] = ts + dt.timedelta(microseconds=n)
             row["valid_to_dttm"] = OPEN
             vs.append(row)
+            st["versions_inserted"] += 1
+            if key not in known_keys:
+                st["keys_new"].add(key)
         if not strict:
             for key, vs in versions.items():
                 if len(vs) >= 2:
                     vs.sort(key=lambda v: v["valid_from_dttm"], reverse=True)
                     if vs[1]["valid_to_dttm"] == OPEN:
                         vs[1]["valid_to_dttm"] = ts + dt.timedelta(minutes=1)
+                        st["versions_closed"] += 1
+        if stats is not None:
+            st["keys_new"] = len(st["keys_new"])
+            stats[ts] = st
     if strict:
         for vs in versions.values():
             vs.sort(key=lambda v: v["valid_from_dttm"])

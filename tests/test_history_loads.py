@@ -23,7 +23,9 @@ def _keys(path, col):
 
 
 def _expected(tables_dir, strict):
-    p = lambda n: os.path.join(tables_dir, f"{n}.parquet")
+    def p(n):
+        return os.path.join(tables_dir, f"{n}.parquet")
+
     feed = _dicts(p("vacancy_feed"))
     hist = _dicts(p("vacancy_hist"))
     return bruteforce.load_history(
@@ -61,7 +63,9 @@ def test_whole_load_matches_row_by_row(spark, data_root, folder):
     from jobmart.storage import TableStore
 
     tables_dir = os.path.join(data_root, folder)
-    p = lambda n: os.path.join(tables_dir, f"{n}.parquet")
+    def p(n):
+        return os.path.join(tables_dir, f"{n}.parquet")
+
     loc_keys = bruteforce.location_keys_after_load(_dicts(p("area_tree")), _dicts(p("location_dim")))
     cur = bruteforce.keys_at(_keys(p("currency_dim"), "currency_rk"),
                              bruteforce.first_valid_currency(_dicts(p("currency_snapshots"))))
@@ -74,3 +78,20 @@ def test_whole_load_matches_row_by_row(spark, data_root, folder):
     wh = attach_stored(spark, tables_dir, store)
     got = load_warehouse(wh, t("area_tree"), t("currency_snapshots"), t("employer_docs"), t("vacancy_feed"), store)
     assert _canon([r.asDict() for r in got.collect()]) == _canon(exp)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_changes_per_load_match_row_by_row(spark, data_root, folder):
+    tables_dir = os.path.join(data_root, folder)
+    def p(n):
+        return os.path.join(tables_dir, f"{n}.parquet")
+
+    stats = {}
+    bruteforce.load_history(
+        _dicts(p("vacancy_feed")), _dicts(p("vacancy_hist")), _keys(p("employer_dim"), "employer_rk"),
+        _keys(p("currency_dim"), "currency_rk"), _keys(p("location_dim"), "location_rk"), stats=stats,
+    )
+    exp = sorted((ts, s["rows_in"], s["rows_rejected"], s["versions_inserted"], s["versions_closed"], s["keys_new"])
+                 for ts, s in stats.items())
+    got = sorted(tuple(r) for r in loads.vacancy_changes_per_load_job(spark, tables_dir).collect())
+    assert got == exp

@@ -140,8 +140,10 @@ def _run(spark, loads_spec, strict):
             rows.append(item("500", name, emp, "10", sal("100", "200", "RUR", False), pos, ts))
     feed = spark.createDataFrame(rows, schemas.VACANCY_FEED)
     empty_hist = spark.createDataFrame([], schemas.VACANCY)
-    keys = lambda col, ids: integrity.available_keys(
-        spark.createDataFrame([(i,) for i in ids], f"{col} string").select(F.md5(F.concat(F.lit("HH"), col)).alias(col)), col)
+    def keys(col, ids):
+        df = spark.createDataFrame([(i,) for i in ids], f"{col} string")
+        return integrity.available_keys(df.select(F.md5(F.concat(F.lit("HH"), col)).alias(col)), col)
+
     load = loads.load_vacancies_df(
         feed, empty_hist, keys("employer_rk", ["1", "2"]), keys("currency_rk", ["RUR"]), keys("location_rk", ["10"]),
         strict=strict,
