@@ -39,28 +39,29 @@ def fit(paid: DataFrame) -> tuple[DataFrame, DataFrame]:
     mean, from rows with a positive `net_pay`."""
     p = paid.where(F.col("net_pay") > 0).withColumn("y", F.log(F.col("net_pay").cast("double")))
     overall = p.agg(F.avg("y").alias("mu"), F.var_pop("y").alias("s2"))
+    s2 = overall.select("s2").scalar()
     g = _groups(p).join(p.select(*ROW_ID, "y"), ROW_ID)
     stats = g.groupBy("kind", "grp").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("m"))
-    # Between-group variance per kind, net of the noise in each group mean.
+    # Between-group variance per kind, net of the noise in each group mean.  One
+    # row per kind (employer, region, word), so the table is broadcast.
     spread = (
-        stats.crossJoin(F.broadcast(overall.select("s2")))
-        .groupBy("kind")
-        .agg(F.var_pop("m").alias("vm"), F.avg(F.col("s2") / F.col("n")).alias("noise"), F.first("s2").alias("s2"))
-        .select("kind", (F.col("s2") / F.greatest(F.col("vm") - F.col("noise"), F.lit(1e-9))).alias("k"))
+        stats.groupBy("kind")
+        .agg(F.var_pop("m").alias("vm"), F.avg(F.lit(1.0) / F.col("n")).alias("inv_n"))
+        .select("kind", (s2 / F.greatest(F.col("vm") - s2 * F.col("inv_n"), F.lit(1e-9))).alias("k"))
     )
     return stats.join(F.broadcast(spread), "kind"), overall.select("mu")
 
 
 def predict(rows: DataFrame, stats: DataFrame, overall: DataFrame) -> DataFrame:
     """Rows with `est_net_pay` (rounded roubles) and `n_groups`, the groups that informed it."""
-    mu = F.broadcast(overall)
-    g = _groups(rows).join(stats, ["kind", "grp"]).crossJoin(mu)
+    mu = overall.select("mu").scalar()
+    g = _groups(rows).join(stats, ["kind", "grp"])
     w = F.col("n") / (F.col("n") + F.col("k"))
     per_row = g.groupBy(*ROW_ID).agg(
-        F.sum(w * (F.col("m") - F.col("mu"))).alias("dev"), F.count(F.lit(1)).alias("n_groups")
+        F.sum(w * (F.col("m") - mu)).alias("dev"), F.count(F.lit(1)).alias("n_groups")
     )
-    out = rows.join(per_row, ROW_ID, "left").crossJoin(mu)
-    est = F.exp(F.col("mu") + F.coalesce(F.col("dev"), F.lit(0.0)))
+    out = rows.join(per_row, ROW_ID, "left")
+    est = F.exp(mu + F.coalesce(F.col("dev"), F.lit(0.0)))
     return out.withColumn("est_net_pay", F.round(est, 0).cast("bigint")).withColumn(
         "n_groups", F.coalesce(F.col("n_groups"), F.lit(0)).cast("int")
-    ).drop("dev", "mu")
+    ).drop("dev")

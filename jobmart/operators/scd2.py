@@ -106,11 +106,12 @@ def apply_compat(history: DataFrame, rows: DataFrame, extracts: DataFrame) -> Sc
         "valid_from_dttm", F.coalesce(F.col("valid_from_dttm"), _plus_us(F.col("_ext"), k))
     ).drop(*ORDER, "_tie")
 
-    first_extract = F.broadcast(extracts.agg(F.min("load_ts").alias("_e1")))
+    # The first extract's time, as a scalar subquery evaluated once.
+    first_extract = extracts.agg(F.min("load_ts")).scalar()
     w = Window.partitionBy(KEY).orderBy("valid_from_dttm")
     whole = Window.partitionBy(KEY)
     v = (
-        versions.crossJoin(first_extract)
+        versions.withColumn("_e1", first_extract)
         .withColumn("_p", F.row_number().over(w))
         .withColumn("_s", F.count(F.when(F.col("_ext").isNull(), 1)).over(whole))
         .withColumn("_first_new", F.min("_ext").over(whole))

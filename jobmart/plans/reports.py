@@ -79,15 +79,14 @@ def avg_salary(hist: DataFrame, currency_dim: DataFrame) -> DataFrame:
 def above_avg_salary(hist: DataFrame, currency_dim: DataFrame) -> DataFrame:
     """Current versions whose rounded net pay is above the rounded mean.
 
-    The mean is one row, so it is broadcast to every task instead of being
-    computed by an unpartitioned window.
+    The mean is a scalar subquery: computed once from partial aggregates and
+    compared inside the filter, instead of an unpartitioned window.
     """
     paid = paid_current(hist, currency_dim).where(F.col("net_pay").isNotNull())
-    mean = F.broadcast(_mean_of(paid, "net_pay", "avg_sal"))
-    return (
-        paid.withColumn("rounded", round_half_away("net_pay"))
-        .join(mean, F.col("rounded") > F.col("avg_sal"), "inner")
-        .select("vacancy_name", "vacancy_url", F.col("rounded").cast("int").alias("avg_rub_sal_net"))
+    mean = _mean_of(paid, "net_pay", "avg_sal").scalar()
+    rounded = round_half_away("net_pay")
+    return paid.where(rounded > mean).select(
+        "vacancy_name", "vacancy_url", rounded.cast("int").alias("avg_rub_sal_net")
     )
 
 
