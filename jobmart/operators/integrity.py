@@ -17,6 +17,8 @@ from jobmart.config import (
     VACANCY_URL_MAX,
 )
 from jobmart.functions import fits_length, is_int_text
+from jobmart.operators.lookup import bounded_broadcast
+from jobmart.session import checkpoint_root
 
 
 def reasons_column(checks: list[tuple[str, Column]]) -> Column:
@@ -44,16 +46,82 @@ def available_keys(stored: DataFrame, key: str, added: DataFrame | None = None,
     )
 
 
-def _flag_known(rows: DataFrame, keys: DataFrame | None, ref: str, flag: str, at: str | None) -> DataFrame:
-    if keys is None:
-        return rows.withColumn(flag, F.lit(True))
+def doubtful_references(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """References of `rows` that are not always valid, for several kinds at once.
+
+    `refs` maps a kind to (reference column, keys from `available_keys`).  The
+    rows' distinct references of every kind are found in one pass (partially
+    combined, so a hot key costs nothing extra) and matched with the keys; what
+    remains are unknown keys and keys that only become available during a load
+    (`since`).  That set is usually small: it is checkpointed to the shared
+    checkpoint folder once and reused by every check.
+    """
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    seen = (
+        rows.select(F.explode(F.array(*[
+            F.struct(F.lit(kind).alias("kind"), F.col(col).alias("key")) for kind, (col, _) in refs.items()
+        ])).alias("r"))
+        .select("r.*")
+        .where(F.col("key").isNotNull())
+        .distinct()
+    )
+    keys = None
+    for kind, (_, k) in refs.items():
+        part = k.select(F.lit(kind).alias("kind"), "key", "since")
+        keys = part if keys is None else keys.unionByName(part)
+    doubtful = (
+        seen.join(keys.withColumn("_known", F.lit(True)), ["kind", "key"], "left")
+        .where(F.col("_known").isNull() | F.col("since").isNotNull())
+        .select("kind", "key", "since", F.col("_known").isNotNull().alias("later"))
+        .checkpoint()
+    )
+    # Checked once here; `_flag_known` broadcasts only a set within the bound.
+    return bounded_broadcast(doubtful)
+
+
+def _flag_known(rows: DataFrame, doubtful: DataFrame, kind: str, ref: str, flag: str, at: str | None) -> DataFrame:
+    """Add `flag`: the reference is NULL or points to a key available (by `at`).
+    Only the doubtful references are joined, broadcast after a size check, so
+    the rows are not shuffled to validate them."""
+    d = doubtful.where(F.col("kind") == kind).select(
+        F.col("key").alias(f"_{flag}_key"), F.col("since").alias(f"_{flag}_since"),
+        F.col("later").alias(f"_{flag}_later"),
+    )
+    joined = rows.join(d, F.col(ref) == F.col(f"_{flag}_key"), "left")
+    later = F.col(f"_{flag}_later")
+    if at is not None:
+        later = later & (F.col(f"_{flag}_since") <= F.col(at))
+    ok = F.col(f"_{flag}_key").isNull() | later
+    return joined.withColumn(flag, ok).drop(f"_{flag}_key", f"_{flag}_since", f"_{flag}_later")
+
+
+def _flag_known_streaming(rows: DataFrame, keys: DataFrame, ref: str, flag: str, at: str | None) -> DataFrame:
+    """The same flag for a streaming DataFrame: a stream-static left join with the
+    (static) key table, each micro-batch joined as it arrives."""
     k = keys.select(F.col("key").alias(f"_{flag}_key"), F.col("since").alias(f"_{flag}_since"))
-    cond = F.col(ref) == F.col(f"_{flag}_key")
-    joined = rows.join(k, cond, "left")
-    known = F.col(f"_{flag}_key").isNotNull()
+    joined = rows.join(k, F.col(ref) == F.col(f"_{flag}_key"), "left")
+    ok = F.col(ref).isNull() | F.col(f"_{flag}_key").isNotNull()
     if at is not None:
-        known = known & (F.col(f"_{flag}_since").isNull() | (F.col(f"_{flag}_since") <= F.col(at)))
-    return joined.withColumn(flag, known).drop(f"_{flag}_key", f"_{flag}_since")
+        ok = F.col(ref).isNull() | (F.col(f"_{flag}_key").isNotNull() & (
+            F.col(f"_{flag}_since").isNull() | (F.col(f"_{flag}_since") <= F.col(at))))
+    return joined.withColumn(flag, ok).drop(f"_{flag}_key", f"_{flag}_since")
+
+
+def _flag_all(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]], flags: dict[str, str],
+              at: str | None) -> DataFrame:
+    if rows.isStreaming:
+        for kind, (col, keys) in refs.items():
+            rows = _flag_known_streaming(rows, keys, col, flags[kind], at)
+        return rows
+    doubtful = doubtful_references(rows, refs)
+    for kind, (col, _) in refs.items():
+        rows = _flag_known(rows, doubtful, kind, col, flags[kind], at)
+    return rows
+
+
+def _always(rows: DataFrame, flag: str) -> DataFrame:
+    return rows.withColumn(flag, F.lit(True))
 
 
 VACANCY_REASONS = [
@@ -69,9 +137,20 @@ def check_vacancies(mapped: DataFrame, employers: DataFrame | None, currencies:
     `employers`, `currencies` and `locations` come from `available_keys`; with
     `at` naming a timestamp column, a key counts only if available by then.
     """
-    rows = _flag_known(mapped, employers, "employer_rk", "_emp_ok", at)
-    rows = _flag_known(rows, currencies, "currency_rk", "_cur_ok", at)
-    rows = _flag_known(rows, locations, "location_rk", "_loc_ok", at)
+    refs = {
+        kind: (col, keys)
+        for kind, col, keys in (
+            ("employer", "employer_rk", employers),
+            ("currency", "currency_rk", currencies),
+            ("location", "location_rk", locations),
+        )
+        if keys is not None
+    }
+    flags = {"employer": "_emp_ok", "currency": "_cur_ok", "location": "_loc_ok"}
+    rows = _flag_all(mapped, refs, flags, at) if refs else mapped
+    for kind, flag in flags.items():
+        if kind not in refs:
+            rows = _always(rows, flag)
     checks = [
         ("missing_id", F.col("vacancy_id").isNull()),
         ("missing_employer", F.col("_employer_id").isNull()),
@@ -89,7 +168,7 @@ def check_vacancies(mapped: DataFrame, employers: DataFrame | None, currencies:
 
 def check_employers(mapped: DataFrame, locations: DataFrame) -> DataFrame:
     """Add `reasons` to mapped employer documents (locations from `available_keys`)."""
-    rows = _flag_known(mapped, locations, "location_rk", "_loc_ok", None)
+    rows = _flag_all(mapped, {"location": ("location_rk", locations)}, {"location": "_loc_ok"}, None)
     checks = [
         ("missing_id", F.col("employer_id").isNull()),
         ("missing_area", F.col("_area_id").isNull()),
