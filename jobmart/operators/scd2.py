@@ -171,10 +171,14 @@ def apply_strict(history: DataFrame, rows: DataFrame) -> Scd2Result:
         .where(F.col("load_ts").isNotNull())
         .select(KEY, "load_ts", "_before")
     )
-    firsts = r.where(F.col("_rn") == 1).drop("_prev").join(boundaries, [KEY, "load_ts"], "left").withColumnRenamed("_before", "_prev")
-    rest = r.where(F.col("_rn") > 1)
-    seq = firsts.unionByName(rest)
-    changed = seq.where(~F.col("_state").eqNullSafe(F.col("_prev")))
+    # Every row meets its extract's boundary in one join on (key, extract), the
+    # partitioning the window above already gave the rows; the first row of an
+    # extract compares with the previous extract's last state, the others with
+    # their predecessor.
+    seq = r.join(boundaries, [KEY, "load_ts"], "left").withColumn(
+        "_prev", F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_prev"))
+    )
+    changed = seq.where(~F.col("_state").eqNullSafe(F.col("_prev"))).drop("_before")
 
     new_versions = _starts(changed.withColumn("_tie", F.col("_state"))).select(
         *[c for c in VACANCY_COLUMNS if c != "valid_to_dttm"], F.col("load_ts").alias("_ext")
