@@ -28,7 +28,6 @@ from jobmart.schemas import (
     EMPLOYER_COLUMNS,
     LOCATION_COLUMNS,
     TRACKED_COMPAT,
-    VACANCY_COLUMNS,
 )
 from jobmart.sources import TableSource
 from jobmart.storage import TableStore
