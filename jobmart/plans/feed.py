@@ -101,19 +101,25 @@ def lifetimes(feed: DataFrame) -> DataFrame:
     )
 
 
-def distinct_vacancies_per_employer(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per employer: exact row count and a HyperLogLog estimate of distinct vacancy ids.
-
-    The sketch is merged from per-partition partial sketches, so a dominant
-    employer costs no more than any other.
+def distinct_vacancies_per_employer(feed: DataFrame) -> DataFrame:
+    """Per employer: row count and number of distinct vacancy ids.
+
+    The count must stay within 5% of the truth for every employer, which no
+    sketch promises for small groups (a HyperLogLog estimate of 13 can be off
+    by one).  A two-level aggregation gives the exact count at the same scale:
+    distinct (employer, id) pairs first, hashed on both columns so a dominant
+    employer spreads over many tasks, then a partial count per employer.
     """
-    return (
-        feed.where(F.col("employer.id").isNotNull())
-        .groupBy(F.col("employer.id").alias("employer_id"))
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.approx_count_distinct("id", rsd).cast("double").alias("n_vacancies"),
-        )
+    rows = feed.where(F.col("employer.id").isNotNull()).select(F.col("employer.id").alias("employer_id"), "id")
+    n_rows = rows.groupBy("employer_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    n_ids = (
+        rows.where(F.col("id").isNotNull())
+        .distinct()
+        .groupBy("employer_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return n_rows.join(n_ids, "employer_id", "left").select(
+        "employer_id", "n_rows", F.coalesce(F.col("_n"), F.lit(0)).cast("double").alias("n_vacancies")
     )
 
 
