@@ -18,7 +18,6 @@ from jobmart.config import (
 )
 from jobmart.functions import fits_length, is_int_text
 from jobmart.operators.lookup import bounded_broadcast
-from jobmart.session import checkpoint_root
 
 
 def reasons_column(checks: list[tuple[str, Column]]) -> Column:
@@ -53,11 +52,9 @@ def doubtful_references(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]])
     rows' distinct references of every kind are found in one pass (partially
     combined, so a hot key costs nothing extra) and matched with the keys; what
     remains are unknown keys and keys that only become available during a load
-    (`since`).  That set is usually small: it is checkpointed to the shared
-    checkpoint folder once and reused by every check.
+    (`since`).  That set is usually small: it is cached once (the size check
+    materialises it) and reused by every check, so it is computed one time.
     """
-    spark = rows.sparkSession
-    checkpoint_root(spark)
     seen = (
         rows.select(F.explode(F.array(*[
             F.struct(F.lit(kind).alias("kind"), F.col(col).alias("key")) for kind, (col, _) in refs.items()
@@ -74,7 +71,7 @@ def doubtful_references(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]])
         seen.join(keys.withColumn("_known", F.lit(True)), ["kind", "key"], "left")
         .where(F.col("_known").isNull() | F.col("since").isNotNull())
         .select("kind", "key", "since", F.col("_known").isNotNull().alias("later"))
-        .checkpoint()
+        .cache()
     )
     # Checked once here; `_flag_known` broadcasts only a set within the bound.
     return bounded_broadcast(doubtful)
