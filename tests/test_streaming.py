@@ -6,8 +6,8 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from jobmart import schemas
 from jobmart.plans import api as api_jobs, loads
 from jobmart.sources import TableSource
 from jobmart.streaming import jobs
@@ -16,7 +16,7 @@ from tests.support import spark_rows
 
 def _land(df, order_col, n_files, folder):
     """Write rows as `n_files` files in arrival order, each file a later slice."""
-    bucket = F.ntile(n_files).over(__import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy(order_col))
+    bucket = F.ntile(n_files).over(Window.orderBy(order_col))
     rows = df.withColumn("_f", bucket)
     paths = []
     for i in range(1, n_files + 1):
