@@ -44,7 +44,9 @@ def _landing(spark, small, table, order_col, n):
     return base, src
 
 
-def test_incremental_refresh_equals_batch_load(spark, small):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_incremental_refresh_equals_batch_load(spark, data_root, folder):
+    small = os.path.join(data_root, folder)
     base, src = _landing(spark, small, "vacancy_feed", "ingested_at", 4)
     got = jobs.incremental_refresh(spark, src, small, f"{base}/out", f"{base}/ck", files_per_batch=1)
     t = TableSource(spark, small)
