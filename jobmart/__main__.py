@@ -27,10 +27,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("job", help="module path and function, e.g. plans.reports.report_avg_salary")
     p.add_argument("tables_dir", help="folder holding <table>.parquet files")
     p.add_argument("--master", default=None, help="Spark master, e.g. local[*]; omit on a cluster")
+    p.add_argument("--checkpoint-dir", default=None, help="shared folder for intermediate tables and outputs")
     p.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     p.add_argument("--out", default=None, help="write the result as Parquet to this new folder")
     args = p.parse_args(argv)
-    spark = build_session(args.master)
+    spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
     df = resolve(args.job)(spark, args.tables_dir)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app: str = "jobmart", **conf) -> SparkSession:
+def build_session(
+    master: str | None = None, app: str = "jobmart", checkpoint_dir: str | None = None, **conf
+) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
+    `checkpoint_dir` names a folder that every executor can reach; jobs keep their
+    intermediate tables and outputs there.  It may be left out where the cluster's
+    own defaults set `spark.checkpoint.dir`.
+
     AQE re-plans joins and coalesces shuffle partitions at run time; timestamps
     are wall-clock (`timestamp_ntz`), so the session zone only matters for display.
     """
@@ -24,6 +29,8 @@ def build_session(master: str | None = None, app: str = "jobmart", **conf) -> Sp
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
+    if checkpoint_dir:
+        defaults["spark.checkpoint.dir"] = checkpoint_dir
     defaults.update(conf)
     for k, v in defaults.items():
         b = b.config(k, v)
@@ -31,17 +38,13 @@ def build_session(master: str | None = None, app: str = "jobmart", **conf) -> Sp
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`.
-
-    On a cluster this setting names storage every executor can reach.  Only when
-    it is unset (a local run or a test) is a private folder created and set.
-    """
+    """The shared folder named by `spark.checkpoint.dir`, which every executor can reach."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="jobmart-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError(
+            "spark.checkpoint.dir is not set: name a folder that the driver and all executors share, "
+            "for example build_session(checkpoint_dir=...)"
+        )
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from jobmart.session import run_folder
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class TableStore:
     """Parquet tables under one root folder.
@@ -31,7 +33,14 @@ class TableStore:
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(self.path(name))
+        # Nothing reads this job's shuffle files once the table is written, so
+        # Spark may free their disk space at once instead of at some later GC.
+        before = self.spark.conf.get(RELEASE_SHUFFLES, "false")
+        self.spark.conf.set(RELEASE_SHUFFLES, "true")
+        try:
+            w.parquet(self.path(name))
+        finally:
+            self.spark.conf.set(RELEASE_SHUFFLES, before)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:

@@ -17,7 +17,8 @@ def spark():
     )
     session = b.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="jobmart-test-"))
+        session.stop()
+        session = b.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="jobmart-test-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
