@@ -183,6 +183,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     return rows.mapInArrow(run, "doc_id long, score double, predicted int")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The rows whose text scores under 0.5, with all their columns."""
+
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        windows = Windows(model.ordinary, model.toxic) if model.constant is None else None
+        for texts in batches:
+            if windows is None or not len(texts):
+                yield pa.array(np.full(len(texts), model.constant or 0.0))
+            else:
+                yield pa.array(model.probability(np.array([windows.features(x.as_py() or "") for x in texts])))
+
+    return docs.filter(F.arrow_udf(scores, "double")(F.col(text_col).cast("string")) < 0.5)
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """One document in five, by a checksum of its id, never teaches the model."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
