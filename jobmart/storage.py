@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from jobmart.session import run_folder
@@ -9,6 +12,21 @@ from jobmart.session import run_folder
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Frees the shuffle files of each query that runs inside as soon as it ends.
+
+    For queries that write their result: nothing reads their shuffles again, and
+    otherwise the files stay on disk until the driver happens to collect garbage.
+    """
+    before = spark.conf.get(RELEASE_SHUFFLES, "false")
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+
+
 class TableStore:
     """Parquet tables under one root folder.
 
@@ -33,14 +51,8 @@ class TableStore:
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        # Nothing reads this job's shuffle files once the table is written, so
-        # Spark may free their disk space at once instead of at some later GC.
-        before = self.spark.conf.get(RELEASE_SHUFFLES, "false")
-        self.spark.conf.set(RELEASE_SHUFFLES, "true")
-        try:
+        with released_shuffles(self.spark):
             w.parquet(self.path(name))
-        finally:
-            self.spark.conf.set(RELEASE_SHUFFLES, before)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
