@@ -18,7 +18,7 @@ from jobmart.functions.parse import (
     strip_ws,
 )
 from jobmart.functions.text import (
-    like_to_regex,
+    matches_like,
     simple_upper,
     split_terms,
     terms_to_or_query,
@@ -42,7 +42,7 @@ __all__ = [
     "fits_length",
     "cut_trailing_spaces",
     "strip_ws",
-    "like_to_regex",
+    "matches_like",
     "simple_upper",
     "split_terms",
     "terms_to_or_query",

@@ -1,7 +1,5 @@
 """Text matching: keyword patterns, term lists and the search-request rewrite."""
 
-import re
-
 from pyspark.sql import Column, functions as F
 
 
@@ -9,46 +7,45 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def simple_upper(x) -> Column:
-    """Upper-case a text column with Spark's built-in `upper`.
+def _one_upper(ch: str) -> str:
+    """Unicode's simple upper-case form of a character, which is always one character."""
+    return next((form for form in (ch.upper(), ch.title()) if len(form) == 1), ch)
 
-    `upper` follows Java's full case mapping, which differs from Unicode's simple
-    mapping only for a handful of characters that expand (such as the German sharp
-    s); for every other character the two agree.
-    """
-    return F.upper(_c(x))
+
+# Characters that `upper` turns into several, such as the German sharp s, and private
+# characters that stand in for their simple upper-case forms.
+_EXPANDING = "".join(c for c in map(chr, range(1 << 16)) if not 0xD800 <= ord(c) < 0xE000 and len(c.upper()) > 1)
+_STAND_INS = "".join(chr(0xE000 + _EXPANDING.find(_one_upper(c))) if _one_upper(c) in _EXPANDING else _one_upper(c) for c in _EXPANDING)
 
 
-def _upper_char(ch: str) -> str:
-    up = ch.upper()
-    return up if len(up) == 1 else ch
+def simple_upper(x) -> Column:
+    """A text column under Unicode's simple upper-case mapping, for comparing texts.
+
+    Spark's `upper` follows the full mapping, which writes a sharp s as two letters.
+    The characters that it would expand are replaced first, in texts that have any.
+    """
+    text = _c(x)
+    return F.upper(F.when(text.rlike(f"[{_EXPANDING}]"), F.translate(text, _EXPANDING, _STAND_INS)).otherwise(text))
 
 
-def like_to_regex(keyword: str) -> str:
-    """Java regex for the case-folded LIKE pattern '%' + keyword + '%'.
+def matches_like(text, keyword: str) -> Column:
+    """Case-insensitive test for the LIKE pattern '%' + keyword + '%'.
 
     In the keyword, `%` matches any run of characters, `_` exactly one and a
     backslash makes the next character literal (a trailing backslash is itself
-    literal).  Literal characters are upper-cased one by one, so the regex is
-    meant for an upper-cased subject.
+    literal).
     """
-    out = ["(?s)^.*"]
-    i = 0
+    pattern, i = "%", 0
     while i < len(keyword):
         ch = keyword[i]
-        if ch == "\\" and i + 1 < len(keyword):
-            out.append(re.escape(_upper_char(keyword[i + 1])))
-            i += 2
-            continue
-        if ch == "%":
-            out.append(".*")
-        elif ch == "_":
-            out.append(".")
+        if ch == "\\":
+            i += 1
+            ch = keyword[i] if i < len(keyword) else ch
+            pattern += "\\" + ch if ch in "%_\\" else ch
         else:
-            out.append(re.escape(_upper_char(ch)))
+            pattern += ch
         i += 1
-    out.append(".*$")
-    return "".join(out)
+    return F.call_function("like", simple_upper(text), simple_upper(F.lit(pattern + "%")))
 
 
 def split_terms(terms: str) -> list[str]:

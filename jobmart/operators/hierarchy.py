@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from jobmart.operators.lookup import bounded_broadcast
 from jobmart.session import checkpoint_root
 from jobmart.operators.pay import current_versions
 
@@ -25,7 +24,7 @@ def walk_to_root(location_dim: DataFrame) -> DataFrame:
     loc = location_dim.select("location_rk", "location_id", "location_lvl", "parent_location_rk").dropDuplicates(
         ["location_rk"]
     )
-    step = bounded_broadcast(
+    step = (
         loc.select(
             F.col("location_rk").alias("_n_rk"),
             F.col("location_id").alias("_n_id"),

@@ -17,7 +17,6 @@ from jobmart.config import (
     VACANCY_URL_MAX,
 )
 from jobmart.functions import fits_length, is_int_text
-from jobmart.operators.lookup import bounded_broadcast
 
 
 def reasons_column(checks: list[tuple[str, Column]]) -> Column:
@@ -73,8 +72,7 @@ def doubtful_references(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]])
         .select("kind", "key", "since", F.col("_known").isNotNull().alias("later"))
         .cache()
     )
-    # Checked once here; `_flag_known` broadcasts only a set within the bound.
-    return bounded_broadcast(doubtful)
+    return doubtful
 
 
 def _flag_known(rows: DataFrame, doubtful: DataFrame, kind: str, ref: str, flag: str, at: str | None) -> DataFrame:

@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from jobmart.functions import simple_upper
-from jobmart.operators.lookup import bounded_broadcast
-
-# A term table up to this size is sent whole to every task; above it, texts and
-# terms meet through an equi-join on substrings instead.
-TERMS_BROADCAST_MAX = 10_000
 
 
 def split_terms_column(text: str):
@@ -23,18 +18,12 @@ def texts_containing_terms(texts: DataFrame, text: str, terms: DataFrame, term:
     """Pairs (text row, term) where the upper-cased text contains the upper-cased term.
 
     `texts` should already be reduced to distinct texts with any weights as extra
-    columns; every column of both sides is kept.  With a small term table this is
-    a broadcast join on the `contains` condition.  With a large one, each text is
-    cut into its substrings of the lengths that terms have, and those meet the
-    terms in an ordinary shuffled equi-join, so no side is ever sent whole.
+    columns; every column of both sides is kept.  Each text is cut into its substrings
+    of the lengths that terms have, and those meet the terms in an equi-join, so the
+    work does not multiply texts by terms.
     """
     t = terms.withColumn("_uterm", simple_upper(term))
-    n = t.limit(TERMS_BROADCAST_MAX + 1).count()
     x = texts.withColumn("_utext", simple_upper(text))
-    if n <= TERMS_BROADCAST_MAX:
-        return x.join(bounded_broadcast(t, TERMS_BROADCAST_MAX), F.contains(F.col("_utext"), F.col("_uterm"))).drop(
-            "_utext", "_uterm"
-        )
     t = t.withColumn("_len", F.length("_uterm")).where(F.col("_len") > 0)
     # Distinct term lengths: at most the length of the longest term, a short list.
     lengths = sorted(r[0] for r in t.select("_len").distinct().collect())

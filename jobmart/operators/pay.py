@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from jobmart.functions import midpoint, net_pay, open_end
-from jobmart.operators.lookup import bounded_broadcast
 
 
 def current_versions(hist: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def with_net_pay(rows: DataFrame, currency_dim: DataFrame) -> DataFrame:
     currency gives a NULL net pay.  Currencies are a dictionary, broadcast after
     a size check.
     """
-    rates = bounded_broadcast(currency_dim.select("currency_rk", "currency_rub_rate"))
+    rates = currency_dim.select("currency_rk", "currency_rub_rate")
     mid = midpoint("vacancy_sal_from", "vacancy_sal_to")
     return (
         rows.join(rates, "currency_rk", "left")
@@ -36,7 +35,6 @@ def region_map(location_dim: DataFrame, max_steps: int = 3) -> DataFrame:
     loc = location_dim.select(
         "location_rk", "location_lvl", "parent_location_rk", "location_name"
     ).dropDuplicates(["location_rk"])
-    loc = bounded_broadcast(loc)
     cur = loc.select(
         F.col("location_rk"),
         F.col("location_rk").alias("at_rk"),

@@ -140,7 +140,8 @@ def _children(c: Column) -> Column:
 def flatten_area_tree(tree: DataFrame, max_depth: int = AREA_MAX_DEPTH) -> DataFrame:
     """One row per node of depth 1..max_depth (roots are depth 1), with its visit
     number in pre-order: roots by ascending id, each node before its children,
-    children in array order.  Deeper nodes are skipped and not counted.
+    children in array order.  Deeper nodes are skipped and not counted.  Trees of several
+    fetches (`fetched_at`, `response_id`) are visited one after the other.
 
     The order inside a root is computed from array sizes alone, so a root's nodes
     are numbered without any shuffle; only the per-root sizes (one row per root of
@@ -150,7 +151,9 @@ def flatten_area_tree(tree: DataFrame, max_depth: int = AREA_MAX_DEPTH) -> DataF
         raise ValueError("the area tree is stored three levels deep at most")
     l2 = _children(F.col("areas"))
     sizes = F.transform(l2, lambda n: F.lit(1) + (F.size(_children(n["areas"])) if max_depth >= 3 else F.lit(0)))
+    fetch = [c for c in ("fetched_at", "response_id") if c in tree.columns]
     roots = tree.select(
+        *fetch,
         F.col("id").alias("root_id"),
         "id",
         "parent_id",
@@ -161,7 +164,7 @@ def flatten_area_tree(tree: DataFrame, max_depth: int = AREA_MAX_DEPTH) -> DataF
         "root_size",
         F.lit(1) + (F.aggregate("sizes", F.lit(0), lambda a, x: a + x) if max_depth >= 2 else F.lit(0)),
     )
-    order = Window.orderBy(F.col("root_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.orderBy(*fetch, F.col("root_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     roots = roots.withColumn("offset", F.coalesce(F.sum("root_size").over(order), F.lit(0)))
 
     parts = [

@@ -272,9 +272,9 @@ def changes_per_load(load: VacancyLoad, feed: DataFrame) -> DataFrame:
 
 def stored_keys(t: TableSource) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
-        integrity.available_keys(t("employer_dim"), "employer_rk"),
-        integrity.available_keys(t("currency_dim"), "currency_rk"),
-        integrity.available_keys(t("location_dim"), "location_rk"),
+        integrity.available_keys(t.stored("employer_dim"), "employer_rk"),
+        integrity.available_keys(t.stored("currency_dim"), "currency_rk"),
+        integrity.available_keys(t.stored("location_dim"), "location_rk"),
     )
 
 
@@ -319,7 +319,7 @@ def vacancy_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unseen_vacancy_states_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSource(spark, tables_dir)
-    return unseen_states(t("vacancy_feed"), t("vacancy_hist"))
+    return unseen_states(t("vacancy_feed"), t.stored("vacancy_hist"))
 
 
 def _write_load(spark: SparkSession, job: str, table: str, res: LoadResult) -> DataFrame:
@@ -330,43 +330,43 @@ def _write_load(spark: SparkSession, job: str, table: str, res: LoadResult) -> D
 
 def load_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSource(spark, tables_dir)
-    return _write_load(spark, "load_locations", "location", load_locations_df(t("area_tree"), t("location_dim")))
+    return _write_load(spark, "load_locations", "location", load_locations_df(t("area_tree"), t.stored("location_dim")))
 
 
 def load_locations_strict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSource(spark, tables_dir)
-    res = load_locations_df(t("area_tree"), t("location_dim"), strict=True)
+    res = load_locations_df(t("area_tree"), t.stored("location_dim"), strict=True)
     return _write_load(spark, "load_locations_strict", "location", res)
 
 
 def load_currencies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSource(spark, tables_dir)
-    res = load_currencies_df(t("currency_snapshots"), t("currency_dim"))
+    res = load_currencies_df(t("currency_snapshots"), t.stored("currency_dim"))
     return _write_load(spark, "load_currencies", "currency", res)
 
 
 def load_currencies_strict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSource(spark, tables_dir)
-    res = load_currencies_df(t("currency_snapshots"), t("currency_dim"), strict=True)
+    res = load_currencies_df(t("currency_snapshots"), t.stored("currency_dim"), strict=True)
     return _write_load(spark, "load_currencies_strict", "currency", res)
 
 
 def load_employers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSource(spark, tables_dir)
-    res = load_employers_df(t("employer_docs"), t("employer_dim"), t("location_dim"))
+    res = load_employers_df(t("employer_docs"), t.stored("employer_dim"), t.stored("location_dim"))
     return _write_load(spark, "load_employers", "employer", res)
 
 
 def load_employers_strict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSource(spark, tables_dir)
-    res = load_employers_df(t("employer_docs"), t("employer_dim"), t("location_dim"), strict=True)
+    res = load_employers_df(t("employer_docs"), t.stored("employer_dim"), t.stored("location_dim"), strict=True)
     return _write_load(spark, "load_employers_strict", "employer", res)
 
 
 def _vacancy_job(spark: SparkSession, tables_dir: str, strict: bool, job: str) -> DataFrame:
     t = TableSource(spark, tables_dir)
     emp, cur, loc = stored_keys(t)
-    load = load_vacancies_df(t("vacancy_feed"), t("vacancy_hist"), emp, cur, loc, strict=strict)
+    load = load_vacancies_df(t("vacancy_feed"), t.stored("vacancy_hist"), emp, cur, loc, strict=strict)
     store = TableStore.for_job(spark, job)
     store.write(load.rejects, "vacancy_rejects")
     return store.write(load.history, "vacancy")
@@ -384,5 +384,5 @@ def vacancy_changes_per_load_job(spark: SparkSession, tables_dir: str) -> DataFr
     t = TableSource(spark, tables_dir)
     emp, cur, loc = stored_keys(t)
     feed = t("vacancy_feed")
-    load = load_vacancies_df(feed, t("vacancy_hist"), emp, cur, loc)
+    load = load_vacancies_df(feed, t.stored("vacancy_hist"), emp, cur, loc)
     return changes_per_load(load, feed)

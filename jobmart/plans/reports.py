@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from jobmart.functions import exact_rounded_mean, like_to_regex, round_half_away, simple_upper
-from jobmart.operators.lookup import bounded_broadcast
+from jobmart.functions import exact_rounded_mean, matches_like, round_half_away, simple_upper
 from jobmart.operators.pay import current_versions, region_map, with_net_pay
 from jobmart.sources import TableSource
 
@@ -42,7 +41,7 @@ def all_vacancies(hist: DataFrame, employer_dim: DataFrame, currency_dim: DataFr
         "employer_rk", "currency_rk", "vacancy_name", "vacancy_sal_from", "vacancy_sal_to", "vacancy_url"
     )
     names = employer_dim.select("employer_rk", "employer_name")
-    currencies = bounded_broadcast(currency_dim.select("currency_rk", "currency_name"))
+    currencies = currency_dim.select("currency_rk", "currency_name")
     return (
         cur.join(names, "employer_rk", "left")
         .join(currencies, "currency_rk", "left")
@@ -92,10 +91,9 @@ def above_avg_salary(hist: DataFrame, currency_dim: DataFrame) -> DataFrame:
 
 def keyword_search(hist: DataFrame, keyword: str) -> DataFrame:
     """Current versions whose upper-cased name matches LIKE '%keyword%' (wildcards kept)."""
-    pattern = like_to_regex(keyword)
     return (
         current_versions(hist)
-        .where(simple_upper("vacancy_name").rlike(pattern))
+        .where(matches_like("vacancy_name", keyword))
         .select("vacancy_name", "vacancy_url")
     )
 
@@ -148,7 +146,7 @@ def salary_by_region(hist: DataFrame, location_dim: DataFrame, currency_dim: Dat
     region map, and the sums are then rolled up per region.
     """
     per_loc = _pay_stats(with_net_pay(current_versions(hist), currency_dim), ["location_rk"])
-    regions = bounded_broadcast(region_map(location_dim))
+    regions = region_map(location_dim)
     return (
         per_loc.join(regions, "location_rk", "left")
         .groupBy("region_rk", "region_name")
@@ -218,7 +216,7 @@ def salary_imputation(hist: DataFrame, currency_dim: DataFrame, location_dim: Da
     from the current versions that have a net pay."""
     from jobmart.operators import imputation
 
-    regions = bounded_broadcast(region_map(location_dim).select("location_rk", "region_rk"))
+    regions = region_map(location_dim).select("location_rk", "region_rk")
     cur = with_net_pay(current_versions(hist), currency_dim).join(regions, "location_rk", "left")
     paid = cur.where(F.col("net_pay").isNotNull())
     unpaid = cur.where(F.col("vacancy_sal_from").isNull() & F.col("vacancy_sal_to").isNull())

@@ -88,11 +88,12 @@ class Warehouse:
 
 
 def attach_stored(spark: SparkSession, tables_dir: str, store: TableStore) -> Warehouse:
-    """A warehouse whose tables are the stored tables of a folder."""
+    """A warehouse whose tables are the stored tables of a folder, as far as they exist."""
     wh = Warehouse.fresh(spark, store)
     t = TableSource(spark, tables_dir)
     for table, stored in STORED_AS.items():
-        wh.attach(table, t.path(stored))
+        if t.exists(stored):
+            wh.attach(table, t.path(stored))
     return wh
 
 

@@ -29,7 +29,9 @@ def _kind(v: Column) -> Column:
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add `value` (the body as a VARIANT, NULL unless it is one complete JSON value)."""
+    """Add `value` (the body as a VARIANT, NULL unless it is one complete JSON value).
+    Of an object key that is repeated the last value counts."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"' + _SENTINEL.replace("\u0000", "\\u0000") + '"]')))
     return responses.withColumn("_w", wrapped).withColumn(
         "value",
@@ -169,11 +171,11 @@ def employer_documents(responses: DataFrame) -> DataFrame:
 
 
 def as_area_tree(responses: DataFrame) -> DataFrame:
-    """The latest usable area tree, in the `area_tree` table's shape."""
+    """The roots of every usable area tree, in the `area_tree` table's shape, with the
+    response they come from: later trees overwrite earlier ones, area by area."""
     trees = decoded(responses, endpoint="areas")
-    latest = trees.groupBy().agg(F.max_by("value", F.struct("fetched_at", "response_id")).alias("value"))
-    roots = latest.select(F.explode(_get(F.col("value"), "$", f"array<{schemas.AREA_TREE.simpleString()}>")).alias("r"))
-    return roots.select("r.*")
+    roots = trees.select("fetched_at", "response_id", F.explode(_get(F.col("value"), "$", f"array<{schemas.AREA_TREE.simpleString()}>")).alias("r"))
+    return roots.select("fetched_at", "response_id", "r.*")
 
 
 def as_currency_snapshots(responses: DataFrame) -> DataFrame:
@@ -196,12 +198,14 @@ def as_employer_docs(responses: DataFrame) -> DataFrame:
 
 def as_vacancy_feed(responses: DataFrame) -> DataFrame:
     """Usable vacancy pages as `vacancy_feed` rows.  An extract is one day's fetches:
-    load_ts is the start of the fetch day, search_text the request's text with the
+    load_ts is when the day's last page was fetched, so that employers and currencies
+    fetched before it count as known, and search_text the request's text with the
     OR syntax turned back into a comma list."""
-    items = vacancy_items(responses)
+    items = vacancy_items(responses).withColumn("_day", F.to_date("fetched_at"))
+    items = items.join(items.groupBy("_day").agg(F.max("fetched_at").alias("load_ts")), "_day")
     text = F.regexp_extract(F.col("params"), r"(?:^|&)text=([^&]*)", 1)
     return items.select(
-        F.date_trunc("DAY", F.col("fetched_at")).cast("timestamp_ntz").alias("load_ts"),
+        "load_ts",
         F.replace(text, F.lit(" OR "), F.lit(", ")).alias("search_text"),
         "page",
         "position",

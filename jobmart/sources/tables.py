@@ -21,20 +21,6 @@ DECLARED = {
 }
 
 
-# Tables that grow with the feed.  A scan of one of them that yields fewer
-# partitions than the cluster has cores (a single large row group, say) is
-# spread round-robin so that parsing and validation use every core.  On a large
-# input the scan already has many more partitions than cores and nothing changes.
-FACT_TABLES = {"vacancy_feed", "api_responses", "employer_docs", "vacancy_hist"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -44,8 +30,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
-    df = reader.parquet(table_path(tables_dir, name))
-    return spread(df) if name in FACT_TABLES else df
+    return reader.parquet(table_path(tables_dir, name))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
 
 
 class TableSource:
@@ -60,3 +52,10 @@ class TableSource:
 
     def path(self, name: str) -> str:
         return table_path(self.tables_dir, name)
+
+    def exists(self, name: str) -> bool:
+        return path_exists(self.spark, self.path(name))
+
+    def stored(self, name: str) -> DataFrame:
+        """A stored table; one that was never written is empty, with its declared schema."""
+        return self(name) if self.exists(name) else self.spark.createDataFrame([], DECLARED[name])

@@ -40,21 +40,6 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    """All batches written for one output (empty, with the schema, before the first)."""
-    path = f"{root.rstrip('/')}/{name}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def committed_versions(spark: SparkSession, root: str, name: str) -> list[int]:
     """Batch ids whose output folder for `name` was committed (holds `_SUCCESS`)."""
     jvm = spark.sparkContext._jvm

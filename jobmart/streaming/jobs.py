@@ -9,6 +9,8 @@ one row per key) or in the job's own output tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.window import Window
 
@@ -16,11 +18,11 @@ from jobmart import schemas
 from jobmart.operators import integrity, scd1, staging
 from jobmart.plans import loads
 from jobmart.sources import TableSource, api
+from jobmart.sources.tables import path_exists
 from jobmart.storage import TableStore
 from jobmart.streaming.common import (
     batch_path,
     committed_versions,
-    path_exists,
     read_stream,
     run_available,
     write_batch,
@@ -203,7 +205,7 @@ def stream_currency_rates(spark: SparkSession, source: str, tables_dir: str, out
     stored = TableSource(spark, tables_dir)("currency_dim")
     snaps = read_stream(spark, source, schemas.CURRENCY_SNAPSHOTS, files_per_batch)
     checked = integrity.check_currencies(staging.map_currency_entries(staging.explode_currency_snapshots(snaps)))
-    ok = integrity.accepted(checked).withColumns({"processed_dttm": F.col("fetched_at")})
+    ok = loads.accepted_currencies(checked)
     order = F.struct("fetched_at", "position")
     update = ["currency_name", "currency_rub_rate", "processed_dttm", "processed_dt"]
     agg = ok.groupBy("currency_rk").agg(
@@ -217,7 +219,8 @@ def stream_currency_rates(spark: SparkSession, source: str, tables_dir: str, out
     rejects = integrity.rejected(checked).select("fetched_at", "position", "currency_id", "rate_text", "reasons")
     run_available(rejects.writeStream.format("parquet").option("path", f"{out}/rejects"), f"{checkpoint}/rejects")
     run_available(agg.writeStream.outputMode("update").foreachBatch(each), f"{checkpoint}/table")
-    return _dimension_table(spark, stored, out, "currency_rk", schemas.CURRENCY_COLUMNS, update)
+    table = _dimension_table(spark, stored, out, "currency_rk", schemas.CURRENCY_COLUMNS, update)
+    return TableStore(spark, out).write(table, f"currency-{uuid.uuid4().hex}")
 
 
 def stream_employer_upserts(spark: SparkSession, source: str, tables_dir: str, out: str, checkpoint: str,
@@ -243,7 +246,8 @@ def stream_employer_upserts(spark: SparkSession, source: str, tables_dir: str, o
     )
     run_available(rejects.writeStream.format("parquet").option("path", f"{out}/rejects"), f"{checkpoint}/rejects")
     run_available(agg.writeStream.outputMode("update").foreachBatch(each), f"{checkpoint}/table")
-    return _dimension_table(spark, stored, out, "employer_rk", schemas.EMPLOYER_COLUMNS, update)
+    table = _dimension_table(spark, stored, out, "employer_rk", schemas.EMPLOYER_COLUMNS, update)
+    return TableStore(spark, out).write(table, f"employer-{uuid.uuid4().hex}")
 
 
 # --- jobs over a folder of tables ----------------------------------------------------------------

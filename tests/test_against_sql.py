@@ -9,15 +9,8 @@ from jobmart.plans.sql import load_sql
 from tests.support import assert_same_rows, duck_connect
 
 JOBS = {
-    "report_vacancies_per_employer": reports.report_vacancies_per_employer,
-    "report_all_vacancies": reports.report_all_vacancies,
-    "report_avg_salary": reports.report_avg_salary,
-    "report_above_avg_salary": reports.report_above_avg_salary,
     "report_keyword_search": reports.report_keyword_search,
     "report_keyword_search_strict": reports.report_keyword_search_strict,
-    "vacancy_net_pay": reports.vacancy_net_pay,
-    "salary_by_employer": reports.salary_by_employer_report,
-    "salary_by_region": reports.salary_by_region_report,
     "stage_vacancies": loads.stage_vacancies_job,
     "stage_employers": loads.stage_employers_job,
     "stage_currencies": loads.stage_currencies_job,

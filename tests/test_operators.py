@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobmart import functions as J
 from jobmart.operators import integrity, versions
-from jobmart.operators.matching import texts_containing_terms, TERMS_BROADCAST_MAX
+from jobmart.operators.matching import texts_containing_terms
 from jobmart.sources.json_files import dictionary_entries, read_json_payloads
 from jobmart import schemas
 from jobmart.storage import append_aligned
@@ -66,18 +66,16 @@ def test_exact_rounded_mean_near_half(spark):
     assert got == [4, 5, -5, None]
 
 
-def test_like_pattern():
-    import re
-
-    def m(kw, text):
-        return re.match(J.like_to_regex(kw), text.upper()) is not None
-
-    assert m("analyst", "Senior Analyst")
-    assert m("_", "QA_Lead") and m("_", "x")
-    assert m("", "anything")
-    assert m("qa\\_l", "QA_LEAD") and not m("qa\\_l", "QAXLEAD")
-    assert m("100%", "100 percent") and m("o'x", "NO'XY") and not m("o'x", "ox")
-    assert m("a\\", "A\\B")
+def test_like_pattern(spark):
+    cases = [
+        ("analyst", "Senior Analyst", True), ("_", "QA_Lead", True), ("_", "x", True), ("_", "", False), ("", "anything", True),
+        ("qa\\_l", "QA_LEAD", True), ("qa\\_l", "QAXLEAD", False), ("100%", "100 percent", True), ("o'x", "NO'XY", True),
+        ("o'x", "ox", False), ("a\\", "A\\B", True), ("a%b", "xA\nB", True), ("straße", "Hauptstraße 1", True),
+        ("STRASSE", "straße", False), ("ss", "straße", False), ("ЖУК", "жук", True), ("\u1fb3", "\u1fbc", True),
+    ]
+    for keyword, text, hit in cases:
+        row = spark.createDataFrame([(text,)], "t string").select(J.matches_like("t", keyword).alias("m")).first()
+        assert row.m is hit, (keyword, text)
 
 
 def test_split_terms_and_or_query(spark):
@@ -87,18 +85,13 @@ def test_split_terms_and_or_query(spark):
     assert [r.q for r in df.select(J.terms_to_or_query("t").alias("q")).collect()] == ["a ORb", "a OR b"]
 
 
-def test_term_matching_both_ways_agree(spark, monkeypatch):
+def test_terms_are_found_within_texts(spark):
     texts = spark.createDataFrame([("Senior Python Developer",), ("SQL analyst",), ("Аналитик данных",), (None,)],
                                   "name string").where(F.col("name").isNotNull())
     terms = spark.createDataFrame([("python",), ("ANALYST",), ("аналитик",), ("go",)], "term string")
-    small = sorted(tuple(r) for r in texts_containing_terms(texts, "name", terms, "term").collect())
-    import jobmart.operators.matching as M
-
-    monkeypatch.setattr(M, "TERMS_BROADCAST_MAX", 1)
-    big = sorted(tuple(r) for r in M.texts_containing_terms(texts, "name", terms, "term").collect())
-    assert small == big == sorted([("Senior Python Developer", "python"), ("SQL analyst", "ANALYST"),
-                                   ("Аналитик данных", "аналитик")])
-    assert TERMS_BROADCAST_MAX > 1
+    found = sorted(tuple(r) for r in texts_containing_terms(texts, "name", terms, "term").collect())
+    assert found == sorted([("Senior Python Developer", "python"), ("SQL analyst", "ANALYST"),
+                            ("Аналитик данных", "аналитик")])
 
 
 def test_primary_key_check(spark):
