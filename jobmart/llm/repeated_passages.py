@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from jobmart.llm.byteruns import WHITE_SPACE, run_hashes, text_blocks, word_hashes, words
+from jobmart.llm.byteruns import WHITE_SPACE, mix, run_hashes, text_blocks, word_hashes, words
 from jobmart.sources.tables import read_table
 from jobmart.storage import TableStore
 
@@ -54,8 +54,11 @@ def _seven_word_runs(part: int, blocks_only: bool):
                 take = runs % np.uint64(PASSES) == part
                 if blocks_only:
                     take &= place % BLOCK_WORDS == 0
+                runs, text = runs[take], text[take]
+                # A run that a text repeats goes out once.
+                _, once = np.unique(mix(runs + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs[take].view(np.int64)), pa.array(ids[first + text[take]].astype(np.int64))], ["hash", "doc_id"]
+                    [pa.array(runs[once].view(np.int64)), pa.array(ids[first + text[once]].astype(np.int64))], ["hash", "doc_id"]
                 )
 
     return run
