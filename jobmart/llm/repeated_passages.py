@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from jobmart.llm.byteruns import WHITE_SPACE, mix, run_hashes, text_blocks, word_hashes, words
@@ -23,20 +24,19 @@ from jobmart.storage import TableStore
 PASSAGE_WORDS = 13
 #: The longest block of which a passage holds a whole one at any offset.
 BLOCK_WORDS = (PASSAGE_WORDS + 1) // 2
-#: Runs are looked up in so many passes, each over its share of the hashes, which bounds
-#: the disk that a pass takes.
+#: Runs are looked up in so many passes (a power of two), each over its share of the
+#: hashes, which bounds the disk that a pass takes.
 PASSES = 4
 
 _PAIRS = "hash long, doc_id long"
 
 
 def _runs(hashes: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs that lie within one text: their hashes, their texts, and their places in these."""
+    """Runs that lie within one text: their hashes, their texts, and the numbers of their first words."""
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     runs = run_hashes(hashes, length)
-    inside = text[: len(runs)] == text[length - 1 :] if len(runs) else np.zeros(0, bool)
-    text = text[: len(runs)][inside]
-    return runs[inside], text, np.flatnonzero(inside) - bounds[text]
+    at = np.flatnonzero(text[: len(runs)] == text[length - 1 :]) if len(runs) else np.zeros(0, np.int64)
+    return runs[at], text[at], at
 
 
 def _word_blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -45,21 +45,42 @@ def _word_blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield first, stop, data, starts, ends, bounds, word_hashes(data, starts, ends)
 
 
-def _seven_word_runs(part: int, blocks_only: bool):
+def _in_text(runs: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """One value for a run and the text that it is in."""
+    return mix(runs + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _listed_for(runs: np.ndarray, text: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Whether each run is in the list of its own text."""
+    listed = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64, copy=False).view(np.uint64)
+    return np.isin(_in_text(runs, text), _in_text(listed, pc.list_parent_indices(lists).to_numpy()))
+
+
+def _pairs(runs: np.ndarray, text: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """Runs with the ids of their documents; a run that a text repeats goes out once."""
+    _, once = np.unique(_in_text(runs, text), return_index=True)
+    return pa.RecordBatch.from_arrays([pa.array(runs[once].view(np.int64)), pa.array(ids[text[once]])], ["hash", "doc_id"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every seventh run of each text, so that they do not overlap."""
+    for batch in batches:
+        ids = batch.column("doc_id").to_numpy()
+        for first, stop, _, _, _, bounds, hashes in _word_blocks(batch):
+            runs, text, at = _runs(hashes, bounds, BLOCK_WORDS)
+            take = (at - bounds[text]) % BLOCK_WORDS == 0
+            yield _pairs(runs[take], text[take], ids[first:stop])
+
+
+def _rolling_runs(part: int):
+    """Every run of seven words whose hash belongs to the given pass."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for first, _, _, _, _, bounds, hashes in _word_blocks(batch):
-                runs, text, place = _runs(hashes, bounds, BLOCK_WORDS)
-                take = runs % np.uint64(PASSES) == part
-                if blocks_only:
-                    take &= place % BLOCK_WORDS == 0
-                runs, text = runs[take], text[take]
-                # A run that a text repeats goes out once.
-                _, once = np.unique(mix(runs + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs[once].view(np.int64)), pa.array(ids[first + text[once]].astype(np.int64))], ["hash", "doc_id"]
-                )
+            ids = batch.column("doc_id").to_numpy()
+            for first, stop, _, _, _, bounds, hashes in _word_blocks(batch):
+                runs, text, _ = _runs(hashes, bounds, BLOCK_WORDS)
+                take = runs & np.uint64(PASSES - 1) == part
+                yield _pairs(runs[take], text[take], ids[first:stop])
 
     return run
 
@@ -67,34 +88,35 @@ def _seven_word_runs(part: int, blocks_only: bool):
 def _windows_with_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The thirteen-word windows of each text that hold a run which was hit."""
     for batch in batches:
-        ids, hit = batch.column("doc_id").to_numpy(), batch.column("hashes")
+        ids = batch.column("doc_id").to_numpy()
         for first, stop, _, _, _, bounds, hashes in _word_blocks(batch):
-            for i in range(stop - first):
-                own = hashes[bounds[i] : bounds[i + 1]]
-                found = np.isin(run_hashes(own, BLOCK_WORDS).view(np.int64), hit[first + i].values.to_numpy())
-                windows = run_hashes(own, PASSAGE_WORDS)
-                before = np.append(0, np.cumsum(found))
-                span = PASSAGE_WORDS - BLOCK_WORDS + 1
-                windows = np.unique(windows[before[span:] > before[:-span]]).view(np.int64) if len(windows) else windows.view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(windows), pa.array(np.full(len(windows), ids[first + i]))], ["hash", "doc_id"])
+            runs, text, at = _runs(hashes, bounds, BLOCK_WORDS)
+            hit = np.zeros(len(hashes) + 1, np.int64)
+            hit[at + 1] = _listed_for(runs, text, batch.column("hashes").slice(first, stop - first))
+            before = np.cumsum(hit)
+            windows, text, at = _runs(hashes, bounds, PASSAGE_WORDS)
+            take = before[at + PASSAGE_WORDS - BLOCK_WORDS + 1] > before[at]
+            yield _pairs(windows[take], text[take], ids[first:stop])
 
 
 def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        repeated, rows = batch.column("hashes"), []
+        rows = []
         for first, stop, data, starts, ends, bounds, hashes in _word_blocks(batch):
+            windows, text, at = _runs(hashes, bounds, PASSAGE_WORDS)
+            at = at[_listed_for(windows, text, batch.column("hashes").slice(first, stop - first))]
+            change = np.zeros(len(hashes) + 1, np.int64)
+            change[at] += 1
+            change[at + PASSAGE_WORDS] -= 1
+            kept = np.cumsum(change)[:-1] == 0
             raw = data.tobytes()
-            for i in range(stop - first):
-                a, b = bounds[i], bounds[i + 1]
-                removed = np.zeros(b - a + 1, np.int64)
-                if repeated[first + i].is_valid and b - a >= PASSAGE_WORDS:
-                    windows = run_hashes(hashes[a:b], PASSAGE_WORDS).view(np.int64)
-                    at = np.flatnonzero(np.isin(windows, repeated[first + i].values.to_numpy()))
-                    np.add.at(removed, at, 1)
-                    np.add.at(removed, at + PASSAGE_WORDS, -1)
-                kept = np.flatnonzero(np.cumsum(removed)[:-1] == 0) + a
-                text = b" ".join([raw[s:e] for s, e in zip(starts[kept].tolist(), ends[kept].tolist(), strict=True)])
-                rows.append((int(b - a), int(b - a) - len(kept), hashlib.sha256(text).hexdigest(), text.decode("utf-8", "replace")))
+            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                edges = np.flatnonzero(np.diff(kept[a:b], prepend=False, append=False)) + a
+                left = []
+                for i, j in edges.reshape(-1, 2).tolist():
+                    left += raw[starts[i] : ends[j - 1]].split()  # bytes split at the same white space
+                rest = b" ".join(left)
+                rows.append((b - a, b - a - len(left), hashlib.sha256(rest).hexdigest(), rest))
         columns = list(zip(*rows, strict=True)) or [(), (), (), ()]
         kinds = (pa.int64(), pa.int64(), pa.string(), pa.string())
         yield pa.RecordBatch.from_arrays(
@@ -121,13 +143,14 @@ def remove_repeats(docs: DataFrame, store: TableStore, id_col: str = "doc_id", t
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     named = rows.filter("doc_id is not null")
+    index = store.write(
+        named.mapInArrow(_blocks, _PAIRS).groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")), "index"
+    )
     hits = None
     for part in range(PASSES):
-        index = named.mapInArrow(_seven_word_runs(part, True), _PAIRS).groupBy("hash").agg(
-            F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
-        )
-        runs = named.mapInArrow(_seven_word_runs(part, False), _PAIRS)
-        found = runs.join(index, "hash").filter("low < doc_id or high > doc_id").select(*runs.columns)
+        runs = named.mapInArrow(_rolling_runs(part), _PAIRS)
+        share = index.filter(F.pmod("hash", F.lit(PASSES)) == part)
+        found = runs.join(share, "hash").filter("low < doc_id or high > doc_id").select(*runs.columns)
         found = store.write(found, f"hits_{part}")
         hits = found if hits is None else hits.unionByName(found)
 
