@@ -99,7 +99,8 @@ def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tupl
     joined = cuts[inside[cuts] & inside[cuts - 1]]
     bounds = np.flatnonzero(edge)
     if len(joined):
-        bounds = np.sort(np.concatenate([bounds, joined, joined]))
+        joined = np.repeat(joined, 2)  # an end and a start
+        bounds = np.insert(bounds, np.searchsorted(bounds, joined), joined)
     starts, ends = bounds[::2], bounds[1::2]
     return starts, ends, np.searchsorted(starts, offsets, "left")
 
