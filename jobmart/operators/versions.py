@@ -125,6 +125,28 @@ def open_per_day(hist: DataFrame, first_day: str, last_day: str) -> DataFrame:
     )
 
 
+def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Versions that differ between two snapshots of the history (NULLs equal): added,
+    removed, closed, reopened or otherwise altered.  Copies of a version count once."""
+    key = [KEY, "valid_from_dttm"]
+    state = F.struct(*(c for c in VACANCY_COLUMNS if c not in key))
+    old, new = (
+        df.dropDuplicates(key).select(*key, F.col("valid_to_dttm").alias(f"{name}_valid_to"), state.alias(f"_{name}"))
+        for df, name in ((before, "old"), (after, "new"))
+    )
+    was_open, is_open = F.col("old_valid_to") == open_end(), F.col("new_valid_to") == open_end()
+    change = (
+        F.when(F.col("_old").isNull(), "added")
+        .when(F.col("_new").isNull(), "removed")
+        .when(was_open & ~is_open, "closed")
+        .when(~was_open & is_open, "reopened")
+        .when(~F.col("_old").eqNullSafe(F.col("_new")), "altered")
+    )
+    return old.join(new, key, "full").select(*key, change.alias("change"), "old_valid_to", "new_valid_to").where(
+        F.col("change").isNotNull()
+    )
+
+
 def versions_in(hist: DataFrame, keys: DataFrame) -> DataFrame:
     """History rows whose (vacancy_rk, valid_from_dttm) is among `keys` (a semi-join)."""
     return hist.join(keys.select(KEY, "valid_from_dttm"), [KEY, "valid_from_dttm"], "left_semi")

@@ -23,6 +23,21 @@ def decode_api_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(*JUDGED_COLUMNS)
 
 
+def requests_without_answer(responses: DataFrame) -> DataFrame:
+    """Requests (day, endpoint and parameters) of which no response is usable, with the
+    number of attempts and the status and reason of the latest one."""
+    latest = F.struct("fetched_at", "response_id")
+    requests = api.judge_responses(responses).groupBy(F.to_date("fetched_at").alias("fetch_date"), "endpoint", "params").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max_by("status", latest).alias("last_status"),
+        F.max_by("reason", latest).alias("last_reason"), F.bool_or("ok").alias("_answered"),
+    )
+    return requests.where(~F.col("_answered")).drop("_answered")
+
+
+def requests_to_retry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests_without_answer(TableSource(spark, tables_dir)("api_responses"))
+
+
 def api_vacancy_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api.vacancy_items(TableSource(spark, tables_dir)("api_responses")).drop("fetched_at", "params")
 

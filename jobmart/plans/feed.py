@@ -101,6 +101,41 @@ def lifetimes(feed: DataFrame) -> DataFrame:
     )
 
 
+def employer_churn(feed: DataFrame) -> DataFrame:
+    """Per extract (but the first) and employer: vacancies listed, appeared since the
+    extract before and dropped since then; `n_new` were never listed earlier, `n_gone`
+    never are again.  `turnover` relates both changes to the listings of both extracts.
+
+    Windows hold one vacancy of one employer, a row for each extract that lists it.
+    """
+    # One row per extract, so numbering them in one task is cheap.
+    extracts = feed.select("load_ts").distinct().withColumn("_n", F.row_number().over(Window.orderBy("load_ts")))
+    listed = (
+        feed.select("load_ts", F.col("employer.id").alias("employer_id"), "id")
+        .where(F.col("employer_id").isNotNull() & F.col("id").isNotNull()).distinct().join(extracts, "load_ts")
+    )
+    w = Window.partitionBy("employer_id", "id").orderBy("_n")
+    seen = listed.select("employer_id", "_n", F.lag("_n").over(w).alias("_before"), F.lead("_n").over(w).alias("_after"))
+    appeared = F.col("_before").isNull() | (F.col("_before") < F.col("_n") - 1)
+    dropped = F.col("_after").isNull() | (F.col("_after") > F.col("_n") + 1)
+    now = F.struct(
+        F.col("_n").alias("_at"), F.lit(1).alias("listed"), F.lit(0).alias("previous"), appeared.cast("int").alias("appeared"),
+        F.col("_before").isNull().cast("int").alias("new"), F.lit(0).alias("dropped"), F.lit(0).alias("gone"),
+    )
+    following = F.struct(
+        (F.col("_n") + 1).alias("_at"), F.lit(0).alias("listed"), F.lit(1).alias("previous"), F.lit(0).alias("appeared"),
+        F.lit(0).alias("new"), dropped.cast("int").alias("dropped"), F.col("_after").isNull().cast("int").alias("gone"),
+    )
+    counts = seen.select("employer_id", F.inline(F.array(now, following))).where("_at > 1").groupBy("_at", "employer_id").agg(
+        F.sum("listed").alias("n_listed"), F.sum("appeared").alias("appeared"), F.sum("new").alias("n_new"),
+        F.sum("dropped").alias("dropped"), F.sum("gone").alias("n_gone"), F.sum("previous").alias("_previous"),
+    )
+    turnover = (F.col("appeared") + F.col("dropped")) / (F.col("n_listed") + F.col("_previous"))
+    return counts.join(extracts, F.col("_at") == F.col("_n")).select(
+        "load_ts", "employer_id", "n_listed", "appeared", "n_new", "dropped", "n_gone", turnover.alias("turnover")
+    )
+
+
 def distinct_vacancies_per_employer(feed: DataFrame) -> DataFrame:
     """Per employer: row count and number of distinct vacancy ids.
 
@@ -184,6 +219,10 @@ def vacancy_lifetimes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifetimes(_feed(spark, tables_dir))
 
 
+def employer_vacancy_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return employer_churn(_feed(spark, tables_dir))
+
+
 def approx_distinct_vacancies_per_employer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_vacancies_per_employer(_feed(spark, tables_dir))
 

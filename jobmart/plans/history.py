@@ -39,6 +39,12 @@ def salary_change_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.salary_changes(_hist(spark, tables_dir))
 
 
+def vacancy_history_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed between the previous snapshot of the history and the current one."""
+    before = TableSource(spark, tables_dir)("vacancy_hist_prev")
+    return versions.snapshot_changes(before, _hist(spark, tables_dir))
+
+
 def open_vacancies_daily_job(spark: SparkSession, tables_dir: str, first_day: str = "2024-02-01",
                              last_day: str = "2024-02-29") -> DataFrame:
     return versions.open_per_day(_hist(spark, tables_dir), first_day, last_day)

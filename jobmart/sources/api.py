@@ -15,6 +15,9 @@ from jobmart import schemas
 # Closing element appended to every body before parsing (see the module docstring).
 _SENTINEL = "\u0000end-of-body\u0000"
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# A salary bound given as a valid JSON number.  A quote inside a string is escaped, so the
+# key can't be part of one.
+_BOUND = r'(?<!\\)"(from|to)"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 
 REASONS = ("status", "empty", "malformed", "shape")
 
@@ -30,10 +33,15 @@ def _kind(v: Column) -> Column:
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Add `value` (the body as a VARIANT, NULL unless it is one complete JSON value).
-    Of an object key that is repeated the last value counts."""
+    Of an object key that is repeated the last value counts, and salary bounds given as
+    numbers become strings, digits as written.
+
+    The parsed body comes out of an `explode` of one element: filters on it stay above
+    that, so each body is parsed once however many conditions read it."""
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"' + _SENTINEL.replace("\u0000", "\\u0000") + '"]')))
-    return responses.withColumn("_w", wrapped).withColumn(
+    body = F.regexp_replace("body", _BOUND, '"$1":"$2"')
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"' + _SENTINEL.replace("\u0000", "\\u0000") + '"]')))
+    return responses.select("*", F.explode(F.array(wrapped)).alias("_w")).withColumn(
         "value",
         F.when(
             (F.size(_get(F.col("_w"), "$", "array<variant>")) == 2)
@@ -71,12 +79,12 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 def decoded(responses: DataFrame, endpoint_prefix: str | None = None, endpoint: str | None = None) -> DataFrame:
     """Usable responses of one endpoint (exact name, or a prefix)."""
-    j = judge_responses(responses).where(F.col("ok"))
+    wanted = responses.where(F.col("status") == 200)
     if endpoint is not None:
-        j = j.where(F.col("endpoint") == endpoint)
+        wanted = wanted.where(F.col("endpoint") == endpoint)
     if endpoint_prefix is not None:
-        j = j.where(F.col("endpoint").startswith(endpoint_prefix))
-    return j
+        wanted = wanted.where(F.col("endpoint").startswith(endpoint_prefix))
+    return judge_responses(wanted).where(F.col("ok"))
 
 
 def _text(v: Column, path: str) -> Column:
