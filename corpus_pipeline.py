@@ -12,6 +12,9 @@ from jobmart.llm import byte_pairs, decontamination, near_duplicates, secret_fin
 from jobmart.sources.tables import read_table
 from jobmart.storage import TableStore
 
+#: Documents are near duplicates from this similarity on, in percent.  24 bands miss a pair at the limit once in 300,000 cases.
+SIMILAR_PERCENT, SIMILAR_BANDS = 80, 24
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from the `labels` table, accepts."""
@@ -21,7 +24,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(docs, TableStore.for_job(spark, "near_duplicates"))
+    groups = near_duplicates.near_duplicate_groups(
+        docs, TableStore.for_job(spark, "near_duplicates"), min_percent=SIMILAR_PERCENT, n_bands=SIMILAR_BANDS
+    )
     return docs.join(groups.filter(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -21,7 +21,7 @@ from jobmart.sources.tables import read_table
 from jobmart.storage import TableStore
 
 SHINGLE_WORDS = 5
-#: Linked at 100 * intersection >= MIN_PERCENT * union.
+#: Linked at 100 * intersection >= MIN_PERCENT * union, unless the caller sets another limit.
 MIN_PERCENT = 85
 #: 16 bands of 4 coordinates: a pair at similarity 0.85 misses every band once in 130,000 cases.
 BANDS, BAND_ROWS = 16, 4
@@ -77,11 +77,11 @@ def signatures(values: np.ndarray, begins: np.ndarray, coordinates: int) -> np.n
     return out
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n = len(batch)
         sizes, sums, xors = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64)
-        bands = np.zeros((n, BANDS), np.uint64)
+        bands = np.zeros((n, n_bands), np.uint64)
         for first, values, bounds in shingle_sets(batch.column(1)):
             count = np.diff(bounds)
             filled = np.flatnonzero(count)
@@ -91,13 +91,13 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begins, mixed = bounds[filled], mix(values + np.uint64(1))
             sums[first + filled] = np.add.reduceat(mixed, begins)
             xors[first + filled] = np.bitwise_xor.reduceat(mix(mixed), begins)
-            rows = signatures(values, begins, BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
-            key = np.arange(BANDS, dtype=np.uint64)[None, :]
+            rows = signatures(values, begins, n_bands * BAND_ROWS).reshape(-1, n_bands, BAND_ROWS).astype(np.uint64)
+            key = np.arange(n_bands, dtype=np.uint64)[None, :]
             for r in range(BAND_ROWS):
                 key = mix((key << np.uint64(7)) + key + rows[:, :, r] + np.uint64(1))
             bands[first + filled] = key
         lists = pa.ListArray.from_arrays(
-            pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.reshape(-1).view(np.int64))
+            pa.array(np.arange(n + 1, dtype=np.int32) * n_bands), pa.array(bands.reshape(-1).view(np.int64))
         )
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes), pa.array(sums.view(np.int64)), pa.array(xors.view(np.int64)), lists],
@@ -148,7 +148,7 @@ def _lowest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
-def _link_tile(tile: pa.Table) -> pa.Table:
+def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     """Links of one tile as a star for each group of documents that it connects."""
     ids = tile.column("doc_id").to_numpy()
     order = np.argsort(ids, kind="stable")
@@ -162,7 +162,7 @@ def _link_tile(tile: pa.Table) -> pa.Table:
     if len(left) and len(right):
         shared = common_shingles([sets[i] for i in left], [sets[i] for i in right])
         union = size[left][:, None] + size[right][None, :] - shared
-        i, j = np.nonzero(100 * shared.astype(np.float64) >= MIN_PERCENT * union)
+        i, j = np.nonzero(100 * shared.astype(np.float64) >= min_percent * union)
         a, b = left[i], right[j]
     label = _lowest_reachable(len(ids), a, b)
     linked = np.flatnonzero(label != np.arange(len(ids)))
@@ -173,11 +173,12 @@ def _same_set() -> list[str]:
     return ["set_sum", "set_xor", "n_shingles"]
 
 
-def near_duplicate_groups(docs: DataFrame, store: TableStore, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, store: TableStore, id_col: str = "doc_id", text_col: str = "text",
+                          min_percent: int = MIN_PERCENT, n_bands: int = BANDS) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id`, `kept`.
 
-    Documents whose shingle sets have a Jaccard similarity of at least 0.85 are
-    linked; `component_id` is the smallest id reachable over links and `kept` marks
+    Documents whose shingle sets have a Jaccard similarity of at least `min_percent`
+    are linked; a lower limit needs more bands to find its pairs.  `component_id` is the smallest id reachable over links and `kept` marks
     the document that carries it.  Letters A-Z count as lower case, words end at
     white space, and a text of fewer than five words is one shingle.  A null or empty
     text has no shingles and is linked with nothing.  A row without an id has no
@@ -189,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame, store: TableStore, id_col: str = "doc
     tiles of bounded size, so a group of any size spreads over many tasks.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    sketches = store.write(rows.mapInArrow(_sketch, SKETCH_SCHEMA), "sketches")
+    sketches = store.write(rows.mapInArrow(lambda batches: _sketch(batches, n_bands), SKETCH_SCHEMA), "sketches")
     named = sketches.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     classes = named.groupBy(*_same_set()).agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands"))
     classes = store.write(classes, "classes")
@@ -216,7 +217,7 @@ def near_duplicate_groups(docs: DataFrame, store: TableStore, id_col: str = "doc
         .select("hub", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("col"),
                 "block", "doc_id", "shingles")
         .groupBy("hub", "row", "col")
-        .applyInArrow(_link_tile, "a long, b long")
+        .applyInArrow(lambda tile: _link_tile(tile, min_percent), "a long, b long")
     )
     parents = connected_components(edges, store)
     found = classes.join(parents, F.col("first_id") == F.col("node"), "left").select(
