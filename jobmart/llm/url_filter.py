@@ -116,7 +116,8 @@ def judge_pages(pages: DataFrame, store: TableStore, rules=RULES) -> DataFrame:
     rows = store.write(rows.withColumns({"rule": rule, "verdict": verdict}), "addresses")
 
     calibrates = F.pmod(F.xxhash64("address"), F.lit(CALIBRATION)) == 0
-    distinct = rows.groupBy("address").agg(F.max("verdict").alias("verdict"))
+    # Addresses that differ only in case share a score, though a rule may fit just some of them.
+    distinct = rows.groupBy("address").agg(F.max("verdict").alias("verdict"), F.bool_or(F.col("verdict").isNull()).alias("open"))
     teaches = {
         name: F.when((F.col("verdict") == kind) & ~calibrates, 1).otherwise(0)
         for name, kind in (("good", "allow"), ("bad", "block"))
@@ -125,17 +126,18 @@ def judge_pages(pages: DataFrame, store: TableStore, rules=RULES) -> DataFrame:
         F.sum("good").alias("good"), F.sum("bad").alias("bad")
     )
     ratios = store.write(_log_ratios(store.write(counted, "characters")), "ratios")
-    judged = distinct.filter(F.col("verdict").isNull() | calibrates)
+    judged = distinct.filter(F.col("open") | calibrates)
     scores = store.write(
         _characters(judged).join(ratios, "gram").groupBy("address").agg(
-            F.avg("ratio").alias("score"), F.max("verdict").alias("verdict")
+            F.avg("ratio").alias("score"), F.max("verdict").alias("verdict"), F.bool_or("open").alias("open")
         ), "scores",
     )
-    threshold = _threshold(scores.filter(F.col("verdict").isNotNull()))
-    open_cases = scores.filter(F.col("verdict").isNull()).select("address", "score")
+    threshold = _threshold(scores.filter(F.col("verdict").isNotNull() & calibrates))
+    open_cases = scores.filter("open").select("address", "score")
     return rows.join(open_cases, "address", "left").select(
         "page_id", "host", "path", "rule",
-        F.coalesce("verdict", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"), "score",
+        F.coalesce("verdict", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"),
+        F.when(F.col("rule").isNull(), F.col("score")).alias("score"),
     )
 
 

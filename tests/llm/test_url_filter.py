@@ -36,3 +36,13 @@ def test_rules_and_models(spark):
         if "example.net" in r.host:
             assert r.verdict == ("block" if "casino" in r.path else "allow"), r
     assert judge_pages(pages.limit(0), TableStore.for_job(spark, "test")).count() == 0
+
+
+def test_addresses_that_differ_in_case_are_judged_apart(spark):
+    # Made-up addresses: a rule fits com/fr/ but not com/FR/, which the models should allow.
+    urls = [f"http://s{i}.example.org/es/casino-{i}" for i in range(60)] + [f"http://s{i}.com/fr/news/{i}" for i in range(60)]
+    urls += [f"http://s{i}.com/FR/news/{i}" for i in range(60)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r for r in judge_pages(pages, TableStore.for_job(spark, "test")).collect()}
+    assert all(got[i].verdict == "allow" and got[i].rule is None and got[i].score is not None for i in range(120, 180))
+    assert all(got[i].rule and got[i].score is None for i in range(120))
