@@ -1,9 +1,8 @@
 """Finding secrets in texts, with a random forest that removes false positives.
 
-Long words with digits are findings.  Some are beyond doubt by their form, such as a
-quoted value given to a password, or an e-mail address; these labelled findings train a
-forest on length, character transitions, dictionary coverage, path and neighbouring
-words, and the forest judges the rest.
+Long words with digits are findings.  A forest judges all of them by length, character
+transitions, dictionary coverage and what stands around them.  It learns from findings
+whose form leaves no doubt and from generated examples of keys, passwords and ordinary values.
 """
 
 from __future__ import annotations
@@ -18,17 +17,27 @@ from jobmart.storage import TableStore
 MIN_LENGTH = 16
 #: At most so many labelled findings of each kind train the forest, picked by a hash.
 TRAINING_FINDINGS = 10_000
-TREES, DEPTH, SEED = 20, 6, 17
-
-CREDENTIAL_WORD = r"(?i)(token|secret|passw|pwd|credential|api_?-?key|access_?-?key|private_?-?key|auth|bearer)"
+#: Generated texts of each kind, and the ordinary words that they are made of.
+EXAMPLES, EXAMPLE_WORDS = 3000, 1000
+TREES, DEPTH, SEED = 20, 8, 17
+
+CREDENTIAL_WORD = r"(?i)(token|secret|passw|pwd|credential|api_?-?key|access_?-?key|private_?-?key|auth(?!or(?!i[sz]))|bearer)"
+#: What stands before a value given to a credential, before a quoted one, and before a password in an address.
+GIVEN = CREDENTIAL_WORD + r"[\w-]*[\\\"'\])]*\s*[=:]+>?\s*[\\\"'(]*((bearer|basic|token)\s+)?$"
+QUOTED = CREDENTIAL_WORD + r"[\w-]*[\\\"'\])]*\s*[=:]+>?\s*[\\(]*[\"']$"
+LOGIN = r"://[^/@:\s]*:$"
 VALUE = r"([A-Za-z0-9_+/=.~-]{16,})"
-ADDRESS = r"(?i)(://|@[a-z0-9-]+\.|^www\.|\.(com|org|net|html?|php|png|jpe?g|js|css)\b)"
+ADDRESS = r"(?i)(^//|@[a-z0-9-]+\.|^www\.|\.(com|org|net|html?|php|png|jpe?g|js|css)\b)"
+#: Numbers and dates, mail addresses, hosts with short paths, and words with a digit or two at the end.
+HARMLESS = r"^([0-9.,/+-]+|[\w.+-]+@[A-Za-z0-9-]+(\.[A-Za-z]+)+|(//|www\.)[A-Za-z0-9.-]+(/[^/@]{0,15})*)$"
+PLAIN = r"^[A-Za-z]?[a-z]+([_-][a-z]+)*[_-]?[0-9]{1,2}$"
 REPLACEMENT = "[secret]"
 
 
 def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every long word with a digit: `doc_id`, `position` (number of the word, from 0),
-    `word`, `value` (the suspicious part of it), and the text `before` and `after`."""
+    """Every long word with a digit: `doc_id`, `position` (number of the word, from 0), the
+    suspicious `value` in it, the text `lead` before and `follow` after it, and whether it
+    is `given` to a credential."""
     words = docs.select(F.col(id_col).alias("doc_id"), F.split(F.col(text_col).cast("string"), r"[\x09-\x0D\x20]+").alias("words"))
 
     def near(i: Column, *steps: int) -> Column:
@@ -36,15 +45,12 @@ def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
     placed = F.transform("words", lambda w, i: F.when(
         (F.length(w) >= MIN_LENGTH) & w.rlike("[0-9]"),
-        F.struct(i.alias("position"), w.alias("word"), near(i, -3, -2, -1).alias("before"), near(i, 1, 2).alias("after")),
+        F.struct(i.alias("position"), w.alias("word"), near(i, -3, -2, -1).alias("before"), near(i, 1, 2).alias("follow")),
     ))
     found = words.select("doc_id", F.inline(F.array_compact(placed)))
-    return found.withColumn("value", F.regexp_extract("word", VALUE, 1)).filter(F.length("value") >= MIN_LENGTH)
-
-
-def _lead() -> Column:
-    """The words before a finding, and what stands before the value in its own word."""
-    return F.concat_ws(" ", "before", F.call_function("substring_index", F.col("word"), F.col("value"), F.lit(1)))
+    found = found.withColumn("value", F.regexp_extract("word", VALUE, 1)).filter(F.length("value") >= MIN_LENGTH)
+    lead = F.concat_ws(" ", "before", F.call_function("substring_index", F.col("word"), F.col("value"), F.lit(1)))
+    return found.select("doc_id", "position", "value", lead.alias("lead"), "follow", (lead.rlike(LOGIN) | lead.rlike(GIVEN)).alias("given"))
 
 
 def _share(text: Column, pattern: str) -> Column:
@@ -53,7 +59,7 @@ def _share(text: Column, pattern: str) -> Column:
 
 def with_features(found: DataFrame, known: list[int]) -> DataFrame:
     """Adds `features`; `known` is the dictionary that `known_triplets` makes."""
-    value, lead = F.col("value"), _lead()
+    value, lead = F.col("value"), F.col("lead")
     letters = F.split(F.lower(F.regexp_replace("value", "[^A-Za-z]", "")), "")
     found = found.withColumn("_codes", F.transform(letters, lambda c: F.ascii(c) - 97))
     code = lambda i: F.get("_codes", i) * 676 + F.get("_codes", i + 1) * 26 + F.get("_codes", i + 2)
@@ -67,20 +73,20 @@ def with_features(found: DataFrame, known: list[int]) -> DataFrame:
         F.length(value), _share(value, "[0-9]"), _share(value, "[A-Z]"), _share(value, "[^A-Za-z0-9]"),
         _share(value, r"(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]"), _share(value, "(?<=[a-z])[A-Z]|(?<=[A-Z])[a-z]"),
         F.size(F.array_distinct(F.split(value, ""))) / F.length(value), covered,
-        value.rlike("^[0-9a-fA-F]+$"), value.rlike("^[0-9]+$"), _share(F.col("word"), "[/.]"), F.col("word").rlike(ADDRESS),
-        lead.rlike(CREDENTIAL_WORD), lead.rlike(r"[=:]\s*[\"']?$"), F.col("word").rlike("^[\"']"), F.col("after").rlike(CREDENTIAL_WORD),
+        value.rlike("^[0-9a-fA-F]+$"), value.rlike("^[0-9]+$"), _share(value, "[/.]"), value.rlike(ADDRESS),
+        lead.rlike(CREDENTIAL_WORD), F.col("given"), lead.rlike("[\"']$"), F.col("follow").rlike(CREDENTIAL_WORD),
+        F.col("follow").rlike("^[\"']?[=:]"),
     ]
     vector = array_to_vector(F.array(*(m.cast("double") for m in measures)))
     return found.withColumn("features", vector).drop("_codes")
 
 
 def certain_label(found: DataFrame) -> Column:
-    """1 for quoted values given to a credential, 0 for addresses, numbers and plain
-    words with a digit or two, null where the form leaves doubt."""
-    lead = _lead()
-    given = lead.rlike(CREDENTIAL_WORD + r"\w*[\"']?\s*[=:]\s*[\"']$")
-    plain = F.col("word").rlike(ADDRESS) | F.col("value").rlike("^[0-9.-]+$") | (F.regexp_count("value", F.lit("[0-9]")) <= 2)
-    return F.when(given & ~F.col("word").rlike(ADDRESS), 1.0).when(plain & ~given, 0.0)
+    """What the forest learns: 1 for quoted values given to a credential and passwords in
+    addresses, 0 for forms that hold no credential, null where the form leaves doubt."""
+    value, lead = F.col("value"), F.col("lead")
+    harmless = (value.rlike(HARMLESS) | value.rlike(PLAIN)) & ~lead.rlike(CREDENTIAL_WORD)
+    return F.when(F.col("given") & (lead.rlike(QUOTED) | lead.rlike(LOGIN)), 1.0).when(harmless & ~F.col("given"), 0.0)
 
 
 def known_triplets(texts: DataFrame, text_col: str = "text") -> list[int]:
@@ -98,27 +104,68 @@ def known_triplets(texts: DataFrame, text_col: str = "text") -> list[int]:
     return [table.get(i, 0) for i in range(26**3 // 64 + 1)]
 
 
+def example_findings(ordinary: DataFrame) -> DataFrame:
+    """Findings in generated texts, with their `label`: random keys and passwords in the
+    places where they are usually written, and ordinary values in the same places."""
+    words = ordinary.select(F.explode(F.split(F.lower(F.col("text").cast("string")), "[^a-z]+")).alias("w"))
+    words = words.filter("length(w) between 4 and 12").distinct().orderBy(F.xxhash64("w"), "w").limit(EXAMPLE_WORDS)
+    known = [r["w"] for r in words.collect()] or ["example", "page", "index"]
+
+    def number(n: int, most: int) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(n)), F.lit(most)).cast("int")
+
+    def pick(options: Column, n: int) -> Column:
+        return F.get(options, F.pmod(F.xxhash64("id", F.lit(n)), F.size(options)).cast("int"))
+
+    def filled(templates: list[str]) -> Column:
+        """One of the templates, with the columns named in <> put in."""
+        pieces = [t.replace(">", "<").split("<") for t in templates]
+        return pick(F.array(*(F.concat(*(F.col(x) if i % 2 else F.lit(x) for i, x in enumerate(p))) for p in pieces)), 9)
+
+    names = ["token", "secret", "password", "api_key", "secret_key", "access_token", "aws_secret_access_key", "DB_PASSWORD", "client-secret"]
+    given = ['<N> = "<K>"', "<N>: <K>", "<N>=<K> <W1>", "<N> = <K>", "export <N>='<K>'", '{"id":<D1>,"<N>":"<K>","kind":"<W1>"}',
+             "https://<W1>.example.com/v1?page=<D0>&<N>=<K>", "postgres://<W1>:<K>@db.example.com/<W2>", "<W1> Authorization: Bearer <K>"]
+    alone = ["<W1> the <N> is <K> <W2>", "<W1> <K> <W2>"]
+    harmless = ["<N>: <W1> <W2>", "<N> = <W1>", "the <N>: <W1>", "<W1> <W2>-<W3>-<W0>-<D1>", "<W1>_<W2>_<W3><D1>", "https://www.<W1>.com/<W2>/<W3><D1>.html",
+                "http://<W1><D0>.example.com/page/<D1>", "http://<W1>.org/<W2>?id=<D2>&title=<W1>-<W2>-<W3>-<D0>", "<D2><D3><D3>", "49<D3><D3>",
+                "2024-05-1<D0>T12:30:45.<D1>", "<W1><W2><D1><W3><D1><W0>", "<W1>and<W2><D0>and<D1>and<D1>", "<W1>.<W2><D1>@<W3>.com", "<N>_for_<W1>_<W2>_<D1>"]
+    rows = ordinary.sparkSession.range(2 * EXAMPLES).withColumns({"known": F.lit(known), "digest": F.sha2(F.col("id").cast("string"), 256)})
+    rows = rows.withColumns(
+        {f"W{n}": pick(F.col("known"), n) for n in range(4)}
+        | {f"D{n}": number(10 + n, most).cast("string") for n, most in enumerate((10, 1000, 100_000, 1_000_000_000))}
+        | {"N": pick(F.lit(names), 4), "base64": F.regexp_replace(F.base64(F.unhex("digest")), "=", ""), "short": number(5, 3) == 0}
+    ).withColumn("mixed", F.regexp_replace("base64", "[+/]", ""))
+    start = lambda text, length: F.substring(F.col(text), F.lit(1), length)
+    rows = rows.withColumn("K", F.when(
+        F.col("short"), pick(F.array(start("mixed", number(6, 8) + 8), F.concat(F.initcap("W0"), "D1")), 7)
+    ).otherwise(pick(F.array(start("digest", F.get(F.lit([32, 40, 64]), number(6, 3))), start("mixed", number(6, 21) + 16), F.col("base64")), 7)))
+    secret = F.col("id") < EXAMPLES
+    text = F.when(~secret, filled(harmless)).when(F.col("short"), filled(given)).otherwise(filled(given + alone))
+    rows = rows.select(F.struct("id", F.when(secret, F.col("K")).alias("key")).alias("doc_id"), text.alias("text"))
+    is_key = F.coalesce(F.col("value") == F.col("doc_id.key"), F.lit(False))
+    return findings(rows).withColumn("label", is_key.cast("double"))
+
+
 def judge_findings(docs: DataFrame, ordinary: DataFrame, store: TableStore) -> DataFrame:
     """One row per finding: `doc_id`, `position`, `value`, `label`, `score` and `secret`.
 
-    `label` is null where the forest decides by `score`, the share of its votes for a
-    secret.  `ordinary` has texts (`text`) whose words make up the dictionary.  Null and
-    empty texts have no findings.  If the table has no labelled findings of both kinds
-    there is no forest, and findings in doubt stay secrets.  Findings carry their row's
-    id, null or repeated as it may be; other columns are not read.
+    `score` is the share of the forest's votes for a secret and alone decides `secret`;
+    `label` is what the form tells, for training only.  `ordinary` has texts (`text`) whose
+    words make up the dictionary.  Null and empty texts have no findings.  Findings carry their row's id, null or repeated as
+    it may be; other columns are not read.
     """
-    found = with_features(findings(docs), known_triplets(ordinary))
-    found = store.write(found.withColumn("label", certain_label(found)).drop("before", "after", "word"), "findings")
+    known = known_triplets(ordinary)
+    found = with_features(findings(docs), known)
+    found = store.write(found.withColumn("label", certain_label(found)).drop("lead", "follow", "given"), "findings")
     order = F.xxhash64("value", "position")
     kinds = [found.filter(F.col("label") == k).select("features", "label").orderBy(order).limit(TRAINING_FINDINGS) for k in (0.0, 1.0)]
-    training = store.write(kinds[0].unionByName(kinds[1]), "training")
-    if training.select("label").distinct().count() == 2:
-        forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(training)
-        found = forest.transform(found).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
-    else:
-        found = found.withColumn("score", F.lit(1.0))
-    secret = F.coalesce(F.col("label"), F.col("score")) >= 0.5
-    return found.select("doc_id", "position", "value", F.col("label").cast("int").alias("label"), "score", secret.alias("secret"))
+    examples = with_features(example_findings(ordinary), known).select("features", "label")
+    training = store.write(kinds[0].unionByName(kinds[1]).unionByName(examples), "training")
+    sizes = {r["label"]: r["count"] for r in training.groupBy("label").count().collect()}
+    weighed = training.withColumn("weight", F.when(F.col("label") == 1, sizes[0.0] / sizes[1.0]).otherwise(1.0))
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, weightCol="weight").fit(weighed)
+    found = forest.transform(found).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
+    return found.select("doc_id", "position", "value", F.col("label").cast("int").alias("label"), "score", (F.col("score") >= 0.5).alias("secret"))
 
 
 def without_secrets(docs: DataFrame, judged: DataFrame) -> DataFrame:

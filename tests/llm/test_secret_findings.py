@@ -27,3 +27,15 @@ def test_forest_separates_secrets_from_ordinary_findings(spark):
     assert not any(hidden in (r.text or "") for r in clean)
     assert sorted(r.text or "" for r in clean if r.doc_id in range(100, 200)) == sorted(t for i, t in rows if i in range(100, 200))
     assert judge_findings(docs.limit(0), ordinary, TableStore.for_job(spark, "test")).count() == 0
+
+
+def test_keys_with_few_digits_and_in_addresses_are_secrets(spark):
+    # All credentials here are made up for the test.
+    random.seed(7)
+    key = lambda: "".join(random.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=18)) + "7Q"
+    keys = [(form, key()) for form in ("secret_key: {}", "postgres://user:{}@db.example.com/main") for _ in range(20)]
+    docs = spark.createDataFrame([(i, f"some words {form.format(k)} more words") for i, (form, k) in enumerate(keys)], "doc_id long, text string")
+    ordinary = spark.createDataFrame([("chapter and verse ordinary words page some more site",)], "text string")
+    judged = judge_findings(docs, ordinary, TableStore.for_job(spark, "test"))
+    found = {(r.doc_id, r.value) for r in judged.filter("secret").collect()}
+    assert sum((i, k) in found for i, (_, k) in enumerate(keys)) >= 38
