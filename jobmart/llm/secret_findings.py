@@ -1,6 +1,7 @@
 """Finding secrets in texts, with a random forest that removes false positives.
 
-Long words with digits are findings.  A forest judges all of them by length, character
+Findings are long values with digits, and values of any look that are given to a
+credential, such as a password.  A forest judges all of them by length, character
 transitions, dictionary coverage and what stands around them.  It learns from findings
 whose form leaves no doubt and from generated examples of keys, passwords and ordinary values.
 """
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from jobmart.sources.tables import read_table
 from jobmart.storage import TableStore
 
-MIN_LENGTH = 16
+#: Characters of a value by itself, and of one that is given to a credential.
+MIN_LENGTH, MIN_GIVEN = 16, 4
 #: At most so many labelled findings of each kind train the forest, picked by a hash.
 TRAINING_FINDINGS = 10_000
 #: Generated texts of each kind, and the ordinary words that they are made of.
@@ -26,7 +28,10 @@ CREDENTIAL_WORD = r"(?i)(token|secret|passw|pwd|credential|api_?-?key|access_?-?
 GIVEN = CREDENTIAL_WORD + r"[\w-]*[\\\"'\])]*\s*[=:]+>?\s*[\\\"'(]*((bearer|basic|token)\s+)?$"
 QUOTED = CREDENTIAL_WORD + r"[\w-]*[\\\"'\])]*\s*[=:]+>?\s*[\\(]*[\"']$"
 LOGIN = r"://[^/@:\s]*:$"
-VALUE = r"([A-Za-z0-9_+/=.~-]{16,})"
+#: The bounds between values and the signs that part them.
+PARTS = r"(?<=[^A-Za-z0-9_+/.~@!#$%^*-])|(?=[^A-Za-z0-9_+/.~@!#$%^*-])"
+#: Parts and characters before a value that are looked at.
+LEAD_PARTS, LEAD_CHARS = 8, 100
 ADDRESS = r"(?i)(^//|@[a-z0-9-]+\.|^www\.|\.(com|org|net|html?|php|png|jpe?g|js|css)\b)"
 #: Numbers and dates, mail addresses, hosts with short paths, and words with a digit or two at the end.
 HARMLESS = r"^([0-9.,/+-]+|[\w.+-]+@[A-Za-z0-9-]+(\.[A-Za-z]+)+|(//|www\.)[A-Za-z0-9.-]+(/[^/@]{0,15})*)$"
@@ -35,22 +40,38 @@ REPLACEMENT = "[secret]"
 
 
 def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every long word with a digit: `doc_id`, `position` (number of the word, from 0), the
-    suspicious `value` in it, the text `lead` before and `follow` after it, and whether it
-    is `given` to a credential."""
+    """Every value that may be a secret: `doc_id`, `position` (number of its word, from 0),
+    `value`, the text `lead` before and `follow` after it, and whether it is `given` to a
+    credential.  A word such as a line of JSON or an address can hold several."""
     words = docs.select(F.col(id_col).alias("doc_id"), F.split(F.col(text_col).cast("string"), r"[\x09-\x0D\x20]+").alias("words"))
+    words = words.withColumn("named", F.transform("words", lambda w: w.rlike(CREDENTIAL_WORD)))
 
     def near(i: Column, *steps: int) -> Column:
-        return F.concat_ws(" ", *(F.when(i + s >= 0, F.get("words", i + s)) for s in steps))
+        return F.concat_ws(" ", *(F.get("words", i + s) for s in steps))
 
     placed = F.transform("words", lambda w, i: F.when(
-        (F.length(w) >= MIN_LENGTH) & w.rlike("[0-9]"),
-        F.struct(i.alias("position"), w.alias("word"), near(i, -3, -2, -1).alias("before"), near(i, 1, 2).alias("follow")),
+        ((F.length(w) >= MIN_LENGTH) & w.rlike("[0-9]")) | (F.contains(w, F.lit("://")) & F.contains(w, F.lit("@")))
+        | F.get("named", i) | F.get("named", i - 1) | F.get("named", i - 2) | F.get("named", i - 3),
+        F.struct(i.alias("position"), F.split(w, PARTS).alias("parts"), F.right(near(i, -3, -2, -1), F.lit(LEAD_CHARS)).alias("before"),
+                 F.left(near(i, 1, 2), F.lit(LEAD_CHARS)).alias("after")),
     ))
     found = words.select("doc_id", F.inline(F.array_compact(placed)))
-    found = found.withColumn("value", F.regexp_extract("word", VALUE, 1)).filter(F.length("value") >= MIN_LENGTH)
-    lead = F.concat_ws(" ", "before", F.call_function("substring_index", F.col("word"), F.col("value"), F.lit(1)))
-    return found.select("doc_id", "position", "value", lead.alias("lead"), "follow", (lead.rlike(LOGIN) | lead.rlike(GIVEN)).alias("given"))
+    pieces = F.transform("parts", lambda p, k: F.when(F.length(p) >= MIN_GIVEN, F.struct(
+        p.alias("part"),
+        F.concat("before", F.lit(" "), F.array_join(F.slice("parts", F.greatest(F.lit(1), k - LEAD_PARTS + 1), F.least(k, F.lit(LEAD_PARTS))), "")).alias("lead"),
+        F.concat(F.array_join(F.slice("parts", k + 2, F.lit(3)), ""), F.lit(" "), "after").alias("follow"),
+    )))
+    found = found.select("doc_id", "position", F.inline(F.array_compact(pieces)))
+    part, lead = F.col("part"), F.col("lead")
+    login = lead.rlike(LOGIN) & F.contains(part, F.lit("@"))
+    value = (
+        F.when(login, F.regexp_extract(part, "^(.*)@", 1))
+        .when(part.rlike("^//[^/@]+@"), F.regexp_extract(part, "^//([^/@]+)@", 1))
+        .otherwise(F.regexp_replace(part, r"^[.*]+|[.*]+$", ""))
+    )
+    found = found.select("doc_id", "position", value.alias("value"), "lead", "follow", (login | lead.rlike(GIVEN)).alias("given"))
+    long = (F.length("value") >= MIN_LENGTH) & F.col("value").rlike("[0-9]")
+    return found.filter(long | (F.col("given") & (F.length("value") >= MIN_GIVEN)))
 
 
 def _share(text: Column, pattern: str) -> Column:
@@ -151,7 +172,8 @@ def judge_findings(docs: DataFrame, ordinary: DataFrame, store: TableStore) -> D
 
     `score` is the share of the forest's votes for a secret and alone decides `secret`;
     `label` is what the form tells, for training only.  `ordinary` has texts (`text`) whose
-    words make up the dictionary.  Null and empty texts have no findings.  Findings carry their row's id, null or repeated as
+    words make up the dictionary.  Null and empty texts have no findings.  A word with
+    several findings has as many rows.  Findings carry their row's id, null or repeated as
     it may be; other columns are not read.
     """
     known = known_triplets(ordinary)
@@ -169,11 +191,14 @@ def judge_findings(docs: DataFrame, ordinary: DataFrame, store: TableStore) -> D
 
 
 def without_secrets(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The same rows with each secret's text replaced; all other columns are unchanged."""
+    """The same rows with each secret's text replaced, short ones only where they stand as
+    words of their own; all other columns are unchanged."""
     listed = judged.filter("secret").groupBy(F.col("doc_id").alias("_id")).agg(
         F.array_sort(F.collect_set(F.struct((-F.length("value")).alias("order"), "value"))).alias("_secrets")
     )
-    clean = F.aggregate("_secrets", F.col("text"), lambda t, s: F.replace(t, s["value"], F.lit(REPLACEMENT)))
+    clean = F.aggregate("_secrets", F.col("text"), lambda t, s: F.when(
+        F.length(s["value"]) >= MIN_LENGTH, F.replace(t, s["value"], F.lit(REPLACEMENT))
+    ).otherwise(F.regexp_replace(t, F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), s["value"], F.lit(r"\E(?![A-Za-z0-9])")), F.lit(REPLACEMENT))))
     joined = docs.join(listed, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
 

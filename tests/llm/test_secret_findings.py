@@ -29,13 +29,26 @@ def test_forest_separates_secrets_from_ordinary_findings(spark):
     assert judge_findings(docs.limit(0), ordinary, TableStore.for_job(spark, "test")).count() == 0
 
 
-def test_keys_with_few_digits_and_in_addresses_are_secrets(spark):
+def test_keys_are_found_wherever_they_are_written(spark):
     # All credentials here are made up for the test.
-    random.seed(7)
-    key = lambda: "".join(random.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=18)) + "7Q"
-    keys = [(form, key()) for form in ("secret_key: {}", "postgres://user:{}@db.example.com/main") for _ in range(20)]
-    docs = spark.createDataFrame([(i, f"some words {form.format(k)} more words") for i, (form, k) in enumerate(keys)], "doc_id long, text string")
-    ordinary = spark.createDataFrame([("chapter and verse ordinary words page some more site",)], "text string")
+    random.seed(8)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    few_digits = lambda: "".join(random.choices(letters, k=18)) + "7Q"
+    mixed = lambda: "".join(random.choices(letters + "0123456789", k=24)) + "4"
+    forms = [
+        ("secret_key: {}", few_digits), ("postgres://user:{}@db.example.com/main", mixed), ('{{"aws_secret_access_key":"{}"}}', mixed),
+        ("https://host.example.com/v1?access_token={}", mixed), ('password = "{}"', lambda: f"Tr0ubadour{random.randrange(10, 99)}"),
+        ('{{"api_key":"{}","next":1}}', few_digits), ('client_secret = "{}"', lambda: "".join(random.choices(letters, k=20))),
+    ]
+    keys = [(form, make()) for form, make in forms for _ in range(20)]
+    rows = [(i, f"some words {form.format(key)} more words") for i, (form, key) in enumerate(keys)]
+    both = mixed(), mixed()
+    rows.append((1000, f'{{"token":"{both[0]}","secret":"{both[1]}"}}'))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ordinary = spark.createDataFrame([("chapter and verse ordinary words page some more site main host next",)], "text string")
     judged = judge_findings(docs, ordinary, TableStore.for_job(spark, "test"))
-    found = {(r.doc_id, r.value) for r in judged.filter("secret").collect()}
-    assert sum((i, k) in found for i, (_, k) in enumerate(keys)) >= 38
+    clean = {r.doc_id: r.text for r in without_secrets(docs, judged).collect()}
+    left = [form for i, (form, key) in enumerate(keys) if key in clean[i]]
+    assert len(left) <= 3, left
+    assert clean[1000] == '{"token":"[secret]","secret":"[secret]"}'
+    assert all(clean[i].startswith("some words ") and clean[i].endswith(" more words") for i in range(len(keys)))
