@@ -24,7 +24,8 @@ from jobmart.sources.tables import read_table
 TOXIC_TEXTS, ORDINARY_TEXTS, MAX_CHARS = 2000, 6000, 200_000
 #: Bytes of a window, and of the common words that both dictionaries hold.
 WINDOW, COMMON_BYTES = 64, 8000
-#: Bytes of the words that mark a class: the size that tells the classes apart best is taken.
+#: Bytes of the words that mark a class.  Larger sizes follow until all words that mark toxic
+#: texts are in; the size that tells the classes apart best is taken.
 MARKED_BYTES = (130, 200, 300)
 #: A word marks a class if it is in so many of its texts, and so many times as common there.
 MIN_TEXTS, MIN_ODDS = 4, 8.0
@@ -34,7 +35,7 @@ WORD_SHARE = 0.6
 SAVED_BYTES = (1, 2, 3, 4, 5, 6, 8, 10)
 
 
-def _marking_words(own: Counter, n_own: int, other: Counter, n_other: int, odds: float, most: int) -> bytes:
+def _marking_words(own: Counter, n_own: int, other: Counter, n_other: int, odds: float, most: float = math.inf) -> bytes:
     """The words that tell one class most clearly, without those that mostly repeat
     the letters of better ones; the best stand last, where references are shortest."""
     found = []
@@ -58,8 +59,9 @@ def _marking_words(own: Counter, n_own: int, other: Counter, n_other: int, odds:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    reach = max(14, len(dictionary).bit_length())  # so that matches are found in all of the dictionary
     settings = zstandard.ZstdCompressionParameters(
-        window_log=17, hash_log=14, chain_log=14, search_log=3, min_match=5, strategy=zstandard.STRATEGY_GREEDY,
+        window_log=max(17, reach + 1), hash_log=reach, chain_log=reach, search_log=3, min_match=5, strategy=zstandard.STRATEGY_GREEDY,
         write_content_size=False, write_checksum=False, write_dict_id=False,
     )
     data = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -122,8 +124,11 @@ def fit_texts(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     common = " ".join(sorted((w for w, k in in_ordinary.items() if k >= 3), key=lambda w: (in_ordinary[w], w)))
     shared = common.encode()[-COMMON_BYTES:]
     y = np.r_[np.ones(len(toxic) - cut), np.zeros(len(ordinary) - ordinary_cut)]
+    sizes, full = list(MARKED_BYTES), len(_marking_words(in_toxic, cut, in_ordinary, ordinary_cut, MIN_ODDS))
+    while sizes[-1] < full:
+        sizes.append(min(2 * sizes[-1], full))
     models = []
-    for most in MARKED_BYTES:
+    for most in sizes:
         dictionaries = (
             shared + b" " + _marking_words(in_ordinary, ordinary_cut, in_toxic, cut, 2.0, most),
             shared + b" " + _marking_words(in_toxic, cut, in_ordinary, ordinary_cut, MIN_ODDS, most),

@@ -72,3 +72,15 @@ def test_toxic_words_raise_the_score(spark):
     got = {r.doc_id: r.predicted for r in score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
     assert sum(got[i] for i in range(20)) >= 18 and sum(got[100 + i] for i in range(20)) <= 2
     assert fit_texts([], []).constant == 0
+
+
+def test_a_wide_toxic_vocabulary_is_learnt():
+    # The marking words are made up for the test; each stands in a few labelled texts only.
+    random.seed(6)
+    plain = lambda: " ".join(random.choices([f"word{i}" for i in range(300)], k=40))
+    noise = lambda: "".join(random.choices("bcdfghjklmnpqrstvwxz", k=9))
+    marks = [noise() for _ in range(150)]
+    toxic = [" ".join([plain(), *random.sample(marks, 5), plain()]) for _ in range(400)]
+    ordinary = [" ".join([plain(), *(noise() for _ in range(5)), plain()]) for _ in range(400)]
+    learnt = set(fit_texts(toxic, ordinary).toxic.decode(errors="replace").split())
+    assert len(learnt & set(marks)) > 130  # the others are in fewer than four of the texts that teach words
