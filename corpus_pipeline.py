@@ -23,11 +23,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(
-        docs, TableStore.for_job(spark, "near_duplicates"), min_percent=SIMILAR_PERCENT, n_bands=SIMILAR_BANDS
-    )
-    return docs.join(groups.filter(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Rows are told apart by a stored number, so copies that share an id or have none are
+    duplicates like others.
+    """
+    store = TableStore.for_job(spark, "near_duplicates")
+    rows = store.write(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.near_duplicate_groups(rows, store, "_row", min_percent=SIMILAR_PERCENT, n_bands=SIMILAR_BANDS)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = members.groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    extra = groups.select(F.col("doc_id").alias("_row")).join(first, "_row", "left_anti")
+    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,3 +15,13 @@ def test_documents_at_four_fifths_similarity_are_near_duplicates(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted(r.doc_id for r in kept) == [2 * i for i in range(20)]
+
+
+def test_one_of_the_copies_that_share_an_id_or_have_none_stays(spark):
+    text = lambda k: " ".join(f"{k}w{i}" for i in range(20))
+    rows = [(7, text("a")), (7, text("a")), (None, text("a")), (None, text("b")), (None, text("b")), (9, text("c")), (3, text("c")),
+            (5, text("d")), (5, text("e")), (8, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    want = [(7, text("a")), (None, text("b")), (3, text("c")), (5, text("d")), (5, text("e")), (8, ""), (None, None)]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, want))
