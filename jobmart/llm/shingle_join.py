@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from jobmart.llm.byteruns import LOWER_CASE, WHITE_SPACE, mix, run_hashes, text_blocks, word_hashes, words
 from jobmart.llm.components import connected_components
 from jobmart.sources.tables import read_table
-from jobmart.storage import TableStore
+from jobmart.storage import TableStore, released_shuffles
 
 SHINGLE_WORDS = 4
 #: Linked at 100 * intersection >= MIN_PERCENT * union.
@@ -138,7 +138,8 @@ def frequent_shingles(texts: DataFrame, total: int) -> tuple[int, np.ndarray, np
     bits = min(max(total // COUNTED_AT_ONCE, 15).bit_length(), _SHINGLE_BITS - 32)
     at_least = max(2, -(-total // MOST_FREQUENT))
     parts = texts.mapInArrow(_parts_to_count(bits), "part long, once binary, often binary, counts binary")
-    counted = parts.groupBy("part").applyInArrow(_count_part(at_least), "shingle long, n long").toArrow().sort_by("shingle")
+    with released_shuffles(texts.sparkSession):
+        counted = parts.groupBy("part").applyInArrow(_count_part(at_least), "shingle long, n long").toArrow().sort_by("shingle")
     return bits, counted.column("shingle").to_numpy().astype(np.uint64), counted.column("n").to_numpy()
 
 
@@ -186,17 +187,23 @@ def _postings(frequent):
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = set()
     for batch in batches:
         for _, size, shingles, _ in distinct_shingles(batch.column(0)):
-            sets = [s.tobytes() for s in np.split(shingles, np.cumsum(size)[:-1])]
-            yield pa.RecordBatch.from_arrays([pa.array(_set_ids(size, shingles)), pa.array(sets, pa.binary())], ["set_id", "shingles"])
+            sets = dict(zip(_set_ids(size, shingles).tolist(), np.split(shingles, np.cumsum(size)[:-1]), strict=True))
+            new = [i for i in sets if i not in seen]
+            seen.update(new)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(new, pa.int64()), pa.array([sets[i].tobytes() for i in new], pa.binary())], ["set_id", "shingles"])
 
 
-def _sets_of(ids: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The shingles of the sets in `ids`, each read from the text of one document that has it."""
+def _sets_of(ids: DataFrame, texts: DataFrame, sketches: DataFrame, store: TableStore, name: str) -> DataFrame:
+    """The shingles of the sets in `ids`, each read from one document that has it.
+
+    There may be more sets than asked for, and repeated ones, where rows repeat an id."""
     docs = sketches.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    sets = texts.join(docs, "doc_id", "left_semi").select("text").mapInArrow(_full_sets, "set_id long, shingles binary")
-    return sets.dropDuplicates(["set_id"])
+    docs = store.write(docs, f"{name}_documents")  # a stored table has a known size, so that texts need not move
+    return texts.join(docs, "doc_id", "left_semi").select("text").mapInArrow(_full_sets, "set_id long, shingles binary")
 
 
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,15 +234,16 @@ def _blocks(live: DataFrame) -> DataFrame:
     return homes.join(parts, "home").select("set_id", F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "parts")).alias("block"))
 
 
-def compare(pairs: DataFrame, blocks: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+def compare(pairs: DataFrame, blocks: DataFrame, texts: DataFrame, sketches: DataFrame, store: TableStore, name: str) -> DataFrame:
     """The distance, 1 - intersection / union, of pairs (`a`, `b`) of different sets.
 
     The pairs of two blocks make a tile, and each set is sent once for each of its tiles.
     """
     side = [blocks.select(F.col("set_id").alias(c), F.col("block").alias(f"{c}_block")) for c in "ab"]
     tiled = pairs.join(side[0], "a").join(side[1], "b").select(F.xxhash64("a_block", "b_block").alias("tile"), "a", "b")
+    tiled = store.write(tiled, f"{name}_pairs")
     sent = tiled.select("tile", F.explode(F.array("a", "b")).alias("a")).distinct()
-    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), texts, sketches)
+    sets = _sets_of(sent.select(F.col("a").alias("set_id")), texts, sketches, store, name)
     sets = sent.join(sets, F.col("a") == F.col("set_id")).select("tile", "a", F.lit(None).cast("long").alias("b"), "shingles")
     dealt = sets.unionByName(tiled.withColumn("shingles", F.lit(None).cast("binary")))
     dealt = dealt.repartition("tile").sortWithinPartitions("tile", F.col("b").asc_nulls_first())
@@ -258,8 +266,8 @@ def _list_links(live: DataFrame, texts: DataFrame, sketches: DataFrame, store: T
     large = F.greatest("size", "leader_size") > boundary
     first = live.filter(F.col("set_id") != F.col("leader")).filter(large & _similar_size("size", "leader_size"))
     blocks = store.write(_blocks(live), "blocks")
-    pairs = store.write(first.select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct(), "first_pairs")
-    first = store.write(compare(pairs, blocks, texts, sketches), "first_compared")
+    pairs = first.select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
+    first = store.write(compare(pairs, blocks, texts, sketches, store, "first"), "first_compared")
     known = first.select(F.col("a").alias("leader"), F.col("b").alias("set_id"), "distance", "linked")
     at_least = 1 - F.least("size", "leader_size") / F.greatest("size", "leader_size")
     members = live.filter(F.col("set_id") != F.col("leader")).join(known, ["leader", "set_id"], "left").select(
@@ -276,7 +284,7 @@ def _list_links(live: DataFrame, texts: DataFrame, sketches: DataFrame, store: T
         (F.col("linked") & (F.col("a") != F.col("b"))) | (F.col("a") < F.col("b"))
     ).filter((F.greatest("a_size", "b_size") > boundary) & _similar_size("a_size", "b_size"))
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    second = compare(store.write(rest, "second_pairs"), blocks, texts, sketches)
+    second = compare(rest, blocks, texts, sketches, store, "second")
     return first.filter("linked").select("a", "b").unionByName(store.write(second.filter("linked").select("a", "b"), "second_links"))
 
 
@@ -303,11 +311,11 @@ def _subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (sets, sizes, kept, subsets)], ["set_id", "size", "kept", "subset"])
 
 
-def _subset_links(texts: DataFrame, sketches: DataFrame, boundary: int) -> DataFrame:
+def _subset_links(texts: DataFrame, sketches: DataFrame, store: TableStore, boundary: int) -> DataFrame:
     """Links between small sets: of those with a subset in common, each with the smallest."""
     small = sketches.filter(F.col("n_shingles") <= boundary).select("set_id").distinct()
     # A text that only shares its id with a small one may be long.
-    sets = _sets_of(small, texts, sketches).filter(F.length("shingles") <= 8 * boundary)
+    sets = _sets_of(small, texts, sketches, store, "small").filter(F.length("shingles") <= 8 * boundary)
     listed = sets.mapInArrow(_subsets, "set_id long, size long, kept long, subset long")
     smallest = listed.groupBy("subset", "kept").agg(F.min(F.struct("size", "set_id")).alias("first"), F.count("*").alias("n"))
     pairs = listed.join(smallest.filter("n > 1"), ["subset", "kept"]).filter(F.col("set_id") != F.col("first.set_id"))
@@ -349,20 +357,19 @@ def similar_document_groups(docs: DataFrame, store: TableStore, id_col: str = "d
     total = named.agg(F.sum("n_shingles")).first()[0] or 0
     frequent = rows.sparkSession.sparkContext.broadcast(frequent_shingles(texts.select("text"), total))
     postings = store.write(texts.select("text").mapInArrow(_postings(frequent), "shingle long, set_id long, size long"), "postings")
-    lists = postings.groupBy("shingle").agg(
-        F.min(F.struct("set_id", "size")).alias("first"), F.max("set_id").alias("last"), F.count("*").alias("length")
-    ).filter(F.col("first.set_id") != F.col("last"))
-    live = postings.join(lists, "shingle").groupBy("shingle", "set_id").agg(
-        F.first("size").alias("size"), F.first("first.set_id").alias("leader"), F.first("first.size").alias("leader_size"),
-        F.first("length").alias("length"))
-    live = store.write(live, "lists")
+    lists = postings.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
+    shared = postings.join(lists.filter("leader != last").drop("last"), "shingle")
+    shared = store.write(shared.groupBy("shingle", "set_id").agg(F.first("size").alias("size"), F.first("leader").alias("leader")), "shared")
+    leaders = shared.filter(F.col("set_id") == F.col("leader")).groupBy("leader").agg(F.first("size").alias("leader_size"))
+    live = store.write(shared.join(leaders, "leader"), "lists")
     if boundary is None:
         sizes = named.filter(F.col("n_shingles") <= LARGEST_SMALL).groupBy("n_shingles").agg(F.count_distinct("set_id"))
-        read = live.filter(F.col("size") <= LARGEST_SMALL).groupBy("size").agg(F.sum("length"))
+        length = live.groupBy("shingle").agg(F.count("*").alias("length"))
+        read = live.filter(F.col("size") <= LARGEST_SMALL).join(length, "shingle").groupBy("size").agg(F.sum("length"))
         boundary = cheapest_boundary(dict(map(tuple, sizes.collect())), dict(map(tuple, read.collect())))
     links = _list_links(live, texts, named, store, boundary)
     if boundary:
-        links = links.unionByName(_subset_links(texts, named, boundary))
+        links = links.unionByName(_subset_links(texts, named, store, boundary))
     parents = connected_components(links, store)
     sets = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(parents, F.col("set_id") == F.col("node"), "left")
     sets = store.write(sets.select("set_id", "doc_id", F.coalesce("parent", "set_id").alias("root")), "sets")
