@@ -44,6 +44,10 @@ def available_keys(stored: DataFrame, key: str, added: DataFrame | None = None,
     )
 
 
+def _reference(kind: str | Column, key: str) -> Column:
+    return F.concat(kind, F.lit(":"), key)
+
+
 def doubtful_references(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]]) -> DataFrame:
     """References of `rows` that are not always valid, for several kinds at once.
 
@@ -51,8 +55,8 @@ def doubtful_references(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]])
     rows' distinct references of every kind are found in one pass (partially
     combined, so a hot key costs nothing extra) and matched with the keys; what
     remains are unknown keys and keys that only become available during a load
-    (`since`).  That set is usually small: it is cached once (the size check
-    materialises it) and reused by every check, so it is computed one time.
+    (`since`).  That set is usually small.  A reference is named by kind and key in one
+    column, so the checks of all kinds join the same table, which Spark computes once.
     """
     seen = (
         rows.select(F.explode(F.array(*[
@@ -69,21 +73,19 @@ def doubtful_references(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]])
     doubtful = (
         seen.join(keys.withColumn("_known", F.lit(True)), ["kind", "key"], "left")
         .where(F.col("_known").isNull() | F.col("since").isNotNull())
-        .select("kind", "key", "since", F.col("_known").isNotNull().alias("later"))
-        .cache()
+        .select(_reference("kind", "key").alias("reference"), "since", F.col("_known").isNotNull().alias("later"))
     )
     return doubtful
 
 
 def _flag_known(rows: DataFrame, doubtful: DataFrame, kind: str, ref: str, flag: str, at: str | None) -> DataFrame:
     """Add `flag`: the reference is NULL or points to a key available (by `at`).
-    Only the doubtful references are joined, broadcast after a size check, so
-    the rows are not shuffled to validate them."""
-    d = doubtful.where(F.col("kind") == kind).select(
-        F.col("key").alias(f"_{flag}_key"), F.col("since").alias(f"_{flag}_since"),
+    Only the doubtful references are joined; the planner broadcasts them while they are few."""
+    d = doubtful.select(
+        F.col("reference").alias(f"_{flag}_key"), F.col("since").alias(f"_{flag}_since"),
         F.col("later").alias(f"_{flag}_later"),
     )
-    joined = rows.join(d, F.col(ref) == F.col(f"_{flag}_key"), "left")
+    joined = rows.join(d, _reference(F.lit(kind), ref) == F.col(f"_{flag}_key"), "left")
     later = F.col(f"_{flag}_later")
     if at is not None:
         later = later & (F.col(f"_{flag}_since") <= F.col(at))

@@ -32,21 +32,17 @@ def reduce_arrivals(rows: DataFrame, key: str, order: list[str], first_cols: lis
 
 
 def merge(stored: DataFrame, batch: DataFrame, key: str, columns: list[str], update_cols: list[str],
-          keep_stamps_if_equal: list[str] | None = None,
-          insert_from: dict[str, str] | None = None) -> DataFrame:
+          keep_stamps_if_equal: list[str] | None = None) -> DataFrame:
     """Whole table after applying a reduced batch (one row per key).
 
     A key only in the batch is inserted as given.  A stored key in the batch takes
     `update_cols` (stamps included) from the batch and keeps its other columns.
     With `keep_stamps_if_equal`, a stored key whose batch values equal its stored
     values in those columns (NULLs equal) keeps its stored stamps.  Keys absent
-    from the batch are unchanged.  `insert_from` maps a column to the batch column
-    that a newly inserted key takes it from instead.
+    from the batch are unchanged.
     """
-    insert_from = insert_from or {}
     s = stored.select(*[F.col(c).alias(f"s_{c}") for c in columns])
-    extra = sorted(set(insert_from.values()) - set(columns))
-    b = batch.select(*[F.col(c).alias(f"b_{c}") for c in columns + extra])
+    b = batch.select(*[F.col(c).alias(f"b_{c}") for c in columns])
     j = s.join(b, F.col(f"s_{key}") == F.col(f"b_{key}"), "full_outer")
     in_s = F.col(f"s_{key}").isNotNull()
     in_b = F.col(f"b_{key}").isNotNull()
@@ -65,7 +61,5 @@ def merge(stored: DataFrame, batch: DataFrame, key: str, columns: list[str], upd
                 val = F.when(in_b, bc).otherwise(sc)
         else:
             val = F.when(in_s, sc).otherwise(bc)
-        if c in insert_from:
-            val = F.when(in_s | ~in_b, val).otherwise(F.col(f"b_{insert_from[c]}"))
         out.append(val.alias(c))
     return j.select(*out)

@@ -106,16 +106,9 @@ def currency_table(stored: DataFrame, ok: DataFrame, strict: bool = False) -> Da
     update = ["currency_name", "currency_rub_rate"] + stamps
     order = ["fetched_at", "position"]
     stored = stored.withColumn("currency_rub_rate", F.col("currency_rub_rate").cast(f"decimal({scale + digits},{scale})"))
-    if strict:
-        ok = ok.withColumns({"first_dttm": F.col("processed_dttm"), "first_dt": F.col("processed_dt")})
-        batch = scd1.reduce_arrivals(ok, "currency_rk", order, ["source", "currency_id", "first_dttm", "first_dt"], update)
-        return scd1.merge(
-            stored, batch, "currency_rk", CURRENCY_COLUMNS, update,
-            keep_stamps_if_equal=["currency_name", "currency_rub_rate"],
-            insert_from={"processed_dttm": "first_dttm", "processed_dt": "first_dt"},
-        )
     batch = scd1.reduce_arrivals(ok, "currency_rk", order, ["source", "currency_id"], update)
-    return scd1.merge(stored, batch, "currency_rk", CURRENCY_COLUMNS, update)
+    compared = ["currency_name", "currency_rub_rate"] if strict else None
+    return scd1.merge(stored, batch, "currency_rk", CURRENCY_COLUMNS, update, keep_stamps_if_equal=compared)
 
 
 def currency_rejects(checked: DataFrame) -> DataFrame:

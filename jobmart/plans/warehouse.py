@@ -1,99 +1,100 @@
-"""The warehouse as Spark catalog tables, and the jobs that keep it.
+"""A warehouse that lasts between runs, and the jobs that keep it.
 
-The four tables live in one catalog database.  A load writes every new table
-version to a folder of its own and repoints the catalog tables only after all
-writes have succeeded, so a failed load leaves the stored tables as they were.
+The four tables are Parquet folders, and one small file names the current ones.  A load
+writes new folders and then replaces that file, so all tables switch in one step and a
+failed load leaves the stored tables as they were.  The file also says up to which moment
+extracts and documents are applied, so the next run continues from there.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from jobmart.config import WAREHOUSE_TABLES
+from jobmart.config import OPEN_END, WAREHOUSE_TABLES
 from jobmart.operators import integrity
 from jobmart.plans import loads, reports
 from jobmart.schemas import WAREHOUSE_SCHEMAS
 from jobmart.sources import TableSource, api
-from jobmart.storage import TableStore
+from jobmart.storage import CurrentTables, TableStore
 
 # Stored contents of each warehouse table in a folder of tables.
 STORED_AS = {"location": "location_dim", "currency": "currency_dim", "employer": "employer_dim", "vacancy": "vacancy_hist"}
 
 
-def _ddl_columns(name: str) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in WAREHOUSE_SCHEMAS[name].fields)
-
-
 class Warehouse:
-    """The catalog database holding location, currency, employer and vacancy."""
+    """The tables location, currency, employer and vacancy below one folder.
+
+    Opening the same folder again finds what the last load left.
+    """
 
-    def __init__(self, spark: SparkSession, database: str, root: str):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.database = database
         self.root = root.rstrip("/")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/catalog'")
+        self.current = CurrentTables(spark, self.root)
+        state = self.current.read()
+        self.folders: dict[str, str] = state.get("tables", {})
+        self.applied: dict[str, str] = state.get("applied", {})
 
     @classmethod
     def fresh(cls, spark: SparkSession, store: TableStore) -> "Warehouse":
-        return cls(spark, f"jobmart_{uuid.uuid4().hex[:12]}", store.root)
-
-    def name(self, table: str) -> str:
-        return f"`{self.database}`.`{table}`"
+        return cls(spark, store.path("warehouse"))
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+        return table.lower() in self.folders
 
     def attach(self, table: str, path: str) -> None:
-        """Register stored files as the table (files are read, never modified)."""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} USING parquet LOCATION '{path}'")
+        """Make stored files the table, unless it exists (files are read, never modified)."""
+        if not self.exists(table):
+            self.switch({table: path})
 
-    def create(self, table: str) -> None:
-        """Drop and recreate one table, empty, with the warehouse schema."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(
-            f"CREATE TABLE {self.name(table)} ({_ddl_columns(table)}) USING parquet "
-            f"LOCATION '{self.root}/tables/{table}-{uuid.uuid4().hex[:8]}'"
-        )
+    def _empty(self, table: str) -> str:
+        path = f"{self.root}/tables/{table}-{uuid.uuid4().hex}"
+        self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[table]).write.parquet(path)
+        return path
 
     def create_all(self) -> None:
-        """Reset: all four tables dropped and created empty."""
-        for t in WAREHOUSE_TABLES:
-            self.create(t)
+        """Reset: all four tables dropped and created empty, with nothing applied yet."""
+        self.switch({t: self._empty(t) for t in WAREHOUSE_TABLES}, {source: None for source in self.applied})
 
     def ensure(self) -> DataFrame:
         """Create only the missing tables; one row per table with `created` and `row_count`."""
-        rows = []
+        missing = [t for t in WAREHOUSE_TABLES if not self.exists(t)]
+        if missing:
+            self.switch({t: self._empty(t) for t in missing})
+        status = None
         for t in WAREHOUSE_TABLES:
-            created = not self.exists(t)
-            if created:
-                self.create(t)
-            rows.append((t, created))
-        status = self.spark.createDataFrame(rows, "table_name string, created boolean")
-        counts = None
-        for t in WAREHOUSE_TABLES:
-            c = self.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
-            counts = c if counts is None else counts.unionByName(c)
-        return status.join(counts, "table_name").select("table_name", "created", "row_count")
+            row = self.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(t).alias("table_name"), F.lit(t in missing).alias("created"), "row_count")
+            status = row if status is None else status.unionByName(row)
+        return status
 
     def table(self, t: str) -> DataFrame:
-        return self.spark.table(self.name(t))
+        return self.spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(self.folders[t])
+
+    def not_applied(self, rows: DataFrame, source: str, at: str) -> DataFrame:
+        """Rows of a source that are later than all that was applied from it."""
+        since = self.applied.get(source)
+        return rows.where(F.col(at) > F.lit(since).cast("timestamp_ntz")) if since else rows
 
-    def repoint(self, paths: dict[str, str]) -> None:
-        """Make already-written folders the current tables, all together at the end."""
-        for t, path in paths.items():
-            self.spark.sql(f"ALTER TABLE {self.name(t)} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(f"{self.database}.{t}")
+    def switch(self, folders: dict[str, str], applied: dict[str, dt.datetime | None] | None = None) -> None:
+        """Make already-written folders the current tables, all in one step."""
+        tables = self.folders | folders
+        done = self.applied | {k: v and v.isoformat(" ") for k, v in (applied or {}).items()}
+        self.current.replace({"tables": tables, "applied": done})
+        self.folders, self.applied = tables, done
 
 
 def attach_stored(spark: SparkSession, tables_dir: str, store: TableStore) -> Warehouse:
-    """A warehouse whose tables are the stored tables of a folder, as far as they exist."""
-    wh = Warehouse.fresh(spark, store)
+    """The lasting warehouse in the folder `jobmart.warehouse.dir`, where that is set, else one
+    for this run.  A new one starts from the stored tables of a folder, as far as they exist."""
+    lasting = spark.conf.get("jobmart.warehouse.dir", None)
+    wh = Warehouse(spark, lasting) if lasting else Warehouse.fresh(spark, store)
     t = TableSource(spark, tables_dir)
-    for table, stored in STORED_AS.items():
-        if t.exists(stored):
-            wh.attach(table, t.path(stored))
+    if not wh.folders:
+        wh.switch({table: t.path(stored) for table, stored in STORED_AS.items() if t.exists(stored)})
     return wh
 
 
@@ -105,8 +106,13 @@ def load_warehouse(wh: Warehouse, tree: DataFrame, snapshots: DataFrame, docs: D
     whose documents were fetched by the extract's load time; because keys are
     never removed, that is the same as checking each key's first accepted fetch
     against the extract's time, which needs no loop over extracts.
+
+    Extracts, snapshots and documents that an earlier load applied are skipped.
     """
     wh.ensure()
+    feed = wh.not_applied(feed, "vacancy_feed", "load_ts")
+    snapshots = wh.not_applied(snapshots, "currency_snapshots", "fetched_at")
+    docs = wh.not_applied(docs, "employer_docs", "fetched_at")
     locations = loads.load_locations_df(tree, wh.table("location"), location_load_ts)
     loc_path = store.path("location")
     location_table = store.write(locations.table, "location")
@@ -143,11 +149,25 @@ def load_warehouse(wh: Warehouse, tree: DataFrame, snapshots: DataFrame, docs: D
     store.write(employer_table, "employer")
     history = store.write(vac.history, "vacancy")
     store.write(rejects, "rejects")
-    wh.repoint({"location": loc_path, "currency": store.path("currency"), "employer": store.path("employer"),
-                "vacancy": store.path("vacancy")})
+    latest = feed.select(F.lit("vacancy_feed").alias("source"), F.col("load_ts").alias("at"))
+    latest = latest.unionByName(snapshots.select(F.lit("currency_snapshots").alias("source"), F.col("fetched_at").alias("at")))
+    latest = latest.unionByName(docs.select(F.lit("employer_docs").alias("source"), F.col("fetched_at").alias("at")))
+    applied = {r["source"]: r["at"] for r in latest.groupBy("source").agg(F.max("at").alias("at")).collect() if r["at"]}
+    wh.switch({"location": loc_path, **{t: store.path(t) for t in ("currency", "employer", "vacancy")}}, applied)
     return history
 
 
+def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Versions that a load added (`new` for an unknown vacancy, else `changed`) or `closed`."""
+    key = ["vacancy_rk", "valid_from_dttm"]
+    held = before.select(*key, F.col("valid_to_dttm").alias("_before"))
+    touched = after.join(held, key, "left").where(
+        F.col("_before").isNull() | ((F.col("_before") == F.lit(OPEN_END)) & (F.col("valid_to_dttm") != F.lit(OPEN_END))))
+    known = before.select("vacancy_rk").distinct().withColumn("_known", F.lit(True))
+    change = F.when(F.col("_before").isNotNull(), "closed").when(F.col("_known"), "changed").otherwise("new")
+    return touched.join(known, "vacancy_rk", "left").select(*key, "valid_to_dttm", change.alias("change"), "vacancy_name", "vacancy_url")
+
+
 # --- jobs ------------------------------------------------------------------------------------
 
 
@@ -163,6 +183,27 @@ def warehouse_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_warehouse(wh, t("area_tree"), t("currency_snapshots"), t("employer_docs"), t("vacancy_feed"), store)
 
 
+def warehouse_rebuild_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history after dropping all tables, creating them empty and loading everything saved."""
+    t = TableSource(spark, tables_dir)
+    store = TableStore.for_job(spark, "warehouse_rebuild")
+    wh = attach_stored(spark, tables_dir, store)
+    wh.create_all()
+    return load_warehouse(wh, t("area_tree"), t("currency_snapshots"), t("employer_docs"), t("vacancy_feed"), store)
+
+
+def warehouse_next_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the run over `vacancy_feed_next` changes in the warehouse that the run before left."""
+    t = TableSource(spark, tables_dir)
+    tree, snapshots, docs, feed = (t(n) for n in ("area_tree", "currency_snapshots", "employer_docs", "vacancy_feed"))
+    first, second = TableStore.for_job(spark, "warehouse_first_run"), TableStore.for_job(spark, "warehouse_next_run")
+    saved = F.col("fetched_at") <= feed.agg(F.max("load_ts")).scalar()
+    wh = attach_stored(spark, tables_dir, first)
+    before = load_warehouse(wh, tree, snapshots.where(saved), docs.where(saved), feed, first)
+    after = load_warehouse(Warehouse(spark, wh.root), tree, snapshots, docs, t("vacancy_feed_next"), second)
+    return second.write(changes_between(before, after), "changes")
+
+
 def load_from_api_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSource(spark, tables_dir)
     store = TableStore.for_job(spark, "load_from_api_responses")
@@ -257,10 +298,12 @@ UNION ALL SELECT 'vacancy', count(*) FROM vacancy
 def adhoc_sql(spark: SparkSession, tables_dir: str, query: str = DEFAULT_ADHOC, args: dict | None = None) -> DataFrame:
     """Run Spark SQL over the warehouse tables, named location, currency, employer and
     vacancy (the stored table names work too).  Values belong in `args`, bound as
-    parameters, never pasted into the text."""
-    t = TableSource(spark, tables_dir)
+    parameters, never pasted into the text.  The names live in a session of their own, so
+    the caller's temporary views stay as they are."""
+    own = spark.newSession()
+    t = TableSource(own, tables_dir)
     for table, stored in STORED_AS.items():
         df = t(stored)
         df.createOrReplaceTempView(table)
         df.createOrReplaceTempView(stored)
-    return spark.sql(query, args=args) if args else spark.sql(query)
+    return own.sql(query, args=args) if args else own.sql(query)

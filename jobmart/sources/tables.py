@@ -13,6 +13,7 @@ DECLARED = {
     "currency_snapshots": schemas.CURRENCY_SNAPSHOTS,
     "employer_docs": schemas.EMPLOYER_DOCS,
     "vacancy_feed": schemas.VACANCY_FEED,
+    "vacancy_feed_next": schemas.VACANCY_FEED,
     "api_responses": schemas.API_RESPONSES,
     "location_dim": schemas.LOCATION,
     "currency_dim": schemas.CURRENCY,

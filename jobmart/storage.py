@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -69,3 +71,42 @@ def append_aligned(df: DataFrame, table: str) -> None:
         (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.fields
     ]
     df.select(*cols).write.insertInto(table)
+
+
+class CurrentTables:
+    """Says which folder each table of a warehouse is in, for all tables in one step.
+
+    Every state is a small numbered file below `root`, and the highest number counts.  A
+    file appears under its name complete or not at all, so a reader never sees some
+    tables from before a load and others from after it, whatever fails in between.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = f"{root.rstrip('/')}/current"
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _last(self) -> int:
+        folder = self._path(self.root)
+        if not self._fs.exists(folder):
+            return 0
+        names = [f.getPath().getName() for f in self._fs.listStatus(folder)]
+        return max((int(n[:-5]) for n in names if n.endswith(".json")), default=0)
+
+    def read(self) -> dict:
+        """The current state; empty before the first `replace`."""
+        last = self._last()
+        if not last:
+            return {}
+        return json.loads(self.spark.read.text(f"{self.root}/{last:012d}.json", wholetext=True).first()[0])
+
+    def replace(self, state: dict) -> None:
+        """Makes `state` current.  Fails if another writer did so at the same moment."""
+        target = self._path(f"{self.root}/{self._last() + 1:012d}.json")
+        unfinished = self._path(f"{self.root}/_{uuid.uuid4().hex}")
+        out = self._fs.create(unfinished, False)
+        out.write(bytearray(json.dumps(state, indent=1).encode()))
+        out.close()
+        if self._fs.exists(target) or not self._fs.rename(unfinished, target):
+            raise RuntimeError(f"another load has changed the tables below {self.root}")
