@@ -21,15 +21,18 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from jobmart.llm.byteruns import text_blocks, word_hashes
+from jobmart.llm.byteruns import BLOCK_BYTES, text_blocks, word_hashes
 from jobmart.sources.tables import read_table
 
 #: The split pattern that belongs to the rank files; `split_texts` applies it to many texts at once.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: A longer text is tokenised in parts of about this many bytes, cut between words.
-LONG_TEXT = 1 << 21
+#: A longer text is tokenised in parts of about this many bytes, cut between words that are
+#: sought this many bytes at a time.
+LONG_TEXT, CUT_WINDOW = 1 << 21, 1 << 12
+#: Texts of about this many bytes share the merging of their pre-tokens.
+ENCODED_AT_ONCE = 1 << 21
 
 _NONE = np.int64(1) << 40
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -81,16 +84,26 @@ def split_texts(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> t
     return starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, offsets)
 
 
-def cut_long_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Offsets with more cuts in texts over LONG_TEXT bytes, each before a space between
-    two ASCII letters, where a pre-token begins in any case."""
-    if np.diff(offsets).max(initial=0) <= LONG_TEXT:
-        return offsets
-    letter = (data | 0x20) - np.uint8(97) < 26
-    free = np.flatnonzero((data[1:-1] == 0x20) & letter[:-2] & letter[2:]) + 1
-    aims = np.arange(LONG_TEXT, len(data), LONG_TEXT)
-    found = np.searchsorted(free, aims)
-    return np.union1d(offsets, free[found[found < len(free)]])
+def text_parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Runs of whole texts as bytes and offsets, and longer texts in parts of about LONG_TEXT bytes.
+
+    The flag marks a part that continues the text before it.  Cuts are made before a space
+    between two ASCII letters, where a pre-token begins in any case.
+    """
+    for _, _, data, offsets in text_blocks(texts, min(BLOCK_BYTES, LONG_TEXT)):
+        start = 0
+        while len(data) - start > LONG_TEXT:  # a text of that length stands alone
+            aim, free = start + LONG_TEXT, np.zeros(0, np.int64)
+            while not len(free) and aim < len(data):
+                near = data[aim - 1 : aim + CUT_WINDOW]
+                letter = (near | 0x20) - np.uint8(97) < 26
+                free = np.flatnonzero((near[1:-1] == 0x20) & letter[:-2] & letter[2:])
+                aim += CUT_WINDOW if not len(free) else int(free[0])
+            if not len(free):
+                break
+            yield data[start:aim], np.array([0, aim - start]), start > 0
+            start = aim
+        yield data[start:], (np.array([0, len(data) - start]) if start else offsets), start > 0
 
 
 def gather(flat: np.ndarray, begins: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -261,26 +274,35 @@ class BytePairs:
         begins[rest] = len(pieces) + np.cumsum(counts) - counts
         return np.concatenate([whole, merged]), begins, sizes
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For runs of texts: the ids of all of them, and the bounds of each text's share."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+        """For runs of texts: the ids of all of them, the bounds of each text's share, and
+        whether they continue the text before (see `text_parts`)."""
+        held, amount = [], 0
+        for part in text_parts(texts):
+            held.append(part)
+            amount += len(part[0])
+            if amount >= ENCODED_AT_ONCE:
+                yield from self._encode_together(held)
+                held, amount = [], 0
+        if held:
+            yield from self._encode_together(held)
+
+    def _encode_together(self, parts: list[tuple[np.ndarray, np.ndarray, bool]]) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
         runs, distinct, samples = [], [], []
-        for _, _, data, offsets in text_blocks(texts):
-            starts, ends, _ = split_texts(data, cut_long_texts(data, offsets), self.classes) if len(data) else ([], [], [])
+        for data, offsets, _ in parts:
+            starts, ends, _ = split_texts(data, offsets, self.classes) if len(data) else ([], [], [])
             starts, ends = np.asarray(starts, np.int64), np.asarray(ends, np.int64)
             seen, first, order = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-            raw = data.tobytes()
             runs.append((order, np.searchsorted(starts, offsets)))
             distinct.append(seen)
-            samples += [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-        if not runs:
-            return
+            samples += [data[a:b].tobytes() for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
         _, first, number = np.unique(np.concatenate(distinct), return_index=True, return_inverse=True)
         ids, begins, sizes = self.encode_set([samples[i] for i in first.tolist()])
         done = 0
-        for (order, bounds), seen in zip(runs, distinct, strict=True):
+        for (order, bounds), seen, (_, _, continued) in zip(runs, distinct, parts, strict=True):
             joined, ends = gather(ids, begins, sizes, number[done : done + len(seen)][order])
             done += len(seen)
-            yield joined, np.append(0, ends)[bounds]
+            yield joined, np.append(0, ends)[bounds], continued
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that token ids stand for."""
@@ -288,13 +310,23 @@ class BytePairs:
 
     def digests(self, texts: pa.Array) -> Iterator[tuple[int, str, str]]:
         """For each text: token count, checksum of its ids, and checksum of the bytes decoded from them."""
-        for ids, bounds in self.encode(texts):
+        count, listed, original = 0, None, None
+        for ids, bounds, continued in self.encode(texts):
             (named, name_ends), (decoded, byte_ends) = self.names.join(ids), self.tokens.join(ids)
             name_ends, byte_ends = np.append(0, name_ends)[bounds], np.append(0, byte_ends)[bounds]
-            for i, count in enumerate(np.diff(bounds).tolist()):
-                listed = named[name_ends[i] : max(name_ends[i + 1] - 1, name_ends[i])]
-                original = decoded[byte_ends[i] : byte_ends[i + 1]]
-                yield count, hashlib.sha256(listed).hexdigest(), hashlib.sha256(original).hexdigest()
+            for i, n in enumerate(np.diff(bounds).tolist()):
+                if i or not continued:
+                    if listed is not None:
+                        yield count, listed.hexdigest(), original.hexdigest()
+                    count, listed, original = 0, hashlib.sha256(), hashlib.sha256()
+                if n:
+                    if count:
+                        listed.update(b",")
+                    listed.update(named[name_ends[i] : name_ends[i + 1] - 1])
+                    original.update(decoded[byte_ends[i] : byte_ends[i + 1]])
+                    count += n
+        if listed is not None:
+            yield count, listed.hexdigest(), original.hexdigest()
 
 
 def read_ranks(path: str | None = None) -> bytes:

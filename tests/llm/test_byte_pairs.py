@@ -20,7 +20,7 @@ def public(coder):
 
 
 def ids_of(coder, texts):
-    return [ids[a:b].tolist() for ids, bounds in coder.encode(pa.array(texts)) for a, b in zip(bounds[:-1], bounds[1:])]
+    return [ids[a:b].tolist() for ids, bounds, _ in coder.encode(pa.array(texts)) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 # Made-up texts: runs of one letter, mixed scripts, long words, white space and control characters.
