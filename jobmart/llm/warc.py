@@ -81,7 +81,9 @@ def read_records(stream: io.BufferedIOBase, wanted: dict[str, set]) -> Iterator[
             declared = _headers(io.BytesIO(head.partition(b"\r\n")[2] + b"\r\n\r\n")).get("content-length")
         revisit = row["record_type"] == "revisit"
         row["payload"] = None if revisit else block
-        row["payload_length"] = int(declared) if declared else None if revisit else len(block)
+        # Crawled headers may hold anything; only a plain number counts.
+        plain = declared is not None and declared.isascii() and declared.isdigit()
+        row["payload_length"] = int(declared) if plain else None if revisit else len(block)
         yield row
 
 
@@ -110,8 +112,10 @@ class WarcReader(DataSourceReader):
         system, path = fs.FileSystem.from_uri(self.uri)
         if system.get_file_info(path).type == fs.FileType.File:
             return [ArchiveFile(self.uri, path)]
-        files = system.get_file_info(fs.FileSelector(path))
-        return [ArchiveFile(self.uri, f.path) for f in files if f.path.endswith((".warc", ".warc.gz"))]
+        files = system.get_file_info(fs.FileSelector(path, recursive=True))
+        found = [f.path for f in files if f.type == fs.FileType.File and f.path.endswith((".warc", ".warc.gz"))]
+        # Unfinished writes stand in folders that begin with an underscore, as usual.
+        return [ArchiveFile(self.uri, f) for f in found if "/_" not in f[len(path) :]]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         if partition is None or not hasattr(partition, "path"):  # a folder without archives

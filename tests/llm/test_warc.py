@@ -59,3 +59,21 @@ def test_filters_on_headers_reach_the_reader(spark):
     reader = warc.WarcReader("file:///nowhere")
     rest = list(reader.pushFilters([warc.EqualTo(("record_type",), "response"), warc.EqualTo(("payload_length",), 3)]))
     assert reader.wanted == {"record_type": {"response"}} and len(rest) == 1
+
+
+def record(page, declared):
+    """A made-up crawled response whose HTTP header declares some length."""
+    http = f"HTTP/1.1 200 OK\r\nContent-Length: {declared}\r\n\r\n<p>{page}</p>".encode()
+    head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <{page}>\r\nContent-Type: application/http\r\nContent-Length: {len(http)}\r\n\r\n"
+    return head.encode() + http + b"\r\n\r\n"
+
+
+def test_archives_in_subfolders_with_odd_lengths(spark, tmp_path):
+    for name, page, declared in (("a.warc", 1, "8"), ("2024/01/b.warc", 2, "8, 8"), ("2024/c.warc", 3, ""), ("_writing-1/d.warc", 4, "8"),
+                                 ("2024/_tmp/e.warc", 5, "8"), ("2024/notes.txt", 6, "8"), ("2024/f.warc", 7, "\u0663")):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(record(page, declared))
+    warc.register_warc(spark)
+    got = spark.read.format("warc").load(tmp_path.as_uri()).collect()
+    assert sorted((r.record_id, r.payload_length, bytes(r.payload)) for r in got) == [
+        (f"<{p}>", 8, f"<p>{p}</p>".encode()) for p in (1, 2, 3, 7)]
