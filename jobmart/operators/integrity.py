@@ -105,8 +105,9 @@ def _flag_known_streaming(rows: DataFrame, keys: DataFrame, ref: str, flag: str,
     return joined.withColumn(flag, ok).drop(f"_{flag}_key", f"_{flag}_since")
 
 
-def _flag_all(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]], flags: dict[str, str],
-              at: str | None) -> DataFrame:
+def flag_references(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]], flags: dict[str, str],
+                    at: str | None = None) -> DataFrame:
+    """Adds a column per kind of reference, named by `flags`: it is NULL or its key is available."""
     if rows.isStreaming:
         for kind, (col, keys) in refs.items():
             rows = _flag_known_streaming(rows, keys, col, flags[kind], at)
@@ -144,7 +145,7 @@ def check_vacancies(mapped: DataFrame, employers: DataFrame | None, currencies:
         if keys is not None
     }
     flags = {"employer": "_emp_ok", "currency": "_cur_ok", "location": "_loc_ok"}
-    rows = _flag_all(mapped, refs, flags, at) if refs else mapped
+    rows = flag_references(mapped, refs, flags, at) if refs else mapped
     for kind, flag in flags.items():
         if kind not in refs:
             rows = _always(rows, flag)
@@ -165,7 +166,7 @@ def check_vacancies(mapped: DataFrame, employers: DataFrame | None, currencies:
 
 def check_employers(mapped: DataFrame, locations: DataFrame) -> DataFrame:
     """Add `reasons` to mapped employer documents (locations from `available_keys`)."""
-    rows = _flag_all(mapped, {"location": ("location_rk", locations)}, {"location": "_loc_ok"}, None)
+    rows = flag_references(mapped, {"location": ("location_rk", locations)}, {"location": "_loc_ok"}, None)
     checks = [
         ("missing_id", F.col("employer_id").isNull()),
         ("missing_area", F.col("_area_id").isNull()),
@@ -206,14 +207,15 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def check_primary_key(rows: DataFrame, keys: list[str], stored: DataFrame | None = None) -> DataFrame:
     """Rows with `key_problem`: 'null_key' when a key column is NULL, 'repeated_key'
-    for every row after the first of a key (by the given order of columns, ties
-    broken arbitrarily), 'stored_key' when the key already exists in `stored`."""
+    for every row after the first of a key in the order of its columns, 'stored_key'
+    when the key already exists in `stored`."""
     from pyspark.sql.window import Window
 
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    rn = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    # Rows without a full key are refused anyway and need not meet in one group.
+    rn = F.row_number().over(Window.partitionBy(*keys, F.when(null_key, F.xxhash64(*rows.columns))).orderBy(*rows.columns))
     out = rows.withColumn("_rn", rn)
     if stored is not None:
         out = out.join(stored.select(*keys).distinct().withColumn("_stored", F.lit(True)), keys, "left")

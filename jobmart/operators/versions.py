@@ -150,3 +150,24 @@ def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def versions_in(hist: DataFrame, keys: DataFrame) -> DataFrame:
     """History rows whose (vacancy_rk, valid_from_dttm) is among `keys` (a semi-join)."""
     return hist.join(keys.select(KEY, "valid_from_dttm"), [KEY, "valid_from_dttm"], "left_semi")
+
+
+def undo_since(hist: DataFrame, moment: str) -> DataFrame:
+    """The history without versions that start after `moment`; those closed later are open again."""
+    at = ntz(moment)
+    end = F.when(F.col("valid_to_dttm") > at, open_end()).otherwise(F.col("valid_to_dttm"))
+    return hist.where(F.col("valid_from_dttm") <= at).withColumn("valid_to_dttm", end).select(*VACANCY_COLUMNS)
+
+
+def employer_moves(hist: DataFrame, other: DataFrame) -> DataFrame:
+    """Versions whose employer differs from that of the version before.  `in_compat` tells
+    whether `other` has a version of that vacancy and employer that starts within a second."""
+    before = F.struct(F.lag("employer_rk").over(_oldest_first()).alias("rk"), F.lag("valid_from_dttm").over(_oldest_first()).alias("at"))
+    moves = hist.select(KEY, "valid_from_dttm", before.alias("_before"), "employer_rk").where(
+        F.col("_before.at").isNotNull() & ~F.col("_before.rk").eqNullSafe(F.col("employer_rk")))
+    starts = other.select(KEY, "employer_rk", F.col("valid_from_dttm").alias("_start"))
+    apart = F.abs(F.timestamp_diff("MICROSECOND", F.col("valid_from_dttm"), F.col("_start")))
+    # Versions of a vacancy are few, so each move meets only a handful of starts.
+    return moves.join(starts, [KEY, "employer_rk"], "left").groupBy(
+        KEY, "valid_from_dttm", F.col("_before.rk").alias("old_employer_rk"), F.col("employer_rk").alias("new_employer_rk")
+    ).agg(F.coalesce(F.max(apart < 1_000_000), F.lit(False)).alias("in_compat"))

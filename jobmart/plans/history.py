@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators import versions
+from jobmart.plans import loads
 from jobmart.sources import TableSource
 from jobmart.storage import TableStore
 
@@ -48,3 +49,20 @@ def vacancy_history_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def open_vacancies_daily_job(spark: SparkSession, tables_dir: str, first_day: str = "2024-02-01",
                              last_day: str = "2024-02-29") -> DataFrame:
     return versions.open_per_day(_hist(spark, tables_dir), first_day, last_day)
+
+
+def undo_loads_job(spark: SparkSession, tables_dir: str, after: str = "2024-02-22 12:00:00") -> DataFrame:
+    """The history as it was at a moment, so that the loads since then can be repeated."""
+    return TableStore.for_job(spark, "undo_loads").write(versions.undo_since(_hist(spark, tables_dir), after), "vacancy")
+
+
+def employer_moves_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vacancies that changed employers, and whether the compat history records it."""
+    t = TableSource(spark, tables_dir)
+    feed = t("vacancy_feed").unionByName(t("vacancy_feed_next"))
+    store, keys = TableStore.for_job(spark, "employer_moves"), loads.stored_keys(t)
+    strict, compat = (
+        store.write(loads.load_vacancies_df(feed, t.stored("vacancy_hist"), *keys, strict=strict).history, name)
+        for name, strict in (("strict", True), ("compat", False))
+    )
+    return versions.employer_moves(strict, compat)

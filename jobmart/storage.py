@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from jobmart.session import run_folder
 
@@ -61,16 +62,16 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
 
-def append_aligned(df: DataFrame, table: str) -> None:
-    """Append rows to a catalog table by column name: columns the table has but the
-    rows lack are NULL, and each column is cast to the table's type."""
-    spark = df.sparkSession
-    target = spark.table(table).schema
+def aligned(df: DataFrame, schema: StructType) -> DataFrame:
+    """Rows with a schema's columns, matched by name: those that the rows lack are NULL,
+    and each is cast to the schema's type."""
     have = set(df.columns)
-    cols = [
-        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.fields
-    ]
-    df.select(*cols).write.insertInto(table)
+    return df.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def append_aligned(df: DataFrame, table: str) -> None:
+    """Append rows to a catalog table by column name (see `aligned`)."""
+    aligned(df, df.sparkSession.table(table).schema).write.insertInto(table)
 
 
 class CurrentTables:
