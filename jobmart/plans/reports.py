@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from jobmart.functions import exact_rounded_mean, matches_like, round_half_away, simple_upper
 from jobmart.operators.pay import current_versions, region_map, with_net_pay
 from jobmart.sources import TableSource
+from jobmart.storage import TableStore
 
 
 # --- operators ---------------------------------------------------------------------
@@ -229,3 +230,35 @@ def salary_imputation(hist: DataFrame, currency_dim: DataFrame, location_dim: Da
 def salary_imputation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSource(spark, tables_dir)
     return salary_imputation(t("vacancy_hist"), t("currency_dim"), t("location_dim"))
+
+
+def imputation_accuracy(hist: DataFrame, currency_dim: DataFrame, location_dim: DataFrame) -> DataFrame:
+    """The salary estimate against known pay that it hasn't seen.
+
+    A quarter of the current versions with a net pay is held out, by a checksum of their
+    keys.  The estimate for these, and the median they are compared with, come from the rest.
+    """
+    from jobmart.operators import imputation
+
+    regions = region_map(location_dim).select("location_rk", "region_rk")
+    known = with_net_pay(current_versions(hist), currency_dim).where(F.col("net_pay").isNotNull()).join(regions, "location_rk", "left")
+    held_out = F.substring(F.md5("vacancy_rk"), 1, 1) < "4"
+    rest = known.where(~held_out)
+    stats, overall = imputation.fit(rest)
+    median = rest.agg(F.median(F.col("net_pay").cast("double"))).scalar()
+    rows = known.where(held_out).select("vacancy_rk", "valid_from_dttm", "vacancy_name", "employer_rk", "region_rk", "net_pay")
+    judged = imputation.predict(rows, stats, overall).withColumn("_median", median).select(
+        "vacancy_rk", "valid_from_dttm", F.col("net_pay").cast("double").alias("actual"),
+        # Pay of zero teaches the estimate nothing; where there is no other, the median stands in.
+        F.coalesce(F.col("est_net_pay").cast("double"), "_median").alias("estimate"), "_median")
+    return judged.select("vacancy_rk", "valid_from_dttm", "actual", "estimate", F.abs(F.col("estimate") - F.col("actual")).alias("abs_error"),
+                         F.abs(F.col("_median") - F.col("actual")).alias("baseline_error"))
+
+
+def salary_imputation_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The estimate's error per held-out version; the mean errors are written as `score`."""
+    t = TableSource(spark, tables_dir)
+    store = TableStore.for_job(spark, "salary_imputation_accuracy")
+    errors = store.write(imputation_accuracy(t("vacancy_hist"), t("currency_dim"), t("location_dim")), "errors")
+    store.write(errors.agg(F.count("*").alias("n"), F.avg("abs_error").alias("abs_error"), F.avg("baseline_error").alias("baseline_error")), "score")
+    return errors
