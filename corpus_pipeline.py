@@ -2,6 +2,10 @@
 
 Each stage works on all that the one before has kept.  Stages are written as Parquet, so
 a lost executor repeats the tasks of one stage only.
+
+In every stage a row is judged and removed by itself, whatever its id: rows without an id,
+or that share one, are told apart by a stored number.  A null text counts as an empty one,
+which every stage keeps, and a table without rows stays one.
 """
 
 from __future__ import annotations
@@ -16,20 +20,24 @@ from jobmart.storage import TableStore
 SIMILAR_PERCENT, SIMILAR_BANDS = 80, 24
 
 
+def numbered(docs: DataFrame, store: TableStore) -> DataFrame:
+    """The rows with a number of their own as `_row`, stored so that it stays the same."""
+    return store.write(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model, learnt from the `labels` table, accepts."""
+    """Documents that the toxicity model, learnt from the `labels` table, accepts.
+
+    Labels of one kind only, or hardly any, teach no difference; then all documents stay.
+    """
     model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.without_toxic(docs, model)
+    return docs if model.constant is not None else toxicity.without_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id.
-
-    Rows are told apart by a stored number, so copies that share an id or have none are
-    duplicates like others.
-    """
+    """One document of each group of near duplicates, the one with the smallest id."""
     store = TableStore.for_job(spark, "near_duplicates")
-    rows = store.write(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    rows = numbered(docs, store)
     groups = near_duplicates.near_duplicate_groups(rows, store, "_row", min_percent=SIMILAR_PERCENT, n_bands=SIMILAR_BANDS)
     members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
@@ -41,15 +49,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is passages of the `benchmark` table."""
     benchmark = read_table(spark, tables_dir, "benchmark")
-    found = decontamination.find_contamination(docs, benchmark, TableStore.for_job(spark, "contamination"))
-    return docs.join(found.filter("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    store = TableStore.for_job(spark, "contamination")
+    rows = numbered(docs, store)
+    found = decontamination.find_contamination(rows, benchmark, store, id_col="_row")
+    return rows.join(found.filter("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with secrets in their texts replaced and `n_chars` counted anew."""
     ordinary = read_table(spark, tables_dir, "benchmark")
-    judged = secret_findings.judge_findings(docs, ordinary, TableStore.for_job(spark, "secrets"))
-    clean = secret_findings.without_secrets(docs, judged)
+    store = TableStore.for_job(spark, "secrets")
+    rows = numbered(docs, store).withColumns({"_id": F.col("doc_id"), "doc_id": F.col("_row")})
+    judged = secret_findings.judge_findings(rows, ordinary, store)
+    clean = secret_findings.without_secrets(rows, judged).withColumn("doc_id", F.col("_id"))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
