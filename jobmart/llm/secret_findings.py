@@ -35,6 +35,10 @@ LEAD_PARTS, LEAD_CHARS = 8, 100
 ADDRESS = r"(?i)(^//|@[a-z0-9-]+\.|^www\.|\.(com|org|net|html?|php|png|jpe?g|js|css)\b)"
 #: Numbers and dates, mail addresses, hosts with short paths, and words with a digit or two at the end.
 HARMLESS = r"^([0-9.,/+-]+|[\w.+-]+@[A-Za-z0-9-]+(\.[A-Za-z]+)+|(//|www\.)[A-Za-z0-9.-]+(/[^/@]{0,15})*)$"
+#: Checksums and ids have the form of a key, but are public: 32, 40 or 64 hexadecimal digits, and UUIDs.
+PUBLIC_FORM = r"(?i)^([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
+#: Words that stand beside them.
+PUBLIC_WORD = r"(?i)\b(commit|revision|merge|sha-?\d+|md5|checksum|digest|hash|uuid|guid|[a-z-]*id|etag)\b"
 PLAIN = r"^[A-Za-z]?[a-z]+([_-][a-z]+)*[_-]?[0-9]{1,2}$"
 REPLACEMENT = "[secret]"
 
@@ -97,6 +101,7 @@ def with_features(found: DataFrame, known: list[int]) -> DataFrame:
         value.rlike("^[0-9a-fA-F]+$"), value.rlike("^[0-9]+$"), _share(value, "[/.]"), value.rlike(ADDRESS),
         lead.rlike(CREDENTIAL_WORD), F.col("given"), lead.rlike("[\"']$"), F.col("follow").rlike(CREDENTIAL_WORD),
         F.col("follow").rlike("^[\"']?[=:]"),
+        value.rlike(PUBLIC_FORM), lead.rlike(PUBLIC_WORD) | F.col("follow").rlike(PUBLIC_WORD),
     ]
     vector = array_to_vector(F.array(*(m.cast("double") for m in measures)))
     return found.withColumn("features", vector).drop("_codes")
@@ -146,10 +151,12 @@ def example_findings(ordinary: DataFrame) -> DataFrame:
     names = ["token", "secret", "password", "api_key", "secret_key", "access_token", "aws_secret_access_key", "DB_PASSWORD", "client-secret"]
     given = ['<N> = "<K>"', "<N>: <K>", "<N>=<K> <W1>", "<N> = <K>", "export <N>='<K>'", '{"id":<D1>,"<N>":"<K>","kind":"<W1>"}',
              "https://<W1>.example.com/v1?page=<D0>&<N>=<K>", "postgres://<W1>:<K>@db.example.com/<W2>", "<W1> Authorization: Bearer <K>"]
-    alone = ["<W1> the <N> is <K> <W2>", "<W1> <K> <W2>"]
+    alone = ["<W1> the <N> is <K> <W2>", "<W1> <M> <W2>"]
     harmless = ["<N>: <W1> <W2>", "<N> = <W1>", "the <N>: <W1>", "<W1> <W2>-<W3>-<W0>-<D1>", "<W1>_<W2>_<W3><D1>", "https://www.<W1>.com/<W2>/<W3><D1>.html",
                 "http://<W1><D0>.example.com/page/<D1>", "http://<W1>.org/<W2>?id=<D2>&title=<W1>-<W2>-<W3>-<D0>", "<D2><D3><D3>", "49<D3><D3>",
-                "2024-05-1<D0>T12:30:45.<D1>", "<W1><W2><D1><W3><D1><W0>", "<W1>and<W2><D0>and<D1>and<D1>", "<W1>.<W2><D1>@<W3>.com", "<N>_for_<W1>_<W2>_<D1>"]
+                "2024-05-1<D0>T12:30:45.<D1>", "<W1><W2><D1><W3><D1><W0>", "<W1>and<W2><D0>and<D1>and<D1>", "<W1>.<W2><D1>@<W3>.com", "<N>_for_<W1>_<W2>_<D1>",
+                "<W1> <H> <W2>", "<W1> <U> <W2>", "<W1> commit <H>", "<W1> checksum: <H>", "<W1>_id=<U> <W2>", '{"<W1>":"<H>","id":"<U>"}', "<H> <W1>.<W2>",
+                "https://<W1>.example.com/<W2>/<U>"]
     rows = ordinary.sparkSession.range(2 * EXAMPLES).withColumns({"known": F.lit(known), "digest": F.sha2(F.col("id").cast("string"), 256)})
     rows = rows.withColumns(
         {f"W{n}": pick(F.col("known"), n) for n in range(4)}
@@ -157,13 +164,17 @@ def example_findings(ordinary: DataFrame) -> DataFrame:
         | {"N": pick(F.lit(names), 4), "base64": F.regexp_replace(F.base64(F.unhex("digest")), "=", ""), "short": number(5, 3) == 0}
     ).withColumn("mixed", F.regexp_replace("base64", "[+/]", ""))
     start = lambda text, length: F.substring(F.col(text), F.lit(1), length)
+    rows = rows.withColumns({
+        "H": start("digest", F.get(F.lit([32, 40, 64]), number(14, 3))), "M": start("mixed", number(15, 21) + 20),
+        "U": F.regexp_replace(start("digest", F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
+    })
     rows = rows.withColumn("K", F.when(
         F.col("short"), pick(F.array(start("mixed", number(6, 8) + 8), F.concat(F.initcap("W0"), "D1")), 7)
     ).otherwise(pick(F.array(start("digest", F.get(F.lit([32, 40, 64]), number(6, 3))), start("mixed", number(6, 21) + 16), F.col("base64")), 7)))
     secret = F.col("id") < EXAMPLES
     text = F.when(~secret, filled(harmless)).when(F.col("short"), filled(given)).otherwise(filled(given + alone))
-    rows = rows.select(F.struct("id", F.when(secret, F.col("K")).alias("key")).alias("doc_id"), text.alias("text"))
-    is_key = F.coalesce(F.col("value") == F.col("doc_id.key"), F.lit(False))
+    rows = rows.select(F.struct("id", F.when(secret, F.array("K", "M")).alias("keys")).alias("doc_id"), text.alias("text"))
+    is_key = F.coalesce(F.array_contains("doc_id.keys", F.col("value")), F.lit(False))
     return findings(rows).withColumn("label", is_key.cast("double"))
 
 

@@ -52,3 +52,23 @@ def test_keys_are_found_wherever_they_are_written(spark):
     assert len(left) <= 3, left
     assert clean[1000] == '{"token":"[secret]","secret":"[secret]"}'
     assert all(clean[i].startswith("some words ") and clean[i].endswith(" more words") for i in range(len(keys)))
+
+
+def test_checksums_and_ids_are_no_secrets(spark):
+    # All values here are made up for the test, in sentences that no example has.
+    random.seed(11)
+    hexadecimal = lambda n: "".join(random.choices("0123456789abcdef", k=n))
+    mixed = lambda: "".join(random.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=32))
+    uuid = lambda: "-".join(hexadecimal(n) for n in (8, 4, 4, 4, 12))
+    harmless = [("This was fixed in commit {} last week.", lambda: hexadecimal(40)), ("see revision {} for details", lambda: hexadecimal(40)),
+                ("The SHA-256 of the file is {} as published.", lambda: hexadecimal(64)), ("{}  release-2.tar.gz", lambda: hexadecimal(64)),
+                ("md5sum gave {} for the image", lambda: hexadecimal(32)), ("Request {} timed out", uuid), ("trace-id: {} (worker 3)", uuid)]
+    secret = [("my api key is {} please rotate", mixed), ('"clientSecret" : "{}",', mixed), ("curl -H 'X-Auth-Token: {}'", lambda: hexadecimal(40)),
+              ("set PASSWORD={} first", mixed), ("login with secret {} today", lambda: hexadecimal(64))]
+    cases = [(form, make(), kind) for kind, forms in ((False, harmless), (True, secret)) for form, make in forms for _ in range(40)]
+    docs = spark.createDataFrame([(i, form.format(v)) for i, (form, v, _) in enumerate(cases)], "doc_id long, text string")
+    ordinary = spark.createDataFrame([("chapter and verse ordinary words page some more site main host next file image worker",)], "text string")
+    flagged = {(r.doc_id, r.value) for r in judge_findings(docs, ordinary, TableStore.for_job(spark, "test")).collect() if r.secret}
+    hit = {kind: [(i, v) in flagged for i, (_, v, k) in enumerate(cases) if k == kind] for kind in (False, True)}
+    assert sum(hit[False]) < 0.05 * len(hit[False]) and sum(hit[True]) >= 0.9 * len(hit[True]), (
+        {f: sum((i, v) in flagged for i, (g, v, _) in enumerate(cases) if f == g) for f, _, _ in cases})
