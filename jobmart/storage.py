@@ -42,6 +42,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str) -> "TableStore":
@@ -56,8 +57,17 @@ class TableStore:
             w = w.partitionBy(*partition_by)
         with released_shuffles(self.spark):
             w.parquet(self.path(name))
+        self._written.add(name)
         return self.read(name)
 
+    def drop(self, name: str) -> None:
+        """Removes a table that this store has written itself, once no later step reads it."""
+        if name not in self._written:
+            raise ValueError(f"{name} was not written by this store")
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._written.remove(name)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
