@@ -31,6 +31,8 @@ LARGEST_SMALL = 20
 MOST_FREQUENT = 1 << 20
 #: Shingles counted in one group, and sets in one block of a comparison.
 COUNTED_AT_ONCE, COMPARED_AT_ONCE = 1 << 22, 256
+#: Bytes of sets that leave a task together.
+SENT_AT_ONCE = 1 << 24
 
 _SHINGLE_BITS = 48
 
@@ -187,23 +189,37 @@ def _postings(frequent):
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = set()
+    """Each text's shingles, once for every tile that needs them."""
+    sent = set()
     for batch in batches:
-        for _, size, shingles, _ in distinct_shingles(batch.column(0)):
-            sets = dict(zip(_set_ids(size, shingles).tolist(), np.split(shingles, np.cumsum(size)[:-1]), strict=True))
-            new = [i for i in sets if i not in seen]
-            seen.update(new)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(new, pa.int64()), pa.array([sets[i].tobytes() for i in new], pa.binary())], ["set_id", "shingles"])
+        tiles = batch.column(1).to_pylist()
+        for first, size, shingles, _ in distinct_shingles(batch.column(0)):
+            rows, held = [], 0
+            for i, (set_id, values) in enumerate(zip(_set_ids(size, shingles).tolist(), np.split(shingles, np.cumsum(size)[:-1]), strict=True)):
+                for tile in tiles[first + i]:
+                    if (tile, set_id) not in sent:
+                        sent.add((tile, set_id))
+                        rows.append((tile, set_id, values.tobytes()))
+                        held += values.nbytes
+                        if held >= SENT_AT_ONCE:
+                            yield _set_rows(rows)
+                            rows, held = [], 0
+            yield _set_rows(rows)
 
 
-def _sets_of(ids: DataFrame, texts: DataFrame, sketches: DataFrame, store: TableStore, name: str) -> DataFrame:
-    """The shingles of the sets in `ids`, each read from one document that has it.
+def _set_rows(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    tiles, ids, sets = zip(*rows, strict=True) if rows else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(tiles, pa.int64()), pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["tile", "set_id", "shingles"])
+
+
+def _sets_of(needed: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The shingles of the sets that each tile needs (`tile`, `set_id`), read from one document each.
 
     There may be more sets than asked for, and repeated ones, where rows repeat an id."""
-    docs = sketches.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    docs = store.write(docs, f"{name}_documents")  # a stored table has a known size, so that texts need not move
-    return texts.join(docs, "doc_id", "left_semi").select("text").mapInArrow(_full_sets, "set_id long, shingles binary")
+    tiles = needed.groupBy("set_id").agg(F.collect_set("tile").alias("tiles"))
+    docs = sketches.join(tiles.select("set_id"), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    placed = docs.join(tiles, "set_id").groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("tiles"))).alias("tiles"))
+    return texts.join(placed, "doc_id").select("text", "tiles").mapInArrow(_full_sets, "tile long, set_id long, shingles binary")
 
 
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,9 +258,8 @@ def compare(pairs: DataFrame, blocks: DataFrame, texts: DataFrame, sketches: Dat
     side = [blocks.select(F.col("set_id").alias(c), F.col("block").alias(f"{c}_block")) for c in "ab"]
     tiled = pairs.join(side[0], "a").join(side[1], "b").select(F.xxhash64("a_block", "b_block").alias("tile"), "a", "b")
     tiled = store.write(tiled, f"{name}_pairs")
-    sent = tiled.select("tile", F.explode(F.array("a", "b")).alias("a")).distinct()
-    sets = _sets_of(sent.select(F.col("a").alias("set_id")), texts, sketches, store, name)
-    sets = sent.join(sets, F.col("a") == F.col("set_id")).select("tile", "a", F.lit(None).cast("long").alias("b"), "shingles")
+    needed = tiled.select("tile", F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = _sets_of(needed, texts, sketches).select("tile", F.col("set_id").alias("a"), F.lit(None).cast("long").alias("b"), "shingles")
     dealt = sets.unionByName(tiled.withColumn("shingles", F.lit(None).cast("binary")))
     dealt = dealt.repartition("tile").sortWithinPartitions("tile", F.col("b").asc_nulls_first())
     found = dealt.mapInArrow(_common, "a long, b long, common long, sizes long")
@@ -311,12 +326,12 @@ def _subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (sets, sizes, kept, subsets)], ["set_id", "size", "kept", "subset"])
 
 
-def _subset_links(texts: DataFrame, sketches: DataFrame, store: TableStore, boundary: int) -> DataFrame:
+def _subset_links(texts: DataFrame, sketches: DataFrame, boundary: int) -> DataFrame:
     """Links between small sets: of those with a subset in common, each with the smallest."""
-    small = sketches.filter(F.col("n_shingles") <= boundary).select("set_id").distinct()
+    small = sketches.filter(F.col("n_shingles") <= boundary).select(F.lit(0).cast("long").alias("tile"), "set_id").distinct()
     # A text that only shares its id with a small one may be long.
-    sets = _sets_of(small, texts, sketches, store, "small").filter(F.length("shingles") <= 8 * boundary)
-    listed = sets.mapInArrow(_subsets, "set_id long, size long, kept long, subset long")
+    sets = _sets_of(small, texts, sketches).filter(F.length("shingles") <= 8 * boundary)
+    listed = sets.select("set_id", "shingles").mapInArrow(_subsets, "set_id long, size long, kept long, subset long")
     smallest = listed.groupBy("subset", "kept").agg(F.min(F.struct("size", "set_id")).alias("first"), F.count("*").alias("n"))
     pairs = listed.join(smallest.filter("n > 1"), ["subset", "kept"]).filter(F.col("set_id") != F.col("first.set_id"))
     return pairs.filter(100 * F.col("kept") >= MIN_PERCENT * (F.col("size") + F.col("first.size") - F.col("kept"))).select(
@@ -360,6 +375,7 @@ def similar_document_groups(docs: DataFrame, store: TableStore, id_col: str = "d
     lists = postings.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
     shared = postings.join(lists.filter("leader != last").drop("last"), "shingle")
     shared = store.write(shared.groupBy("shingle", "set_id").agg(F.first("size").alias("size"), F.first("leader").alias("leader")), "shared")
+    store.drop("postings")  # by far the largest table here
     leaders = shared.filter(F.col("set_id") == F.col("leader")).groupBy("leader").agg(F.first("size").alias("leader_size"))
     live = store.write(shared.join(leaders, "leader"), "lists")
     if boundary is None:
@@ -369,7 +385,7 @@ def similar_document_groups(docs: DataFrame, store: TableStore, id_col: str = "d
         boundary = cheapest_boundary(dict(map(tuple, sizes.collect())), dict(map(tuple, read.collect())))
     links = _list_links(live, texts, named, store, boundary)
     if boundary:
-        links = links.unionByName(_subset_links(texts, named, store, boundary))
+        links = links.unionByName(_subset_links(texts, named, boundary))
     parents = connected_components(links, store)
     sets = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(parents, F.col("set_id") == F.col("node"), "left")
     sets = store.write(sets.select("set_id", "doc_id", F.coalesce("parent", "set_id").alias("root")), "sets")
