@@ -298,7 +298,13 @@ def _list_links(live: DataFrame, texts: DataFrame, sketches: DataFrame, store: T
     rest = apart.join(others, ["shingle", "linked"]).filter(
         (F.col("linked") & (F.col("a") != F.col("b"))) | (F.col("a") < F.col("b"))
     ).filter((F.greatest("a_size", "b_size") > boundary) & _similar_size("a_size", "b_size"))
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # Pairs that are left meet in a list for each rare shingle that they have in common, and
+    # linked ones have many: all that they must share but what can lie beyond the rare ones.
+    largest = F.greatest("a_size", "b_size")
+    must_share = F.ceil(MIN_PERCENT * (F.col("a_size") + F.col("b_size")) / (100 + MIN_PERCENT))
+    enough = must_share - F.ceil(MIN_PERCENT * largest / 100) + 1
+    rest = rest.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
+        F.count("*").alias("n"), F.first(enough).alias("enough")).filter("n >= enough").select("a", "b")
     second = compare(rest, blocks, texts, sketches, store, "second")
     return first.filter("linked").select("a", "b").unionByName(store.write(second.filter("linked").select("a", "b"), "second_links"))
 
