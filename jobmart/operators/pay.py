@@ -16,8 +16,7 @@ def with_net_pay(rows: DataFrame, currency_dim: DataFrame) -> DataFrame:
     """Add `mid` (bigint) and `net_pay` (decimal(38,4)) to vacancy rows.
 
     The rate comes from the currency row with the same key; a NULL or unknown
-    currency gives a NULL net pay.  Currencies are a dictionary, broadcast after
-    a size check.
+    currency gives a NULL net pay.
     """
     rates = currency_dim.select("currency_rk", "currency_rub_rate")
     mid = midpoint("vacancy_sal_from", "vacancy_sal_to")
