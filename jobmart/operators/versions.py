@@ -171,3 +171,22 @@ def employer_moves(hist: DataFrame, other: DataFrame) -> DataFrame:
     return moves.join(starts, [KEY, "employer_rk"], "left").groupBy(
         KEY, "valid_from_dttm", F.col("_before.rk").alias("old_employer_rk"), F.col("employer_rk").alias("new_employer_rk")
     ).agg(F.coalesce(F.max(apart < 1_000_000), F.lit(False)).alias("in_compat"))
+
+
+def close_unlisted(hist: DataFrame, feed: DataFrame, patience: int = 7) -> DataFrame:
+    """The whole history, with the open versions of vacancies closed that none of the last
+    `patience` extracts lists, rejected and late rows included.
+
+    They end at the first extract without the vacancy, which is the feed's first one if none
+    lists it.  Without extracts nothing is closed.
+    """
+    extracts = feed.select("load_ts").distinct()
+    first = extracts.agg(F.min("load_ts")).scalar()
+    recent = extracts.orderBy(F.desc("load_ts")).limit(patience).agg(F.min("load_ts")).scalar()
+    # One row per extract, so a window over all of them stays small.
+    following = extracts.select(F.col("load_ts").alias("_last"), F.lead("load_ts").over(Window.orderBy("load_ts")).alias("_next"))
+    listed = feed.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("vacancy_id")).agg(F.max("load_ts").alias("_last"))
+    gone_at = F.when(F.col("_last").isNull(), first).when(F.col("_last") < recent, F.col("_next"))
+    end = F.when(F.col("valid_to_dttm") == open_end(), F.coalesce(gone_at, "valid_to_dttm")).otherwise(F.col("valid_to_dttm"))
+    seen = hist.join(listed.join(following, "_last"), "vacancy_id", "left")
+    return seen.withColumn("valid_to_dttm", end).select(*VACANCY_COLUMNS)

@@ -38,6 +38,30 @@ def requests_to_retry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests_without_answer(TableSource(spark, tables_dir)("api_responses"))
 
 
+def search_coverage(responses: DataFrame) -> DataFrame:
+    """Per day and search, the result pages that no usable response holds, and the vacancies
+    received beside those found.  A search is a request without its page number."""
+    parts = F.filter(F.split("params", "&"), lambda part: F.split_part(part, F.lit("="), F.lit(1)) != "page")
+    pages = api.vacancy_pages(responses).select(
+        F.to_date("fetched_at").alias("fetch_date"), F.array_join(parts, "&").alias("search"), "found", "pages",
+        # The page itself first, then its vacancies, so that a search without any keeps a row.
+        F.inline(F.concat(
+            F.array(F.struct("page", F.lit(None).cast("string").alias("id"))),
+            F.coalesce(F.transform("ids", lambda i: F.struct(F.lit(None).cast("int").alias("page"), i.alias("id"))), F.array()),
+        )),
+    )
+    search = ["fetch_date", "search"]
+    distinct = pages.groupBy(*search, "page", "id").agg(F.max("found").alias("found"), F.max("pages").alias("pages"))
+    whole = distinct.groupBy(*search).agg(
+        F.max("found").alias("n_found"), F.max("pages").alias("n_pages"), F.collect_set("page").alias("_held"), F.count("id").alias("n_vacancies"))
+    asked = F.when(F.col("n_pages") > 0, F.sequence(F.lit(0), F.col("n_pages") - 1)).when(F.col("n_pages").isNotNull(), F.array().cast("array<int>"))
+    return whole.select(*search, "n_found", "n_pages", F.array_except(asked, "_held").alias("missing_pages"), "n_vacancies")
+
+
+def search_page_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search_coverage(TableSource(spark, tables_dir)("api_responses"))
+
+
 def api_vacancy_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api.vacancy_items(TableSource(spark, tables_dir)("api_responses")).drop("fetched_at", "params")
 

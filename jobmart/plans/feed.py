@@ -12,6 +12,11 @@ from jobmart.sources import TableSource
 
 FEED_KEY = ["load_ts", "search_text", "page", "position", "id"]
 DEFAULT_TERMS = "Developer, Analyst, SQL, Python"
+#: Fields whose absence in many rows points to a changed or failing service.
+WATCHED_FIELDS = [
+    "id", "name", "alternate_url", "salary.from", "salary.to", "salary.currency", "salary.gross", "employer.id", "area.id",
+    "snippet.requirement",
+]
 
 
 def matching_terms(feed: DataFrame, terms: str) -> DataFrame:
@@ -158,6 +163,24 @@ def distinct_vacancies_per_employer(feed: DataFrame) -> DataFrame:
     )
 
 
+def field_health(feed: DataFrame, fields: list[str] = WATCHED_FIELDS, before: int = 7) -> DataFrame:
+    """Per extract and field, the rows and the share of them without it, each beside its
+    median over the `before` extracts just before; null for the first extract.
+
+    A field of a null struct is missing, empty text isn't.
+    """
+    missing = [F.count_if(F.col(f).isNull()).alias(f"_{i}") for i, f in enumerate(fields)]
+    counts = feed.groupBy("load_ts").agg(F.count("*").alias("n_rows"), *missing)
+    one = [F.struct(F.lit(f).alias("field"), (F.col(f"_{i}") / F.col("n_rows")).alias("share_missing")) for i, f in enumerate(fields)]
+    shares = counts.select("load_ts", "n_rows", F.inline(F.array(*one)))
+    week = Window.partitionBy("field").orderBy("load_ts").rowsBetween(-before, -1)
+    return shares.select(
+        "load_ts", "field", "n_rows", "share_missing",
+        F.percentile("n_rows", F.lit(0.5)).over(week).alias("usual_rows"),
+        F.percentile("share_missing", F.lit(0.5)).over(week).alias("usual_share"),
+    )
+
+
 def search_queries(feed: DataFrame) -> DataFrame:
     """Each distinct search request and its rewrite in the service's OR syntax."""
     return feed.select("search_text").distinct().select("search_text", terms_to_or_query("search_text").alias("api_query"))
@@ -234,3 +257,7 @@ def search_text_to_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_counts_by_term_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSource(spark, tables_dir)
     return keyword_counts(t("vacancy_feed"), t("vacancy_hist"))
+
+
+def extract_field_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return field_health(_feed(spark, tables_dir).unionByName(TableSource(spark, tables_dir)("vacancy_feed_next")))

@@ -66,3 +66,11 @@ def employer_moves_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name, strict in (("strict", True), ("compat", False))
     )
     return versions.employer_moves(strict, compat)
+
+
+def close_unlisted_vacancies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history after the feed's load, without open versions of vacancies no longer listed."""
+    t = TableSource(spark, tables_dir)
+    store, feed = TableStore.for_job(spark, "close_unlisted_vacancies"), t("vacancy_feed")
+    loaded = store.write(loads.load_vacancies_df(feed, t.stored("vacancy_hist"), *loads.stored_keys(t)).history, "loaded")
+    return store.write(versions.close_unlisted(loaded, feed), "vacancy")

@@ -116,6 +116,30 @@ def vacancy_reposts(feed: DataFrame) -> DataFrame:
     return best.select("id", "first_load_ts", "p.previous_id", F.col("p.last").alias("previous_last_load_ts"))
 
 
+# --- how long ads stay ------------------------------------------------------------------------
+
+
+def listing_survival(feed: DataFrame) -> DataFrame:
+    """The share of vacancies still listed after so many days, with and without published pay
+    (a Kaplan-Meier estimate, in which listings that still run count up to their age).
+
+    Vacancies of the first extract are left out, as nobody knows when they began.
+    """
+    ends = feed.agg(F.struct(F.min("load_ts").alias("first"), F.max("load_ts").alias("last"))).scalar()
+    bound = F.coalesce(int_or_null("salary.from"), int_or_null("salary.to"))
+    listings = feed.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.min("load_ts").alias("_from"), F.max("load_ts").alias("_to"), F.bool_or(bound.isNotNull()).alias("has_pay"))
+    lengths = listings.withColumn("_feed", ends).where(F.col("_from") > F.col("_feed.first")).groupBy(
+        "has_pay", (F.date_diff("_to", "_from") + 1).alias("days")
+    ).agg(F.count("*").alias("_all"), F.count_if(F.col("_to") < F.col("_feed.last")).alias("n_ended"))
+    # One row per length in days from here on.
+    by_length = Window.partitionBy("has_pay").orderBy("days")
+    at_risk = F.sum("_all").over(by_length.rowsBetween(0, Window.unboundedFollowing))
+    staying = F.product(1 - F.col("n_ended") / F.col("n_at_risk")).over(by_length.rowsBetween(Window.unboundedPreceding, 0))
+    return lengths.withColumn("n_at_risk", at_risk).where("n_ended > 0").select(
+        "has_pay", "days", "n_at_risk", "n_ended", staying.alias("still_listed"))
+
+
 # --- jobs ------------------------------------------------------------------------------------
 
 
@@ -135,3 +159,7 @@ def skill_pay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vacancy_reposts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vacancy_reposts(TableSource(spark, tables_dir)("vacancy_feed"))
+
+
+def listing_survival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_survival(TableSource(spark, tables_dir)("vacancy_feed"))

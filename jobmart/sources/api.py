@@ -92,6 +92,25 @@ def _text(v: Column, path: str) -> Column:
     return _get(v, path, "string")
 
 
+def _whole(v: Column, path: str, type_: str) -> Column:
+    """A field that holds a whole number, else NULL."""
+    field = _get(v, path)
+    number = F.when(_kind(field).rlike(_NUMERIC), _get(field, "$", "double"))
+    return F.when(number == F.floor(number), _get(field, "$", type_))
+
+
+def vacancy_pages(responses: DataFrame) -> DataFrame:
+    """One row per response to a vacancy search, with what a usable one says of itself:
+    `page`, `pages`, `found`, and the ids of its items."""
+    judged = judge_responses(responses.where(F.col("endpoint") == "vacancies"))
+    value = F.when(F.col("ok"), F.col("value"))
+    ids = F.transform(_get(value, "$.items", "array<variant>"), lambda item: _text(item, "$.id"))
+    return judged.select(
+        "response_id", "fetched_at", "params", "ok", _whole(value, "$.page", "int").alias("page"),
+        _whole(value, "$.pages", "int").alias("pages"), _whole(value, "$.found", "bigint").alias("found"), ids.alias("ids"),
+    )
+
+
 def vacancy_items(responses: DataFrame) -> DataFrame:
     """One row per item of every usable vacancy page, with page and 0-based position."""
     pages = decoded(responses, endpoint="vacancies").select(
