@@ -21,8 +21,8 @@ SIMILAR_PERCENT, SIMILAR_BANDS = 80, 24
 
 
 def numbered(docs: DataFrame, store: TableStore) -> DataFrame:
-    """The rows with a number of their own as `_row`, stored so that it stays the same."""
-    return store.write(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    """The rows, each as one `row` beside a `number` of its own, stored so that it stays the same."""
+    return store.write(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "rows")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,12 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """One document of each group of near duplicates, the one with the smallest id."""
     store = TableStore.for_job(spark, "near_duplicates")
     rows = numbered(docs, store)
-    groups = near_duplicates.near_duplicate_groups(rows, store, "_row", min_percent=SIMILAR_PERCENT, n_bands=SIMILAR_BANDS)
-    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = members.groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    extra = groups.select(F.col("doc_id").alias("_row")).join(first, "_row", "left_anti")
-    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
+    groups = near_duplicates.near_duplicate_groups(
+        rows.select("number", "row.text"), store, "number", min_percent=SIMILAR_PERCENT, n_bands=SIMILAR_BANDS)
+    members = groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id"), "number")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    first = members.groupBy("component_id").agg(F.min_by("number", order).alias("number"))
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,18 +51,18 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     benchmark = read_table(spark, tables_dir, "benchmark")
     store = TableStore.for_job(spark, "contamination")
     rows = numbered(docs, store)
-    found = decontamination.find_contamination(rows, benchmark, store, id_col="_row")
-    return rows.join(found.filter("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    found = decontamination.find_contamination(rows.select("number", "row.text"), benchmark, store, id_col="number")
+    return rows.join(found.filter("contaminated").select(F.col("doc_id").alias("number")), "number", "left_anti").select("row.*")
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with secrets in their texts replaced and `n_chars` counted anew."""
     ordinary = read_table(spark, tables_dir, "benchmark")
     store = TableStore.for_job(spark, "secrets")
-    rows = numbered(docs, store).withColumns({"_id": F.col("doc_id"), "doc_id": F.col("_row")})
-    judged = secret_findings.judge_findings(rows, ordinary, store)
-    clean = secret_findings.without_secrets(rows, judged).withColumn("doc_id", F.col("_id"))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    rows = numbered(docs, store).select(F.col("number").alias("doc_id"), "row.text", F.col("row").dropFields("text").alias("row"))
+    clean = secret_findings.without_secrets(rows, secret_findings.judge_findings(rows, ordinary, store))
+    anew = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return clean.select(*[anew[c] if c in anew else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def with_features(found: DataFrame, known: list[int]) -> DataFrame:
     letters = F.split(F.lower(F.regexp_replace("value", "[^A-Za-z]", "")), "")
     found = found.withColumn("_codes", F.transform(letters, lambda c: F.ascii(c) - 97))
     code = lambda i: F.get("_codes", i) * 676 + F.get("_codes", i + 1) * 26 + F.get("_codes", i + 2)
-    table = F.lit(known)
+    table = F.lit(known).cast("array<bigint>")
     hits = F.aggregate(
         F.sequence(F.lit(0), F.size("_codes") - 3), F.lit(0).cast("long"),
         lambda n, i: n + F.call_function("getbit", F.get(table, F.floor(code(i) / 64).cast("int")), code(i) % 64),
@@ -204,14 +204,15 @@ def judge_findings(docs: DataFrame, ordinary: DataFrame, store: TableStore) -> D
 def without_secrets(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """The same rows with each secret's text replaced, short ones only where they stand as
     words of their own; all other columns are unchanged."""
-    listed = judged.filter("secret").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.array_sort(F.collect_set(F.struct((-F.length("value")).alias("order"), "value"))).alias("_secrets")
+    listed = judged.filter("secret").groupBy("doc_id").agg(
+        F.array_sort(F.collect_set(F.struct((-F.length("value")).alias("order"), "value"))).alias("secrets")
     )
-    clean = F.aggregate("_secrets", F.col("text"), lambda t, s: F.when(
+    clean = F.aggregate("found.secrets", F.col("docs.text"), lambda t, s: F.when(
         F.length(s["value"]) >= MIN_LENGTH, F.replace(t, s["value"], F.lit(REPLACEMENT))
     ).otherwise(F.regexp_replace(t, F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), s["value"], F.lit(r"\E(?![A-Za-z0-9])")), F.lit(REPLACEMENT))))
-    joined = docs.join(listed, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
+    joined = docs.alias("docs").join(listed.alias("found"), F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")), "left")
+    text = F.when(F.col("found.secrets").isNull(), F.col("docs.text")).otherwise(clean).alias("text")
+    return joined.select(*[text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
