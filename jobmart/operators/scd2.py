@@ -53,6 +53,13 @@ def _starts(new_rows: DataFrame) -> DataFrame:
     return new_rows.withColumn("valid_from_dttm", _plus_us(F.col("load_ts"), k))
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Of accepted feed rows, the first of each tracked state: all that `apply_compat` needs."""
+    rest = [c for c in VACANCY_COLUMNS if c not in TRACKED_COMPAT and c not in ("valid_from_dttm", "valid_to_dttm")]
+    first = F.min(F.struct("load_ts", *ORDER, *rest)).alias("_first")
+    return rows.groupBy(*TRACKED_COMPAT).agg(first).select(*TRACKED_COMPAT, "_first.*")
+
+
 @dataclass
 class Scd2Result:
     """The new history, plus the inserted rows and closing moments per version."""

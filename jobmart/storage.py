@@ -51,14 +51,15 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, read_back: bool = True) -> DataFrame | None:
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         with released_shuffles(self.spark):
             w.parquet(self.path(name))
         self._written.add(name)
-        return self.read(name)
+        # Without rows, a partitioned table has no file that tells its columns.
+        return self.read(name) if read_back else None
 
     def drop(self, name: str) -> None:
         """Removes a table that this store has written itself, once no later step reads it."""

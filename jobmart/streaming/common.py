@@ -40,21 +40,6 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
 
 
-def committed_versions(spark: SparkSession, root: str, name: str) -> list[int]:
-    """Batch ids whose output folder for `name` was committed (holds `_SUCCESS`)."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    out = []
-    for st in fs.listStatus(base):
-        n = st.getPath().getName()
-        if n.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(n[len("batch="):]))
-    return sorted(out)
-
-
 def run_available(writer, checkpoint: str) -> None:
     """Process everything available now, in as many micro-batches as the source
     options give, then stop; a later run resumes from the checkpoint."""

@@ -10,23 +10,19 @@ one row per key) or in the job's own output tables.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from jobmart import schemas
-from jobmart.operators import integrity, scd1, staging
+from jobmart.operators import integrity, scd1, scd2, staging
 from jobmart.plans import loads
 from jobmart.sources import TableSource, api
 from jobmart.sources.tables import path_exists
-from jobmart.storage import TableStore
-from jobmart.streaming.common import (
-    batch_path,
-    committed_versions,
-    read_stream,
-    run_available,
-    write_batch,
-)
+from jobmart.storage import CurrentTables, TableStore
+from jobmart.streaming.common import read_stream, run_available, write_batch
 
 
 def _latest_per_key(changes: DataFrame, key: str) -> DataFrame:
@@ -129,56 +125,94 @@ def stream_new_vacancies(spark: SparkSession, source: str, out: str, checkpoint:
     return latest.select("id", "first_ingested_at", "first_load_ts", "f.name", "f.employer_id", "f.area_id")
 
 
+class Buckets:
+    """A table kept in hash buckets of `vacancy_rk`, of which each batch writes only some.
+
+    `folders` names the folder that holds each bucket's current rows.  Nothing is ever
+    replaced in place, so a batch that fails leaves the table as it was.
+    """
+
+    def __init__(self, store: TableStore, name: str, n_buckets: int, folders: dict[str, str]):
+        self.store, self.name, self.n_buckets, self.folders = store, name, n_buckets, folders
+
+    def of(self, df: DataFrame) -> DataFrame:
+        """Rows with their bucket."""
+        return df.withColumn("bucket", F.pmod(F.xxhash64("vacancy_rk"), F.lit(self.n_buckets)).cast("int"))
+
+    def read(self, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
+        """The current rows of these buckets, or of all; the files of others are not opened."""
+        wanted: dict[str, list[int]] = {}
+        for bucket, folder in self.folders.items():
+            if buckets is None or int(bucket) in buckets:
+                wanted.setdefault(folder, []).append(int(bucket))
+        spark, columns = self.store.spark, schema.fieldNames()
+        if not wanted:
+            return spark.createDataFrame([], schema)
+        root = self.store.path(self.name)
+        # The folders' names are partition values, so this filter chooses the files to read.
+        current = reduce(Column.__or__, [(F.col("part") == f) & F.col("bucket").isin(b) for f, b in sorted(wanted.items())])
+        stored = spark.read.schema(StructType([*schema.fields]).add("part", "string").add("bucket", "integer"))
+        return stored.option("basePath", root).parquet(*[f"{root}/part={f}" for f in sorted(wanted)]).where(current).select(*columns)
+
+    def write(self, df: DataFrame, part: str, buckets: list[int]) -> None:
+        """Makes these rows the current ones of these buckets."""
+        self.store.write(self.of(df).repartition("bucket"), f"{self.name}/part={part}", ["bucket"], read_back=False)
+        self.folders.update({str(b): part for b in buckets})
+
+
 def incremental_refresh(spark: SparkSession, source: str, tables_dir: str, out: str, checkpoint: str,
-                        files_per_batch: int | None = 1) -> DataFrame:
+                        files_per_batch: int | None = 1, n_buckets: int = 64) -> DataFrame:
     """Keep the vacancy history current from the streaming feed (compat rule).
 
-    Each batch validates its rows once against the stored dimensions, lands the
-    accepted rows, quarantines the rejected ones and records its extracts.  It
-    then rewrites the history of only the vacancies it touched, from all rows
-    landed so far, so a late row lands in its own extract whenever it arrives.
-    When a batch brings an extract older than any seen, every key's closing can
-    move, and the whole history is rebuilt instead.  A batch whose history is
-    already written is skipped, so a replay applies nothing twice.
+    The history lies in `n_buckets` hash buckets of the vacancy key (a number that a started
+    history keeps), and so do the stored versions it began with and the first arrival of
+    each state, the only feed rows that the rule needs.  A batch validates its rows against
+    the stored dimensions, quarantines the rejected ones, and reads and writes the buckets
+    of the others.  A late row thus lands in its own extract whenever it arrives.  Only an
+    extract older than any seen can move every key's closing, and rewrites all buckets.
+
+    One small file names the current folders after each batch.  A batch that it includes
+    already is skipped, so a replay applies nothing twice.
     """
     t = TableSource(spark, tables_dir)
     emp, cur, loc = loads.stored_keys(t)
-    stored = t("vacancy_hist")
+    current, store = CurrentTables(spark, out), TableStore(spark, out)
     feed = read_stream(spark, source, schemas.VACANCY_FEED, files_per_batch)
 
+    def tables(state: dict) -> list[Buckets]:
+        return [Buckets(store, name, state["n_buckets"], state[name]) for name in ("stored", "arrivals", "history")]
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        done = committed_versions(spark, out, "history")
-        if batch_id in done:
+        state = current.read() or {"batch": -1, "n_buckets": n_buckets, "first": None, "stored": {}, "arrivals": {}, "history": {}}
+        if state["batch"] >= batch_id:
             return
+        stored, arrivals, history = tables(state)
+        everything, part = list(range(state["n_buckets"])), f"{batch_id}-{uuid.uuid4().hex}"
+        if not state["stored"]:
+            stored.write(t("vacancy_hist").select(*schemas.VACANCY_COLUMNS), part, everything)
+
         checked = loads.checked_vacancies(batch, emp, cur, loc)
-        write_batch(loads.accepted_vacancies(checked), out, "accepted", batch_id)
         write_batch(loads.vacancy_rejects_of(checked), out, "rejects", batch_id)
-        write_batch(batch.select("load_ts").distinct(), out, "extracts", batch_id)
-
-        def upto(name, last):
-            return spark.read.parquet(f"{out}/{name}").where(F.col("batch") <= last).drop("batch")
-
-        accepted = upto("accepted", batch_id)
-        extracts = upto("extracts", batch_id).distinct()
-        earlier = [b for b in done if b < batch_id]
-        first_now = extracts.agg(F.min("load_ts")).collect()[0][0]
-        first_before = upto("extracts", batch_id - 1).agg(F.min("load_ts")).collect()[0][0] if earlier else None
-        if first_before is None or (first_now is not None and first_now < first_before):
-            history = loads.vacancy_history(accepted, stored, extracts).history
+        fresh = store.write(arrivals.of(scd2.first_arrivals(loads.accepted_vacancies(checked))), f"fresh/{part}")
+        touched = sorted(r["bucket"] for r in fresh.select("bucket").distinct().collect())
+        fresh = fresh.drop("bucket")
+
+        first = batch.agg(F.min("load_ts").cast("string")).first()[0]
+        if first is not None and (state["first"] is None or first < state["first"]):
+            state["first"], rewritten = first, everything
         else:
-            prev = spark.read.parquet(batch_path(out, "history", max(earlier)))
-            keys = spark.read.parquet(batch_path(out, "accepted", batch_id)).select("vacancy_rk").distinct()
-            rebuilt = loads.vacancy_history(
-                accepted.join(keys, "vacancy_rk", "left_semi"), stored.join(keys, "vacancy_rk", "left_semi"), extracts
-            ).history
-            history = prev.join(keys, "vacancy_rk", "left_anti").unionByName(rebuilt)
-        write_batch(history, out, "history", batch_id)
+            rewritten = touched
+        if rewritten:
+            known = arrivals.read(fresh.schema, touched)
+            arrivals.write(scd2.first_arrivals(known.unionByName(fresh)), part, touched)
+            extracts = spark.range(1).select(F.lit(state["first"]).cast("timestamp_ntz").alias("load_ts"))
+            rows = arrivals.read(fresh.schema, rewritten), stored.read(schemas.VACANCY, rewritten)
+            history.write(loads.vacancy_history(*rows, extracts).history, part, rewritten)
+        current.replace(state | {"batch": batch_id})
 
     run_available(feed.writeStream.foreachBatch(each), checkpoint)
-    done = committed_versions(spark, out, "history")
-    if not done:
-        return stored.select(*schemas.VACANCY_COLUMNS)
-    return spark.read.parquet(batch_path(out, "history", max(done))).select(*schemas.VACANCY_COLUMNS)
+    state = current.read()
+    return tables(state)[2].read(schemas.VACANCY) if state else t("vacancy_hist").select(*schemas.VACANCY_COLUMNS)
 
 
 # --- dimensions ----------------------------------------------------------------------------------

@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch counterparts, however the input is split
 into batches, and after a stop and restart."""
 
+import glob
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from pyspark.sql.window import Window
 
 from jobmart.plans import api as api_jobs, loads
 from jobmart.sources import TableSource
+from jobmart.storage import CurrentTables
 from jobmart.streaming import jobs
 from tests.support import spark_rows
 
@@ -137,3 +139,30 @@ def test_incremental_refresh_with_extracts_arriving_out_of_order(spark, small):
     emp, cur, loc = loads.stored_keys(t)
     exp = loads.load_vacancies_df(t("vacancy_feed"), t("vacancy_hist"), emp, cur, loc).history
     _same(got, exp)
+
+
+def test_a_small_batch_reads_and_writes_its_own_buckets_only(spark, small):
+    base = tempfile.mkdtemp(prefix="jobmart-stream-")
+    feed = TableSource(spark, small)("vacancy_feed")
+    last = feed.agg(F.max("load_ts")).first()[0]
+    accepted = loads.accepted_vacancies(loads.checked_vacancies(feed, *loads.stored_keys(TableSource(spark, small))))
+    ids = accepted.where(F.col("load_ts") == F.lit(last)).agg(F.min("vacancy_id")).first()[0]
+    later = feed.where((F.col("load_ts") == F.lit(last)) & (F.col("id") == ids)).withColumn("name", F.lit("A title made up for this test"))
+    feed.coalesce(1).write.parquet(f"{base}/landing/a")
+    run = lambda: jobs.incremental_refresh(spark, f"{base}/landing", small, f"{base}/out", f"{base}/ck", n_buckets=8)
+    run()
+    current = CurrentTables(spark, f"{base}/out")
+    before = current.read()
+    later.coalesce(1).write.parquet(f"{base}/landing/b")
+    own = later.select(F.pmod(F.xxhash64(F.md5(F.concat(F.lit("HH"), "id"))), F.lit(8)).cast("string")).first()[0]
+    # What the batch must not read is no Parquet any more.
+    for name in ("stored", "arrivals"):
+        for path in glob.glob(f"{base}/out/{name}/part=*/bucket=*/*.parquet"):
+            if f"/bucket={own}/" not in path:
+                with open(path, "w") as f:
+                    f.write("unreadable")
+    got = run()
+    after = current.read()
+    assert [b for b in after["history"] if after["history"][b] != before["history"][b]] == [own]
+    exp = loads.load_vacancies_df(feed.unionByName(later), TableSource(spark, small)("vacancy_hist"), *loads.stored_keys(TableSource(spark, small))).history
+    _same(got, exp)
