@@ -5,6 +5,10 @@ job checkpoints its progress, so a stopped job resumes where it stopped, and
 each sink is idempotent per micro-batch (see `common`).  State that must
 outlive a batch lives either in Spark's state store (streaming aggregations,
 one row per key) or in the job's own output tables.
+
+A batch takes all files that wait, unless `files_per_batch` limits it.  Every batch
+matches its rows with whole tables or opens the whole state, so with a batch per file a
+backlog would cost its files times those tables.
 """
 
 from __future__ import annotations
@@ -161,7 +165,7 @@ class Buckets:
 
 
 def incremental_refresh(spark: SparkSession, source: str, tables_dir: str, out: str, checkpoint: str,
-                        files_per_batch: int | None = 1, n_buckets: int = 64) -> DataFrame:
+                        files_per_batch: int | None = None, n_buckets: int = 64) -> DataFrame:
     """Keep the vacancy history current from the streaming feed (compat rule).
 
     The history lies in `n_buckets` hash buckets of the vacancy key (a number that a started

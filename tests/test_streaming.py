@@ -166,3 +166,16 @@ def test_a_small_batch_reads_and_writes_its_own_buckets_only(spark, small):
     assert [b for b in after["history"] if after["history"][b] != before["history"][b]] == [own]
     exp = loads.load_vacancies_df(feed.unionByName(later), TableSource(spark, small)("vacancy_hist"), *loads.stored_keys(TableSource(spark, small))).history
     _same(got, exp)
+
+
+def _assert_one_batch(spark, small, table, order_col, run, *checkpoints):
+    """Runs a job over three waiting files and checks that it took them as one batch."""
+    base, src = _landing(spark, small, table, order_col, 3)
+    run(src, f"{base}/out", f"{base}/ck")
+    for c in checkpoints:
+        assert [f for f in os.listdir(f"{base}/ck/{c}/offsets") if f.isdigit()] == ["0"]
+
+
+def test_refresh_takes_waiting_files_as_one_batch(spark, small):
+    run = lambda src, out, ck: jobs.incremental_refresh(spark, src, small, out, ck)
+    _assert_one_batch(spark, small, "vacancy_feed", "ingested_at", run, ".")
