@@ -101,7 +101,7 @@ def stream_extract_counts(spark: SparkSession, source: str, out: str, checkpoint
 
 
 def stream_new_vacancies(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         files_per_batch: int | None = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Announce each vacancy id once, and keep per id its first sighting.
 
     Announcements come from a streaming de-duplication on id, whose state store

@@ -97,7 +97,7 @@ def test_stream_extract_counts(spark, small):
 
 def test_stream_new_vacancies(spark, small):
     base, src = _landing(spark, small, "vacancy_feed", "ingested_at", 3)
-    got = jobs.stream_new_vacancies(spark, src, f"{base}/out", f"{base}/ck")
+    got = jobs.stream_new_vacancies(spark, src, f"{base}/out", f"{base}/ck", files_per_batch=1)
     feed = TableSource(spark, small)("vacancy_feed").where(F.col("id").isNotNull())
     order = F.struct("ingested_at", "load_ts", "search_text", "page", "position")
     exp = feed.groupBy("id").agg(
@@ -179,3 +179,8 @@ def _assert_one_batch(spark, small, table, order_col, run, *checkpoints):
 def test_refresh_takes_waiting_files_as_one_batch(spark, small):
     run = lambda src, out, ck: jobs.incremental_refresh(spark, src, small, out, ck)
     _assert_one_batch(spark, small, "vacancy_feed", "ingested_at", run, ".")
+
+
+def test_new_vacancies_takes_waiting_files_as_one_batch(spark, small):
+    run = lambda src, out, ck: jobs.stream_new_vacancies(spark, src, out, ck)
+    _assert_one_batch(spark, small, "vacancy_feed", "ingested_at", run, "announce", "firsts")
