@@ -79,7 +79,7 @@ def test_incremental_refresh_survives_restart(spark, small):
 
 def test_stream_vacancy_rejects_equal_batch(spark, small):
     base, src = _landing(spark, small, "vacancy_feed", "ingested_at", 3)
-    got = jobs.stream_vacancy_rejects(spark, src, small, f"{base}/out", f"{base}/ck")
+    got = jobs.stream_vacancy_rejects(spark, src, small, f"{base}/out", f"{base}/ck", files_per_batch=1)
     exp = loads.vacancy_rejects_job(spark, small)
     _same(got, exp)
 
@@ -184,3 +184,8 @@ def test_refresh_takes_waiting_files_as_one_batch(spark, small):
 def test_new_vacancies_takes_waiting_files_as_one_batch(spark, small):
     run = lambda src, out, ck: jobs.stream_new_vacancies(spark, src, out, ck)
     _assert_one_batch(spark, small, "vacancy_feed", "ingested_at", run, "announce", "firsts")
+
+
+def test_rejects_takes_waiting_files_as_one_batch(spark, small):
+    run = lambda src, out, ck: jobs.stream_vacancy_rejects(spark, src, small, out, ck)
+    _assert_one_batch(spark, small, "vacancy_feed", "ingested_at", run, ".")
