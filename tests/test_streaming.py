@@ -111,14 +111,14 @@ def test_stream_new_vacancies(spark, small):
 
 def test_stream_currency_rates_equal_batch(spark, small):
     base, src = _landing(spark, small, "currency_snapshots", F.desc("fetched_at"), 4)
-    got = jobs.stream_currency_rates(spark, src, small, f"{base}/out", f"{base}/ck")
+    got = jobs.stream_currency_rates(spark, src, small, f"{base}/out", f"{base}/ck", files_per_batch=1)
     exp = loads.load_currencies_df(TableSource(spark, small)("currency_snapshots"), TableSource(spark, small)("currency_dim")).table
     _same(got, exp)
 
 
 def test_stream_employer_upserts_equal_batch(spark, small):
     base, src = _landing(spark, small, "employer_docs", F.desc("fetched_at"), 4)
-    got = jobs.stream_employer_upserts(spark, src, small, f"{base}/out", f"{base}/ck")
+    got = jobs.stream_employer_upserts(spark, src, small, f"{base}/out", f"{base}/ck", files_per_batch=1)
     t = TableSource(spark, small)
     exp = loads.load_employers_df(t("employer_docs"), t("employer_dim"), t("location_dim")).table
     _same(got, exp)
@@ -126,7 +126,7 @@ def test_stream_employer_upserts_equal_batch(spark, small):
 
 def test_stream_api_decode_equals_batch(spark, small):
     base, src = _landing(spark, small, "api_responses", "fetched_at", 3)
-    got = jobs.stream_api_decode(spark, src, f"{base}/out", f"{base}/ck")
+    got = jobs.stream_api_decode(spark, src, f"{base}/out", f"{base}/ck", files_per_batch=1)
     exp = api_jobs.decode_api_responses_job(spark, small)
     _same(got, exp)
 
@@ -189,3 +189,8 @@ def test_new_vacancies_takes_waiting_files_as_one_batch(spark, small):
 def test_rejects_takes_waiting_files_as_one_batch(spark, small):
     run = lambda src, out, ck: jobs.stream_vacancy_rejects(spark, src, small, out, ck)
     _assert_one_batch(spark, small, "vacancy_feed", "ingested_at", run, ".")
+
+
+def test_employer_upserts_takes_waiting_files_as_one_batch(spark, small):
+    run = lambda src, out, ck: jobs.stream_employer_upserts(spark, src, small, out, ck)
+    _assert_one_batch(spark, small, "employer_docs", "fetched_at", run, "rejects", "table")
