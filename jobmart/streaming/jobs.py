@@ -74,7 +74,7 @@ def stream_vacancy_rejects(spark: SparkSession, source: str, tables_dir: str, ou
 
 
 def stream_extract_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          files_per_batch: int | None = 1, late_hours: int = 24) -> DataFrame:
+                          files_per_batch: int | None = None, late_hours: int = 24) -> DataFrame:
     """Per (extract, search): rows, distinct vacancies and late rows, however late.
 
     Each batch writes additive partial counts and its distinct (extract, search,

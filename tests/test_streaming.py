@@ -86,7 +86,7 @@ def test_stream_vacancy_rejects_equal_batch(spark, small):
 
 def test_stream_extract_counts(spark, small):
     base, src = _landing(spark, small, "vacancy_feed", "ingested_at", 3)
-    got = jobs.stream_extract_counts(spark, src, f"{base}/out", f"{base}/ck")
+    got = jobs.stream_extract_counts(spark, src, f"{base}/out", f"{base}/ck", files_per_batch=1)
     feed = TableSource(spark, small)("vacancy_feed")
     late = F.col("ingested_at") > F.col("load_ts") + F.expr("INTERVAL 24 HOURS")
     exp = feed.groupBy("load_ts", "search_text").agg(
@@ -194,3 +194,8 @@ def test_rejects_takes_waiting_files_as_one_batch(spark, small):
 def test_employer_upserts_takes_waiting_files_as_one_batch(spark, small):
     run = lambda src, out, ck: jobs.stream_employer_upserts(spark, src, small, out, ck)
     _assert_one_batch(spark, small, "employer_docs", "fetched_at", run, "rejects", "table")
+
+
+def test_extract_counts_takes_waiting_files_as_one_batch(spark, small):
+    run = lambda src, out, ck: jobs.stream_extract_counts(spark, src, out, ck)
+    _assert_one_batch(spark, small, "vacancy_feed", "ingested_at", run, ".")
