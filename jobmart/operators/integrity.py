@@ -17,6 +17,7 @@ from jobmart.config import (
     VACANCY_URL_MAX,
 )
 from jobmart.functions import fits_length, is_int_text
+from jobmart.storage import TableStore
 
 
 def reasons_column(checks: list[tuple[str, Column]]) -> Column:
@@ -48,23 +49,24 @@ def _reference(kind: str | Column, key: str) -> Column:
     return F.concat(kind, F.lit(":"), key)
 
 
-def doubtful_references(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+def doubtful_references(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]], at: str | None = None) -> DataFrame:
     """References of `rows` that are not always valid, for several kinds at once.
 
     `refs` maps a kind to (reference column, keys from `available_keys`).  The
     rows' distinct references of every kind are found in one pass (partially
     combined, so a hot key costs nothing extra) and matched with the keys; what
-    remains are unknown keys and keys that only become available during a load
-    (`since`).  That set is usually small.  A reference is named by kind and key in one
-    column, so the checks of all kinds join the same table, which Spark computes once.
+    remains are unknown keys and, with `at`, keys that some row refers to before they
+    are available (`since`).  That set is usually small.  A reference is named by kind and
+    key in one column, so the checks of all kinds join the same table.
     """
     seen = (
-        rows.select(F.explode(F.array(*[
+        rows.select((F.col(at) if at else F.lit(None).cast("timestamp_ntz")).alias("_at"), F.explode(F.array(*[
             F.struct(F.lit(kind).alias("kind"), F.col(col).alias("key")) for kind, (col, _) in refs.items()
         ])).alias("r"))
-        .select("r.*")
+        .select("r.*", "_at")
         .where(F.col("key").isNotNull())
-        .distinct()
+        .groupBy("kind", "key")
+        .agg(F.min("_at").alias("_first_use"))
     )
     keys = None
     for kind, (_, k) in refs.items():
@@ -72,7 +74,7 @@ def doubtful_references(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]])
         keys = part if keys is None else keys.unionByName(part)
     doubtful = (
         seen.join(keys.withColumn("_known", F.lit(True)), ["kind", "key"], "left")
-        .where(F.col("_known").isNull() | F.col("since").isNotNull())
+        .where(F.col("_known").isNull() | (F.col("since") > F.col("_first_use")))
         .select(_reference("kind", "key").alias("reference"), "since", F.col("_known").isNotNull().alias("later"))
     )
     return doubtful
@@ -112,7 +114,10 @@ def flag_references(rows: DataFrame, refs: dict[str, tuple[str, DataFrame]], fla
         for kind, (col, keys) in refs.items():
             rows = _flag_known_streaming(rows, keys, col, flags[kind], at)
         return rows
-    doubtful = doubtful_references(rows, refs)
+    # Stored first: only then is its size known when the joins are planned.  Planned without
+    # it, every join shuffles all rows, however few references are doubtful.
+    store = TableStore.for_job(rows.sparkSession, "doubtful_references")
+    doubtful = store.write(doubtful_references(rows, refs, at), "references")
     for kind, (col, _) in refs.items():
         rows = _flag_known(rows, doubtful, kind, col, flags[kind], at)
     return rows

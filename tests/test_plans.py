@@ -4,6 +4,7 @@ the loads, grouped reports)."""
 
 import pytest
 
+from jobmart.operators import integrity
 from jobmart.plans import dimensions, feed, history, loads, reports
 from jobmart.sources import TableSource
 
@@ -54,3 +55,26 @@ def test_report_scans_read_only_needed_columns(spark, sf0001):
     assert "PushedFilters: [IsNotNull(valid_to_dttm), IsNotNull(vacancy_name), EqualTo(valid_to_dttm" in plan or \
         "EqualTo(valid_to_dttm" in plan
     assert "ReadSchema: struct<valid_to_dttm:timestamp_ntz,vacancy_name:string,vacancy_url:string>" in plan
+
+
+def _assert_rows_stay_in_place(spark, plan_of):
+    """With feed and keys above the broadcast limit, no reference check may shuffle the feed."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        plan = plan_of()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") >= 3 and "SortMergeJoin" not in plan
+
+
+def test_checking_references_shuffles_no_feed_rows(spark, sf0001):
+    t = TableSource(spark, sf0001)
+    _assert_rows_stay_in_place(spark, lambda: _plan(loads.checked_vacancies(t("vacancy_feed"), *loads.stored_keys(t))))
+
+
+def test_a_key_available_before_its_first_use_is_not_doubtful(spark):
+    keys = spark.sql("SELECT * FROM VALUES ('a', TIMESTAMP_NTZ'2024-03-01 05:00:00'), ('b', TIMESTAMP_NTZ'2024-03-03 05:00:00') t(key, since)")
+    rows = spark.sql("SELECT k, TIMESTAMP_NTZ'2024-03-02 06:00:00' AS load_ts FROM VALUES ('a'), ('b'), ('c') t(k)")
+    found = integrity.doubtful_references(rows, {"employer": ("k", keys)}, "load_ts")
+    assert sorted((r["reference"], r["later"]) for r in found.collect()) == [("employer:b", True), ("employer:c", False)]
