@@ -60,9 +60,10 @@ def employer_moves_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vacancies that changed employers, and whether the compat history records it."""
     t = TableSource(spark, tables_dir)
     feed = t("vacancy_feed").unionByName(t("vacancy_feed_next"))
-    store, keys = TableStore.for_job(spark, "employer_moves"), loads.stored_keys(t)
+    store, checked = TableStore.for_job(spark, "employer_moves"), loads.checked_vacancies(feed, *loads.stored_keys(t))
+    stored, extracts = t.stored("vacancy_hist"), feed.select("load_ts").distinct()
     strict, compat = (
-        store.write(loads.load_vacancies_df(feed, t.stored("vacancy_hist"), *keys, strict=strict).history, name)
+        store.write(loads.vacancy_history(loads.accepted_vacancies(checked, strict), stored, extracts, strict).history, name)
         for name, strict in (("strict", True), ("compat", False))
     )
     return versions.employer_moves(strict, compat)

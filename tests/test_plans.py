@@ -2,6 +2,8 @@
 single-partition exchange where the data is per-key (windows over the history,
 the loads, grouped reports)."""
 
+import os
+
 import pytest
 
 from jobmart.operators import integrity
@@ -78,3 +80,11 @@ def test_a_key_available_before_its_first_use_is_not_doubtful(spark):
     rows = spark.sql("SELECT k, TIMESTAMP_NTZ'2024-03-02 06:00:00' AS load_ts FROM VALUES ('a'), ('b'), ('c') t(k)")
     found = integrity.doubtful_references(rows, {"employer": ("k", keys)}, "load_ts")
     assert sorted((r["reference"], r["later"]) for r in found.collect()) == [("employer:b", True), ("employer:c", False)]
+
+
+def test_employer_moves_check_the_references_once(spark, sf0001):
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/jobmart/doubtful_references"
+    runs = lambda: len(os.listdir(folder)) if os.path.isdir(folder) else 0
+    before = runs()
+    history.employer_moves_job(spark, sf0001)
+    assert runs() == before + 1
