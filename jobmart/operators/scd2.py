@@ -160,8 +160,8 @@ def apply_strict(history: DataFrame, rows: DataFrame) -> Scd2Result:
     state = F.struct(*tracked)
     order = F.struct(*ORDER, state)
 
-    r = rows.select(KEY, "load_ts", *ORDER, *[c for c in VACANCY_COLUMNS if c not in ("valid_from_dttm", "valid_to_dttm", KEY)],
-                    state.alias("_state"))
+    # The tracked columns travel once, inside the state.
+    r = rows.select(KEY, "load_ts", *ORDER, *payload, state.alias("_state"))
     w_in = Window.partitionBy(KEY, "load_ts").orderBy(*ORDER, "_state")
     r = r.withColumn("_prev", F.lag("_state").over(w_in)).withColumn("_rn", F.row_number().over(w_in))
 
@@ -185,9 +185,10 @@ def apply_strict(history: DataFrame, rows: DataFrame) -> Scd2Result:
     seq = r.join(boundaries, [KEY, "load_ts"], "left").withColumn(
         "_prev", F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_prev"))
     )
-    changed = seq.where(~F.col("_state").eqNullSafe(F.col("_prev"))).drop("_before")
+    changed = seq.where(~F.col("_state").eqNullSafe(F.col("_prev"))).select(
+        "load_ts", *ORDER, *payload, "_state.*", F.col("_state").alias("_tie"))
 
-    new_versions = _starts(changed.withColumn("_tie", F.col("_state"))).select(
+    new_versions = _starts(changed).select(
         *[c for c in VACANCY_COLUMNS if c != "valid_to_dttm"], F.col("load_ts").alias("_ext")
     )
     stored_versions = history.select(*[c for c in VACANCY_COLUMNS if c != "valid_to_dttm"],

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from jobmart.operators import integrity
+from jobmart.operators import integrity, scd2
 from jobmart.plans import dimensions, feed, history, loads, reports
 from jobmart.sources import TableSource
 
@@ -88,3 +88,11 @@ def test_employer_moves_check_the_references_once(spark, sf0001):
     before = runs()
     history.employer_moves_job(spark, sf0001)
     assert runs() == before + 1
+
+
+def test_strict_load_moves_tracked_columns_once(spark, sf0001):
+    t = TableSource(spark, sf0001)
+    rows = loads.accepted_vacancies(loads.checked_vacancies(t("vacancy_feed"), *loads.stored_keys(t)), strict=True)
+    plan = scd2.apply_strict(t("vacancy_hist"), rows).history._jdf.queryExecution().optimizedPlan().toString()
+    moved = [line for line in plan.splitlines() if "AS _state#" in line and "load_ts#" in line and "search_text#" in line]
+    assert moved and not any(line.split("struct(")[0].count("vacancy_url#") for line in moved)
