@@ -9,6 +9,7 @@ from jobmart.functions import simple_upper, split_terms, terms_to_or_query
 from jobmart.operators.matching import split_terms_column, texts_containing_terms
 from jobmart.operators.pay import current_versions
 from jobmart.sources import TableSource
+from jobmart.storage import TableStore
 
 FEED_KEY = ["load_ts", "search_text", "page", "position", "id"]
 DEFAULT_TERMS = "Developer, Analyst, SQL, Python"
@@ -53,9 +54,18 @@ def first_pages(feed: DataFrame, n: int) -> DataFrame:
 
 
 def exact_duplicates(feed: DataFrame) -> DataFrame:
-    """Groups of feed rows equal in every column (nested fields included, NULLs equal)."""
+    """Groups of feed rows equal in every column (nested fields included, NULLs equal).
+
+    Rows are counted by a hash first, and only those whose hash repeats are compared in
+    full, so no task holds whole rows that have no copy.
+    """
+    hashed = F.xxhash64(*feed.columns)
+    repeated = feed.groupBy(hashed.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
+    # Stored first, so that the join is planned by its size.
+    repeated = TableStore.for_job(feed.sparkSession, "exact_duplicates").write(repeated, "repeated_hashes")
     return (
-        feed.groupBy(*feed.columns)
+        feed.join(repeated, hashed == F.col("_hash"), "left_semi")
+        .groupBy(*feed.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select(*FEED_KEY, "copies")

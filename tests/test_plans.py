@@ -96,3 +96,11 @@ def test_strict_load_moves_tracked_columns_once(spark, sf0001):
     plan = scd2.apply_strict(t("vacancy_hist"), rows).history._jdf.queryExecution().optimizedPlan().toString()
     moved = [line for line in plan.splitlines() if "AS _state#" in line and "load_ts#" in line and "search_text#" in line]
     assert moved and not any(line.split("struct(")[0].count("vacancy_url#") for line in moved)
+
+
+def test_exact_duplicates_compare_only_rows_whose_hash_repeats(spark):
+    rows = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-01 06:00:00' AS load_ts, 's' AS search_text, 0 AS page, 0 AS position, id, extra "
+                     "FROM VALUES ('a', NULL), ('a', NULL), ('a', 'x'), (NULL, 'y'), (NULL, 'y'), ('b', NULL) t(id, extra)")
+    found = feed.exact_duplicates(rows)
+    assert "LeftSemi" in _plan(found)
+    assert sorted((str(r["id"]), r["copies"]) for r in found.collect()) == [("None", 2), ("a", 2)]
