@@ -26,9 +26,12 @@ def matching_terms(feed: DataFrame, terms: str) -> DataFrame:
     ts = split_terms(terms)
     if not ts:
         return feed.select(*FEED_KEY, "name", F.lit(0).alias("n_terms"))
-    uterms = F.array(*[simple_upper(F.lit(t)) for t in ts])
-    uname = simple_upper("name")
-    n = F.size(F.array_distinct(F.filter(uterms, lambda t: F.contains(uname, t))))
+    uterms, uname = [simple_upper(F.lit(t)) for t in ts], simple_upper("name")
+    # A plain sum, so that a name is upper-cased once for all terms.  Terms that differ only
+    # in case count once.
+    n = F.lit(0)
+    for i, t in enumerate(uterms):
+        n = n + (F.contains(uname, t) & ~t.isin(uterms[:i]) if i else F.contains(uname, t)).cast("int")
     return feed.select(*FEED_KEY, "name", n.cast("int").alias("n_terms")).where(F.col("n_terms") > 0)
 
 

@@ -104,3 +104,9 @@ def test_exact_duplicates_compare_only_rows_whose_hash_repeats(spark):
     found = feed.exact_duplicates(rows)
     assert "LeftSemi" in _plan(found)
     assert sorted((str(r["id"]), r["copies"]) for r in found.collect()) == [("None", 2), ("a", 2)]
+
+
+def test_term_search_upper_cases_a_name_once_for_all_terms(spark, sf0001):
+    found = feed.matching_terms(TableSource(spark, sf0001)("vacancy_feed"), "SQL, sql, Python")
+    assert "lambda" not in _plan(found)
+    assert found.agg({"n_terms": "max"}).first()[0] <= 2
