@@ -18,14 +18,30 @@ _EXPANDING = "".join(c for c in map(chr, range(1 << 16)) if not 0xD800 <= ord(c)
 _STAND_INS = "".join(chr(0xE000 + _EXPANDING.find(_one_upper(c))) if _one_upper(c) in _EXPANDING else _one_upper(c) for c in _EXPANDING)
 
 
+def _ranges(chars: str, gap: int = 16) -> str:
+    """A few character ranges that cover `chars`, and may cover others close to them."""
+    runs: list[list[str]] = []
+    for c in sorted(chars):
+        if runs and ord(c) - ord(runs[-1][1]) <= gap:
+            runs[-1][1] = c
+        else:
+            runs.append([c, c])
+    return "".join(f"{first}-{last}" for first, last in runs)
+
+
+# Decides which texts are translated.  A class of single characters tries each in turn on
+# every letter of a text, which costs far more than translating a few texts in vain.
+_MAY_EXPAND = f"[{_ranges(_EXPANDING)}]"
+
+
 def simple_upper(x) -> Column:
     """A text column under Unicode's simple upper-case mapping, for comparing texts.
 
     Spark's `upper` follows the full mapping, which writes a sharp s as two letters.
-    The characters that it would expand are replaced first, in texts that have any.
+    The characters that it would expand are replaced first, in texts that may have any.
     """
     text = _c(x)
-    return F.upper(F.when(text.rlike(f"[{_EXPANDING}]"), F.translate(text, _EXPANDING, _STAND_INS)).otherwise(text))
+    return F.upper(F.when(text.rlike(_MAY_EXPAND), F.translate(text, _EXPANDING, _STAND_INS)).otherwise(text))
 
 
 def matches_like(text, keyword: str) -> Column:

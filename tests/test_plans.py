@@ -3,9 +3,11 @@ single-partition exchange where the data is per-key (windows over the history,
 the loads, grouped reports)."""
 
 import os
+import re
 
 import pytest
 
+from jobmart.functions import text
 from jobmart.operators import integrity, scd2
 from jobmart.plans import dimensions, feed, history, loads, reports
 from jobmart.sources import TableSource
@@ -110,3 +112,8 @@ def test_term_search_upper_cases_a_name_once_for_all_terms(spark, sf0001):
     found = feed.matching_terms(TableSource(spark, sf0001)("vacancy_feed"), "SQL, sql, Python")
     assert "lambda" not in _plan(found)
     assert found.agg({"n_terms": "max"}).first()[0] <= 2
+
+
+def test_few_ranges_cover_every_character_that_upper_expands():
+    assert all(re.fullmatch(text._MAY_EXPAND, c) for c in text._EXPANDING)
+    assert text._MAY_EXPAND.count("-") < 20
