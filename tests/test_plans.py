@@ -6,6 +6,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobmart.functions import text
 from jobmart.operators import integrity, scd2
@@ -77,6 +78,37 @@ def test_checking_references_shuffles_no_feed_rows(spark, sf0001):
     _assert_rows_stay_in_place(spark, lambda: _plan(loads.checked_vacancies(t("vacancy_feed"), *loads.stored_keys(t))))
 
 
+def test_doubtful_references_above_the_broadcast_limit_shuffle_no_feed_rows(spark, sf0001):
+    t = TableSource(spark, sf0001)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(loads.checked_vacancies(t("vacancy_feed"), *loads.stored_keys(t)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") >= 3 and "SortMergeJoin" not in plan
+
+
+def test_many_doubtful_references_meet_only_rows_that_may_have_them(spark, monkeypatch):
+    keys = spark.sql("SELECT 'k' || id AS key, CASE WHEN id % 7 = 0 THEN TIMESTAMP_NTZ'2024-03-03 05:00:00' END AS since FROM range(0, 3000, 2)")
+    rows = spark.sql("SELECT id, CASE WHEN id % 10 > 0 THEN 'k' || id % 3000 END AS k, "
+                     "TIMESTAMP_NTZ'2024-03-02 06:00:00' + make_interval(0, 0, 0, id % 3) AS load_ts FROM range(9000)")
+    flagged = lambda: integrity.flag_references(rows, {"employer": ("k", keys)}, {"employer": "ok"}, "load_ts")
+    at_once = sorted(map(tuple, flagged().collect()))
+    monkeypatch.setattr(integrity, "FEW_REFERENCES", 10)
+    assert sorted(map(tuple, flagged().collect())) == at_once
+    late = lambda n, day: n % 7 == 0 and day == 2
+    assert [r[-1] for r in at_once] == [
+        k is None or (int(k[1:]) % 2 == 0 and not late(int(k[1:]), at.day)) for _, k, at, _ in at_once]
+
+    found = integrity.doubtful_references(rows, {"employer": ("k", keys)}, "load_ts")
+    bits = integrity.reference_filter(found, 2000).scalar()
+    let_through = rows.where(integrity._may_be_held(bits, 2000, "employer", "k"))
+    held = rows.join(found, F.concat(F.lit("employer:"), "k") == F.col("reference"), "left_semi")
+    assert held.join(let_through, "id", "left_anti").count() == 0
+    assert let_through.count() < 1.05 * held.count()
+
+
 def test_a_key_available_before_its_first_use_is_not_doubtful(spark):
     keys = spark.sql("SELECT * FROM VALUES ('a', TIMESTAMP_NTZ'2024-03-01 05:00:00'), ('b', TIMESTAMP_NTZ'2024-03-03 05:00:00') t(key, since)")
     rows = spark.sql("SELECT k, TIMESTAMP_NTZ'2024-03-02 06:00:00' AS load_ts FROM VALUES ('a'), ('b'), ('c') t(k)")
