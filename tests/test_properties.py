@@ -96,3 +96,4 @@ def test_laws(spark, extracts):
         vs.sort(key=lambda r: r.valid_from_dttm)
         assert sum(r.valid_to_dttm == OPEN for r in vs) == 1
         assert all(a.valid_to_dttm == b.valid_from_dttm for a, b in zip(vs, vs[1:]))
+    hist.unpersist()
