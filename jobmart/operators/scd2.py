@@ -29,17 +29,20 @@ the extract's load time, keeping (key, start) unique.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from jobmart.config import CLOSE_DELAY
-from jobmart.functions import open_end
+from jobmart.functions import audit_date, ntz, open_end, surrogate_key
 from jobmart.schemas import TRACKED_COMPAT, TRACKED_STRICT, VACANCY_COLUMNS
 
 ORDER = ["search_text", "page", "position"]
 KEY = "vacancy_rk"
 _CLOSE_US = int(CLOSE_DELAY.total_seconds() * 1_000_000)
+#: Makes every int positive, and ten digits are then enough for it.
+_INT_SHIFT, _PLACES = 2**31 + 1, Decimal(10**10)
 
 
 def _plus_us(ts: Column, us) -> Column:
@@ -53,11 +56,35 @@ def _starts(new_rows: DataFrame) -> DataFrame:
     return new_rows.withColumn("valid_from_dttm", _plus_us(F.col("load_ts"), k))
 
 
+def _sent_at() -> Column:
+    """load_ts, page and position as one number that sorts as they do, NULLs first."""
+    seconds = (F.col("load_ts") - ntz("1970-01-01 00:00:00")).cast("interval second").cast("decimal(18,6)")
+    micros = (seconds * F.lit(1_000_000)).cast("decimal(18,0)")
+    page, position = (F.coalesce(F.col(c).cast("long") + _INT_SHIFT, F.lit(0)).cast("decimal(10,0)") for c in ("page", "position"))
+    return micros * F.lit(_PLACES * _PLACES) + page * F.lit(_PLACES) + position
+
+
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Of accepted feed rows that differ only in when and where on the result pages they were sent, the first.
+
+    The smallest number is found while rows are read, in a hash table; for the smallest
+    struct Spark would sort the whole feed first, on disk where memory is short.  The key
+    and the day follow from other columns, so they are added afterwards.
+    """
+    same = [*(c for c in TRACKED_COMPAT if c != KEY), "source", "employer_rk", "search_text"]
+    first = rows.groupBy(*same).agg(F.min("load_ts").alias("load_ts"), F.min(_sent_at()).alias("_sent_at")).withColumns(
+        {KEY: surrogate_key("vacancy_id"), "processed_dt": audit_date("load_ts")})
+    place = F.pmod("_sent_at", F.lit(_PLACES * _PLACES))
+    page, position = F.floor(place / F.lit(_PLACES)), F.pmod(place, F.lit(_PLACES))
+    return first.withColumns({name: (F.nullif(n.cast("long"), F.lit(0)) - _INT_SHIFT).cast("int")
+                              for name, n in (("page", page), ("position", position))}).drop("_sent_at")
+
+
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Of accepted feed rows, the first of each tracked state: all that `apply_compat` needs."""
     rest = [c for c in VACANCY_COLUMNS if c not in TRACKED_COMPAT and c not in ("valid_from_dttm", "valid_to_dttm")]
     first = F.min(F.struct("load_ts", *ORDER, *rest)).alias("_first")
-    return rows.groupBy(*TRACKED_COMPAT).agg(first).select(*TRACKED_COMPAT, "_first.*")
+    return without_repeats(rows).groupBy(*TRACKED_COMPAT).agg(first).select(*TRACKED_COMPAT, "_first.*")
 
 
 @dataclass
@@ -75,43 +102,20 @@ def apply_compat(history: DataFrame, rows: DataFrame, extracts: DataFrame) -> Sc
     load_ts, search_text, page, position.  `extracts`: one row per extract
     (`load_ts`), including extracts whose rows were all rejected.
     """
-    tracked = TRACKED_COMPAT
-    payload = [c for c in VACANCY_COLUMNS if c not in tracked and c not in ("valid_from_dttm", "valid_to_dttm")]
-    stored_states = history.select(*tracked, F.lit(True).alias("_stored"), F.lit(None).alias("_first"))
-    first = F.struct(
-        "load_ts", *ORDER, *[F.col(c) for c in payload]
-    )
-    feed_states = rows.select(*tracked, F.lit(False).alias("_stored"), first.alias("_first"))
-    states = (
-        stored_states.unionByName(feed_states, allowMissingColumns=False)
-        .groupBy(*tracked)
-        .agg(F.max("_stored").alias("_stored"), F.min("_first").alias("_first"))
-        .where(~F.col("_stored"))
-    )
-    new_rows = states.select(
-        *tracked,
-        F.col("_first.load_ts").alias("_ext"),
-        *[F.col(f"_first.{c}").alias(c) for c in ORDER],
-        *[F.col(f"_first.{c}").alias(c) for c in payload],
-        # Two states first seen at the same position only happen with copies saved
-        # twice; ordering on the state keeps the numbering deterministic.
-        F.struct(*tracked).alias("_tie"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_from_dttm"),
-        open_end().alias("valid_to_dttm"),
-    )
-    stored_versions = history.select(
-        *VACANCY_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("_ext"),
-        *[F.lit(None).cast(t) for t in ("string", "int", "int")],
-        F.lit(None).cast(new_rows.schema["_tie"].dataType).alias("_tie"),
-    ).toDF(*VACANCY_COLUMNS, "_ext", *ORDER, "_tie")
-    # Versions are few per key (distinct states), so one shuffle by key serves
-    # both the start numbering and the per-key window below.
-    versions = stored_versions.unionByName(new_rows.select(*VACANCY_COLUMNS, "_ext", *ORDER, "_tie")).repartition(KEY)
-    w_new = Window.partitionBy(KEY, "_ext").orderBy(*ORDER, "_tie")
+    payload = [c for c in VACANCY_COLUMNS if c not in TRACKED_COMPAT and c not in ("valid_from_dttm", "valid_to_dttm")]
+    arrived = without_repeats(rows).withColumnRenamed("load_ts", "_ext").withColumn("valid_to_dttm", open_end())
+    # One shuffle by key serves the search for known states, the start numbering and the
+    # windows over a key's versions.
+    versions = history.select(*VACANCY_COLUMNS).unionByName(arrived, allowMissingColumns=True).repartition(KEY)
+    w_state = Window.partitionBy(*TRACKED_COMPAT).orderBy("_ext", *ORDER, *payload)
+    versions = versions.withColumn("_nth", F.row_number().over(w_state)).where(F.col("_ext").isNull() | (F.col("_nth") == 1))
+    # Two states first seen at the same position only happen with copies saved
+    # twice; ordering on the state keeps the numbering deterministic.
+    w_new = Window.partitionBy(KEY, "_ext").orderBy(*ORDER, *TRACKED_COMPAT)
     k = F.row_number().over(w_new) - 1
     versions = versions.withColumn(
         "valid_from_dttm", F.coalesce(F.col("valid_from_dttm"), _plus_us(F.col("_ext"), k))
-    ).drop(*ORDER, "_tie")
+    ).drop(*ORDER, "_nth")
 
     # The first extract's time, as a scalar subquery evaluated once.
     first_extract = extracts.agg(F.min("load_ts")).scalar()

@@ -1,12 +1,16 @@
 """The set-based history loads against a row-at-a-time simulation."""
 
+import datetime as dt
 import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from jobmart.functions import audit_date, surrogate_key
+from jobmart.operators import scd2
 from jobmart.plans import loads
-from jobmart.schemas import VACANCY_COLUMNS
+from jobmart.schemas import VACANCY, VACANCY_COLUMNS
 from jobmart.sources import TableSource
 from tests import bruteforce
 
@@ -95,3 +99,28 @@ def test_changes_per_load_match_row_by_row(spark, data_root, folder):
                  for ts, s in stats.items())
     got = sorted(tuple(r) for r in loads.vacancy_changes_per_load_job(spark, tables_dir).collect())
     assert got == exp
+
+
+def _sent(spark, rows):
+    """Made-up accepted rows of one vacancy, from (load_ts, search_text, page, position, employer)."""
+    row = {"vacancy_id": "1", "source": "HH", "vacancy_name": "Analyst", "vacancy_url": "u"}
+    schema = "load_ts timestamp_ntz, search_text string, page int, position int, employer_rk string"
+    df = spark.createDataFrame(rows, schema).withColumns({c: F.lit(v) for c, v in row.items()})
+    df = df.withColumns({"vacancy_rk": surrogate_key("vacancy_id"), "processed_dt": audit_date("load_ts")})
+    rest = [f for f in VACANCY.fields if f.name not in df.columns and not f.name.startswith("valid_")]
+    return df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in rest})
+
+
+def test_repeats_keep_the_first_time_and_place(spark):
+    early, late = dt.datetime(1969, 3, 31, 2, 30, 0, 1), dt.datetime(2024, 3, 31, 3)
+    low, high = -2**31, 2**31 - 1
+    rows = [(late, "a", None, None, "x"), (early, "a", high, low, "x"), (early, "a", high, high, "x"),
+            (late, "b", 1, 0, "x"), (late, "b", 0, high, "x"), (late, "b", 0, None, "y"), (late, "b", None, 5, "y")]
+    got = {tuple(r) for r in scd2.without_repeats(_sent(spark, rows)).select(
+        "load_ts", "search_text", "page", "position", "employer_rk").collect()}
+    assert got == {(early, "a", high, low, "x"), (late, "b", 0, high, "x"), (late, "b", None, 5, "y")}
+
+
+def test_the_feed_is_not_sorted_before_it_is_reduced(spark):
+    plan = scd2.without_repeats(_sent(spark, [(dt.datetime(2024, 3, 1), "a", 0, 0, "x")]))._jdf.queryExecution().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan.split("== Physical Plan ==")[1]
