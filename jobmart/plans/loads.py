@@ -244,17 +244,16 @@ def changes_per_load(load: VacancyLoad, feed: DataFrame) -> DataFrame:
     """Per extract: rows in, rows rejected, versions inserted and closed, keys new."""
     extracts = feed.groupBy("load_ts").agg(F.count(F.lit(1)).alias("rows_in"))
     rejected = load.rejects.groupBy("load_ts").agg(F.count(F.lit(1)).alias("rows_rejected"))
-    v = load.result.versions
-    inserted = v.where(F.col("_ext").isNotNull()).groupBy(F.col("_ext").alias("load_ts")).agg(
-        F.count(F.lit(1)).alias("versions_inserted"),
-        F.count_distinct(
-            F.when((F.col("_s") == 0) & (F.col("_ext") == F.col("_first_new")), F.col("vacancy_rk"))
-        ).alias("keys_new"),
+    # A vacancy is new once: with the first version that its first extract brought.
+    new = (F.col("_s") == 0) & (F.col("_ext") == F.col("_first_new")) & (F.col("valid_from_dttm") == F.col("_ext"))
+    events = F.array(F.struct(F.col("_ext").alias("load_ts"), F.lit("inserted").alias("event"), new.alias("new")),
+                     F.struct(F.col("_closed_by").alias("load_ts"), F.lit("closed").alias("event"), F.lit(False).alias("new")))
+    changes = load.result.versions.select(F.inline(events)).where(F.col("load_ts").isNotNull()).groupBy("load_ts").agg(
+        F.count_if(F.col("event") == "inserted").alias("versions_inserted"),
+        F.count_if(F.col("event") == "closed").alias("versions_closed"),
+        F.count_if("new").alias("keys_new"),
     )
-    closed = v.where(F.col("_closed_by").isNotNull()).groupBy(F.col("_closed_by").alias("load_ts")).agg(
-        F.count(F.lit(1)).alias("versions_closed")
-    )
-    out = extracts.join(rejected, "load_ts", "left").join(inserted, "load_ts", "left").join(closed, "load_ts", "left")
+    out = extracts.join(rejected, "load_ts", "left").join(changes, "load_ts", "left")
     return out.select(
         "load_ts",
         "rows_in",
