@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from jobmart.llm import byte_pairs, decontamination, near_duplicates, secret_findings, toxicity
+from jobmart.operators.membership import set_apart
 from jobmart.sources.tables import read_table
 from jobmart.storage import TableStore
 
@@ -25,6 +26,13 @@ def numbered(docs: DataFrame, store: TableStore) -> DataFrame:
     return store.write(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "rows")
 
 
+def without(rows: DataFrame, dropped: DataFrame, store: TableStore) -> DataFrame:
+    """The numbered rows but those in `dropped`; the texts of most rows stay where they are."""
+    dropped = store.write(dropped.select("number"), "dropped")
+    maybe, others = set_apart(rows, dropped, ["number"], store, "dropped_filter")
+    return others.unionByName(maybe.join(dropped, "number", "left_anti")).select("row.*")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from the `labels` table, accepts.
 
@@ -42,8 +50,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
         rows.select("number", "row.text"), store, "number", min_percent=SIMILAR_PERCENT, n_bands=SIMILAR_BANDS)
     members = groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id"), "number")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
-    first = members.groupBy("component_id").agg(F.min_by("number", order).alias("number"))
-    return rows.join(first, "number", "left_semi").select("row.*")
+    first = members.groupBy("component_id").agg(F.min_by("number", order).alias("first"), F.count("*").alias("n"))
+    return without(rows, members.join(first.filter("n > 1"), "component_id").filter("number != first"), store)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,7 +60,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     store = TableStore.for_job(spark, "contamination")
     rows = numbered(docs, store)
     found = decontamination.find_contamination(rows.select("number", "row.text"), benchmark, store, id_col="number")
-    return rows.join(found.filter("contaminated").select(F.col("doc_id").alias("number")), "number", "left_anti").select("row.*")
+    return without(rows, found.filter("contaminated").select(F.col("doc_id").alias("number")), store)
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

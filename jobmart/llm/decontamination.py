@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from jobmart.operators.membership import set_apart
 from jobmart.sources.tables import read_table
 from jobmart.storage import TableStore
 
@@ -107,8 +108,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, store: TableStore,
         counted.select("key", "key2", F.explode("prints").alias("print")).join(index, "print", "left_semi")
         .select("key", "key2").distinct(), "suspects",
     )
+    maybe, _ = set_apart(texts, suspects, ["key", "key2"], store, "suspects_filter")
     searched = (
-        texts.join(suspects, ["key", "key2"], "left_semi").groupBy("key", "key2").agg(F.any_value("text").alias("text"))
+        maybe.join(suspects, ["key", "key2"], "left_semi").groupBy("key", "key2").agg(F.any_value("text").alias("text"))
         .select("key", "key2", word_hashes(F.col("text")).alias("words"))
     )
     hits = _passages(searched, [PASSAGE_WORDS, *short]).join(passages, ["length", "passage"])

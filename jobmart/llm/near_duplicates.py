@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from jobmart.llm.byteruns import LOWER_CASE, WHITE_SPACE, mix, run_hashes, text_blocks, word_hashes, words
 from jobmart.llm.components import connected_components
+from jobmart.operators.membership import set_apart
 from jobmart.sources.tables import read_table
 from jobmart.storage import TableStore
 
@@ -203,9 +204,9 @@ def near_duplicate_groups(docs: DataFrame, store: TableStore, id_col: str = "doc
     )
     together = store.write(together, "together")
 
-    sets = rows.join(together.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _full_sets, "doc_id long, shingles binary"
-    )
+    compared = store.write(together.select("doc_id").distinct(), "compared")
+    maybe, _ = set_apart(rows, compared, ["doc_id"], store, "compared_filter")
+    sets = maybe.join(compared, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary")
     blocks = together.groupBy("hub").agg(
         F.ceil(F.greatest(F.count("*") / TILE_DOCUMENTS, F.sum("n_shingles") / TILE_SHINGLES)).cast("int").alias("blocks")
     )

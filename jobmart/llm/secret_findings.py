@@ -12,6 +12,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from jobmart.operators.membership import set_apart
 from jobmart.sources.tables import read_table
 from jobmart.storage import TableStore
 
@@ -207,12 +208,15 @@ def without_secrets(docs: DataFrame, judged: DataFrame) -> DataFrame:
     listed = judged.filter("secret").groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct((-F.length("value")).alias("order"), "value"))).alias("secrets")
     )
+    store = TableStore.for_job(docs.sparkSession, "without_secrets")
+    listed = store.write(listed, "listed")
+    maybe, others = set_apart(docs, listed, ["doc_id"], store, "filter")
     clean = F.aggregate("found.secrets", F.col("docs.text"), lambda t, s: F.when(
         F.length(s["value"]) >= MIN_LENGTH, F.replace(t, s["value"], F.lit(REPLACEMENT))
     ).otherwise(F.regexp_replace(t, F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), s["value"], F.lit(r"\E(?![A-Za-z0-9])")), F.lit(REPLACEMENT))))
-    joined = docs.alias("docs").join(listed.alias("found"), F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")), "left")
+    joined = maybe.alias("docs").join(listed.alias("found"), F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")), "left")
     text = F.when(F.col("found.secrets").isNull(), F.col("docs.text")).otherwise(clean).alias("text")
-    return joined.select(*[text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns])
+    return others.unionByName(joined.select(*[text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns]))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,12 +19,11 @@ from jobmart.config import (
     VACANCY_URL_MAX,
 )
 from jobmart.functions import fits_length, is_int_text
+from jobmart.operators.membership import FILTER_WORDS, may_be_held, reference_filter
 from jobmart.storage import TableStore
 
 #: So many references of a kind are sent to all tasks as they are: about 16 MB of memory.
 FEW_REFERENCES = 100_000
-#: Most numbers of 64 bits in the filter for more of them: 2 MB.  With two million references it still holds back 88 of 100 others.
-FILTER_WORDS = 1 << 18
 
 
 def reasons_column(checks: list[tuple[str, Column]]) -> Column:
@@ -91,26 +90,8 @@ def _kind_of(reference: str) -> Column:
     return F.substring_index(reference, ":", 1)
 
 
-def _place_and_bit(reference: Column, words: int) -> tuple[Column, Column]:
-    spread = F.xxhash64(reference)
-    return F.pmod(spread, F.lit(words)).cast("int"), F.pmod(F.shiftright(spread, 32), F.lit(64)).cast("int")
-
-
-def reference_filter(references: DataFrame, words: int) -> DataFrame:
-    """One row with an array of `words` numbers, in which each value of the column
-    `reference` sets one bit."""
-    place, bit = _place_and_bit(F.col("reference"), words)
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    held = references.select(place.alias("place"), F.call_function("shiftleft", one, bit).alias("bits"))
-    empty = references.sparkSession.range(words).select(F.col("id").cast("int").alias("place"), zero.alias("bits"))
-    numbers = held.unionByName(empty).groupBy("place").agg(F.bit_or("bits").alias("bits"))
-    return numbers.agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "bits"))), lambda n: n["bits"]).alias("words"))
-
-
 def _may_be_held(bits: Column, words: int, kind: str, ref: str) -> Column:
-    """Whether the filter may hold a reference: true for all that it holds, and for few others."""
-    place, bit = _place_and_bit(_reference(F.lit(kind), ref), words)
-    return F.getbit(F.get(bits, place), bit) == 1
+    return may_be_held(bits, words, _reference(F.lit(kind), ref))
 
 
 def _flag_known(rows: DataFrame, doubtful: DataFrame, kind: str, ref: str, flag: str, at: str | None) -> DataFrame:
