@@ -110,9 +110,8 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, values, bounds in shingle_sets(batch.column(1)):
             sets = [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, len(sets)), pa.array(sets, pa.binary())], ["doc_id", "shingles"]
-            )
+            same = [batch.column(i).slice(first, len(sets)) for i in (0, 2)]
+            yield pa.RecordBatch.from_arrays([*same, pa.array(sets, pa.binary())], ["doc_id", "groups", "shingles"])
 
 
 def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -204,16 +203,18 @@ def near_duplicate_groups(docs: DataFrame, store: TableStore, id_col: str = "doc
     )
     together = store.write(together, "together")
 
-    compared = store.write(together.select("doc_id").distinct(), "compared")
-    maybe, _ = set_apart(rows, compared, ["doc_id"], store, "compared_filter")
-    sets = maybe.join(compared, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary")
     blocks = together.groupBy("hub").agg(
         F.ceil(F.greatest(F.count("*") / TILE_DOCUMENTS, F.sum("n_shingles") / TILE_SHINGLES)).cast("int").alias("blocks")
     )
+    # Texts meet a document's groups, one for each band at most, so that its set is only sent to the tiles.
+    groups = together.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    groups = store.write(groups.groupBy("doc_id").agg(F.collect_list(F.struct("hub", "blocks", "block")).alias("groups")), "groups")
+    maybe, _ = set_apart(rows, groups, ["doc_id"], store, "groups_filter")
+    sets = maybe.join(groups, "doc_id").select("doc_id", "text", "groups").mapInArrow(
+        _full_sets, "doc_id long, groups array<struct<hub: long, blocks: int, block: int>>, shingles binary"
+    )
     edges = (
-        together.join(blocks, "hub")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-        .join(sets, "doc_id")
+        sets.select("doc_id", "shingles", F.inline("groups"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("hub", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("col"),
                 "block", "doc_id", "shingles")
