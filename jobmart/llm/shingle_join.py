@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from jobmart.llm.byteruns import LOWER_CASE, WHITE_SPACE, mix, run_hashes, text_blocks, word_hashes, words
 from jobmart.llm.components import connected_components
+from jobmart.operators.membership import set_apart
 from jobmart.sources.tables import read_table
 from jobmart.storage import TableStore, released_shuffles
 
@@ -212,14 +213,16 @@ def _set_rows(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(tiles, pa.int64()), pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["tile", "set_id", "shingles"])
 
 
-def _sets_of(needed: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+def _sets_of(needed: DataFrame, texts: DataFrame, sketches: DataFrame, store: TableStore, name: str) -> DataFrame:
     """The shingles of the sets that each tile needs (`tile`, `set_id`), read from one document each.
 
     There may be more sets than asked for, and repeated ones, where rows repeat an id."""
     tiles = needed.groupBy("set_id").agg(F.collect_set("tile").alias("tiles"))
     docs = sketches.join(tiles.select("set_id"), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     placed = docs.join(tiles, "set_id").groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("tiles"))).alias("tiles"))
-    return texts.join(placed, "doc_id").select("text", "tiles").mapInArrow(_full_sets, "tile long, set_id long, shingles binary")
+    placed = store.write(placed, f"{name}_documents")
+    maybe, _ = set_apart(texts, placed, ["doc_id"], store, f"{name}_filter")
+    return maybe.join(placed, "doc_id").select("text", "tiles").mapInArrow(_full_sets, "tile long, set_id long, shingles binary")
 
 
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,7 +262,7 @@ def compare(pairs: DataFrame, blocks: DataFrame, texts: DataFrame, sketches: Dat
     tiled = pairs.join(side[0], "a").join(side[1], "b").select(F.xxhash64("a_block", "b_block").alias("tile"), "a", "b")
     tiled = store.write(tiled, f"{name}_pairs")
     needed = tiled.select("tile", F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = _sets_of(needed, texts, sketches).select("tile", F.col("set_id").alias("a"), F.lit(None).cast("long").alias("b"), "shingles")
+    sets = _sets_of(needed, texts, sketches, store, name).select("tile", F.col("set_id").alias("a"), F.lit(None).cast("long").alias("b"), "shingles")
     dealt = sets.unionByName(tiled.withColumn("shingles", F.lit(None).cast("binary")))
     dealt = dealt.repartition("tile").sortWithinPartitions("tile", F.col("b").asc_nulls_first())
     found = dealt.mapInArrow(_common, "a long, b long, common long, sizes long")
@@ -332,11 +335,11 @@ def _subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (sets, sizes, kept, subsets)], ["set_id", "size", "kept", "subset"])
 
 
-def _subset_links(texts: DataFrame, sketches: DataFrame, boundary: int) -> DataFrame:
+def _subset_links(texts: DataFrame, sketches: DataFrame, store: TableStore, boundary: int) -> DataFrame:
     """Links between small sets: of those with a subset in common, each with the smallest."""
     small = sketches.filter(F.col("n_shingles") <= boundary).select(F.lit(0).cast("long").alias("tile"), "set_id").distinct()
     # A text that only shares its id with a small one may be long.
-    sets = _sets_of(small, texts, sketches).filter(F.length("shingles") <= 8 * boundary)
+    sets = _sets_of(small, texts, sketches, store, "small").filter(F.length("shingles") <= 8 * boundary)
     listed = sets.select("set_id", "shingles").mapInArrow(_subsets, "set_id long, size long, kept long, subset long")
     smallest = listed.groupBy("subset", "kept").agg(F.min(F.struct("size", "set_id")).alias("first"), F.count("*").alias("n"))
     pairs = listed.join(smallest.filter("n > 1"), ["subset", "kept"]).filter(F.col("set_id") != F.col("first.set_id"))
@@ -391,7 +394,7 @@ def similar_document_groups(docs: DataFrame, store: TableStore, id_col: str = "d
         boundary = cheapest_boundary(dict(map(tuple, sizes.collect())), dict(map(tuple, read.collect())))
     links = _list_links(live, texts, named, store, boundary)
     if boundary:
-        links = links.unionByName(_subset_links(texts, named, boundary))
+        links = links.unionByName(_subset_links(texts, named, store, boundary))
     parents = connected_components(links, store)
     sets = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(parents, F.col("set_id") == F.col("node"), "left")
     sets = store.write(sets.select("set_id", "doc_id", F.coalesce("parent", "set_id").alias("root")), "sets")
