@@ -43,6 +43,8 @@ KEY = "vacancy_rk"
 _CLOSE_US = int(CLOSE_DELAY.total_seconds() * 1_000_000)
 #: Makes every int positive, and ten digits are then enough for it.
 _INT_SHIFT, _PLACES = 2**31 + 1, Decimal(10**10)
+#: Keys that follow from ids in the feed.  The ids are much shorter, so they are shuffled instead.
+FEED_IDS = {"employer_rk": "_employer_id", "currency_rk": "_currency", "location_rk": "_area_id"}
 
 
 def _plus_us(ts: Column, us) -> Column:
@@ -64,14 +66,27 @@ def _sent_at() -> Column:
     return micros * F.lit(_PLACES * _PLACES) + page * F.lit(_PLACES) + position
 
 
+def _with_keys(rows: DataFrame) -> DataFrame:
+    """Puts keys in the place of the feed's ids, where rows carry those."""
+    ids = {key: i for key, i in FEED_IDS.items() if i in rows.columns}
+    stored = {key: [F.col(key)] if key in rows.columns else [] for key in ids}
+    return rows.withColumns({key: F.coalesce(*stored[key], surrogate_key(i)) for key, i in ids.items()}).drop(*ids.values())
+
+
 def without_repeats(rows: DataFrame) -> DataFrame:
-    """Of accepted feed rows that differ only in when and where on the result pages they were sent, the first.
+    """Of accepted feed rows that differ only in when and where on the result pages they were sent, the first."""
+    return _with_keys(_first_sent(rows))
+
+
+def _first_sent(rows: DataFrame) -> DataFrame:
+    """The rows of `without_repeats`, with ids in the place of the keys in `FEED_IDS` where the feed has them.
 
     The smallest number is found while rows are read, in a hash table; for the smallest
     struct Spark would sort the whole feed first, on disk where memory is short.  The key
     and the day follow from other columns, so they are added afterwards.
     """
     same = [*(c for c in TRACKED_COMPAT if c != KEY), "source", "employer_rk", "search_text"]
+    same = [i if (i := FEED_IDS.get(c)) in rows.columns else c for c in same]
     first = rows.groupBy(*same).agg(F.min("load_ts").alias("load_ts"), F.min(_sent_at()).alias("_sent_at")).withColumns(
         {KEY: surrogate_key("vacancy_id"), "processed_dt": audit_date("load_ts")})
     place = F.pmod("_sent_at", F.lit(_PLACES * _PLACES))
@@ -103,10 +118,11 @@ def apply_compat(history: DataFrame, rows: DataFrame, extracts: DataFrame) -> Sc
     (`load_ts`), including extracts whose rows were all rejected.
     """
     payload = [c for c in VACANCY_COLUMNS if c not in TRACKED_COMPAT and c not in ("valid_from_dttm", "valid_to_dttm")]
-    arrived = without_repeats(rows).withColumnRenamed("load_ts", "_ext").withColumn("valid_to_dttm", open_end())
+    arrived = _first_sent(rows).withColumnRenamed("load_ts", "_ext").withColumn("valid_to_dttm", open_end())
     # One shuffle by key serves the search for known states, the start numbering and the
     # windows over a key's versions.
     versions = history.select(*VACANCY_COLUMNS).unionByName(arrived, allowMissingColumns=True).repartition(KEY)
+    versions = _with_keys(versions)
     w_state = Window.partitionBy(*TRACKED_COMPAT).orderBy("_ext", *ORDER, *payload)
     versions = versions.withColumn("_nth", F.row_number().over(w_state)).where(F.col("_ext").isNull() | (F.col("_nth") == 1))
     # Two states first seen at the same position only happen with copies saved

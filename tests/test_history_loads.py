@@ -124,3 +124,14 @@ def test_repeats_keep_the_first_time_and_place(spark):
 def test_the_feed_is_not_sorted_before_it_is_reduced(spark):
     plan = scd2.without_repeats(_sent(spark, [(dt.datetime(2024, 3, 1), "a", 0, 0, "x")]))._jdf.queryExecution().toString()
     assert "HashAggregate" in plan and "Sort" not in plan.split("== Physical Plan ==")[1]
+
+
+def test_the_feeds_ids_are_shuffled_in_the_place_of_their_keys(spark):
+    sent = _sent(spark, [(dt.datetime(2024, 3, 1), "a", 0, 0, None)]).withColumns(
+        {"_employer_id": F.lit("7"), "_currency": F.lit(None).cast("string"), "_area_id": F.lit("9")})
+    sent = sent.withColumns({"employer_rk": surrogate_key("_employer_id"), "location_rk": surrogate_key("_area_id")})
+    keys = ["employer_rk", "currency_rk", "location_rk"]
+    result = scd2.apply_compat(spark.createDataFrame(sent.limit(0).collect(), VACANCY), sent, sent.select("load_ts")).history
+    assert result.select(*keys).collect() == sent.select(*keys).collect()
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.find("md5(") < plan.find("RepartitionByExpression")
