employer_moves: the strict history load shuffles feed rows twice, not four times

Symptom: employer_moves shuffled 807 MB for 0.06 GB of input, most of it in the strict history load.
Evidence: Each feed row was shuffled with its extract, again for the last state of each extract, and that state went to its vacancy and back to its extract.
Fix: Rows that repeat the one before them in their extract are dropped after the first shuffle, and one shuffle by vacancy serves all later comparisons, together with the stored versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1269 -> 834 s, shuffle 9.96 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.85 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 506 -> 369 MB; at 6 GB of input CPU 6018 -> 4221 s, shuffle 61.29 -> 22.25 GB, spill 0.00 -> 0.00 GB, read 11.60 -> 8.30 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 843 -> 407 MB.

@@ -17,10 +17,11 @@ compat   A row becomes a version when no earlier row or stored version of its
          therefore closed at most once, at a moment read off its neighbours.
 
 strict   A row becomes a version when it differs from its key's previous row
-         (the stored current version comes first).  Rows are compared inside
-         each (key, extract) and the first row of an extract against the last
-         row of the previous one, so a key that fills many extracts is spread
-         over as many tasks.  Every version ends where its successor starts.
+         (the stored current version comes first).  Rows are first compared
+         inside each (key, extract), so a key with many rows is spread over as
+         many tasks as it fills extracts.  Only rows that differ from the one
+         before, and each extract's first, go on to be compared across extracts.
+         Every version ends where its successor starts.
 
 The k-th new version of a key within one extract starts k microseconds after
 the extract's load time, keeping (key, start) unique.
@@ -51,13 +52,6 @@ def _plus_us(ts: Column, us) -> Column:
     return F.timestamp_add("MICROSECOND", us if isinstance(us, Column) else F.lit(us), ts)
 
 
-def _starts(new_rows: DataFrame) -> DataFrame:
-    """valid_from = load_ts + k µs for the k-th new version of a key in an extract."""
-    w = Window.partitionBy(KEY, "load_ts").orderBy(*ORDER, "_tie")
-    k = F.row_number().over(w) - 1
-    return new_rows.withColumn("valid_from_dttm", _plus_us(F.col("load_ts"), k))
-
-
 def _sent_at() -> Column:
     """load_ts, page and position as one number that sorts as they do, NULLs first."""
     seconds = (F.col("load_ts") - ntz("1970-01-01 00:00:00")).cast("interval second").cast("decimal(18,6)")
@@ -175,45 +169,32 @@ def apply_compat(history: DataFrame, rows: DataFrame, extracts: DataFrame) -> Sc
 def apply_strict(history: DataFrame, rows: DataFrame) -> Scd2Result:
     """Apply accepted feed rows with the strict rule (employer tracked, each row
     compared with its key's previous row, versions end at the successor's start)."""
-    tracked = TRACKED_STRICT
-    payload = [c for c in VACANCY_COLUMNS if c not in tracked and c not in ("valid_from_dttm", "valid_to_dttm")]
-    state = F.struct(*tracked)
-    order = F.struct(*ORDER, state)
-
+    payload = [c for c in VACANCY_COLUMNS if c not in TRACKED_STRICT and c not in ("valid_from_dttm", "valid_to_dttm")]
     # The tracked columns travel once, inside the state.
-    r = rows.select(KEY, "load_ts", *ORDER, *payload, state.alias("_state"))
-    w_in = Window.partitionBy(KEY, "load_ts").orderBy(*ORDER, "_state")
-    r = r.withColumn("_prev", F.lag("_state").over(w_in)).withColumn("_rn", F.row_number().over(w_in))
-
-    groups = r.groupBy(KEY, "load_ts").agg(F.max_by("_state", F.struct(*ORDER, "_state")).alias("_last"))
-    latest_stored = (
-        history.groupBy(KEY)
-        .agg(F.max_by(state, F.col("valid_from_dttm")).alias("_last"))
-        .select(KEY, F.lit(None).cast("timestamp_ntz").alias("load_ts"), "_last")
+    state = F.struct(*TRACKED_STRICT).alias("_state")
+    differs = ~F.col("_state").eqNullSafe(F.col("_before"))
+
+    # Leaving out rows that repeat the one before them does not alter what later rows follow.
+    in_extract = Window.partitionBy(KEY, "load_ts").orderBy(*ORDER, "_state")
+    arrived = (
+        rows.select(KEY, "load_ts", *ORDER, *payload, state)
+        .withColumns({"_before": F.lag("_state").over(in_extract), "_nth": F.row_number().over(in_extract)})
+        .where(differs)
+        .select(KEY, F.col("load_ts").alias("_ext"), "_nth", *payload, "_state")
     )
-    w_grp = Window.partitionBy(KEY).orderBy(F.col("load_ts").asc_nulls_first())
-    boundaries = (
-        groups.unionByName(latest_stored)
-        .withColumn("_before", F.lag("_last").over(w_grp))
-        .where(F.col("load_ts").isNotNull())
-        .select(KEY, "load_ts", "_before")
-    )
-    # Every row meets its extract's boundary in one join on (key, extract), the
-    # partitioning the window above already gave the rows; the first row of an
-    # extract compares with the previous extract's last state, the others with
-    # their predecessor.
-    seq = r.join(boundaries, [KEY, "load_ts"], "left").withColumn(
-        "_prev", F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_prev"))
-    )
-    changed = seq.where(~F.col("_state").eqNullSafe(F.col("_prev"))).select(
-        "load_ts", *ORDER, *payload, "_state.*", F.col("_state").alias("_tie"))
-
-    new_versions = _starts(changed).select(
-        *[c for c in VACANCY_COLUMNS if c != "valid_to_dttm"], F.col("load_ts").alias("_ext")
+    # Stored versions come first; without a start, none is the latest.
+    has_start = F.when(F.col("valid_from_dttm").isNotNull(), 0)
+    stored = history.select(KEY, "valid_from_dttm", has_start.alias("_nth"), *payload, state)
+    # One shuffle by key serves all windows from here on.
+    in_time = Window.partitionBy(KEY).orderBy("_ext", "_nth", "valid_from_dttm")
+    versions = (
+        stored.unionByName(arrived, allowMissingColumns=True)
+        .withColumns({"_before": F.lag("_state").over(in_time), "_before_nth": F.lag("_nth").over(in_time)})
+        .where(F.col("_ext").isNull() | F.col("_before_nth").isNull() | differs)
+        .select(KEY, "valid_from_dttm", "_ext", "_nth", *payload, *(f"_state.{c}" for c in TRACKED_STRICT if c != KEY))
     )
-    stored_versions = history.select(*[c for c in VACANCY_COLUMNS if c != "valid_to_dttm"],
-                                     F.lit(None).cast("timestamp_ntz").alias("_ext"))
-    versions = stored_versions.unionByName(new_versions)
+    k = F.row_number().over(Window.partitionBy(KEY, "_ext").orderBy("_nth")) - 1
+    versions = versions.withColumn("valid_from_dttm", F.coalesce("valid_from_dttm", _plus_us(F.col("_ext"), k)))
     w = Window.partitionBy(KEY).orderBy("valid_from_dttm")
     v = versions.withColumn("valid_to_dttm", F.coalesce(F.lead("valid_from_dttm").over(w), open_end()))
     versions_out = v.select(*VACANCY_COLUMNS, "_ext")

@@ -135,3 +135,17 @@ def test_the_feeds_ids_are_shuffled_in_the_place_of_their_keys(spark):
     assert result.select(*keys).collect() == sent.select(*keys).collect()
     plan = result._jdf.queryExecution().optimizedPlan().toString()
     assert -1 < plan.find("md5(") < plan.find("RepartitionByExpression")
+
+
+def test_strict_load_shuffles_feed_rows_twice_and_keeps_every_change(spark):
+    first, second = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)
+    sent = _sent(spark, [(first, "a", 0, 0, "x"), (first, "a", 0, 0, "x"), (first, "a", 0, 1, "y"), (first, "a", None, 2, "y"),
+                         (first, "b", 0, 0, "x"), (second, "a", 0, 0, "x"), (second, "a", 0, 1, None), (second, "a", 0, 1, None)])
+    starts = {"x": dt.datetime(2024, 2, 2), "w": dt.datetime(2024, 2, 1), "y": None}
+    stored = spark.createDataFrame([{**sent.first().asDict(), "employer_rk": e, "valid_from_dttm": at} for e, at in starts.items()], VACANCY)
+    result = scd2.apply_strict(stored, sent).history
+    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    us = dt.timedelta(microseconds=1)
+    got = sorted(((r["valid_from_dttm"], r["employer_rk"]) for r in result.collect()), key=str)
+    assert got == sorted([(None, "y"), (starts["w"], "w"), (starts["x"], "x"), (first, "y"), (first + us, "x"),
+                          (first + 2 * us, "y"), (first + 3 * us, "x"), (second, None)], key=str)
