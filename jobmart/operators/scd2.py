load_vacancies_strict: the history load shuffles ids instead of keys

Symptom: load_vacancies_strict shuffled 270 MB for 0.05 GB of input.
Evidence: Each feed row carried four keys through two shuffles. They are checksums of 32 characters that do not compress; the ids they are made of are short.
Fix: Employer, currency and location ids travel through both shuffles and the vacancy id through the first; the keys are made afterwards, so ties are still ordered by key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 823 -> 620 s, shuffle 7.37 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.65 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 506 -> 357 MB; at 6 GB of input CPU 4603 -> 3119 s, shuffle 45.60 -> 11.92 GB, spill 0.00 -> 0.00 GB, read 9.16 -> 6.45 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 843 -> 285 MB; with hot keys, at 1 GB of input CPU 1068 -> 618 s, shuffle 7.61 -> 1.72 GB, spill 0.02 -> 0.16 GB, read 0.97 -> 0.73 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 638 -> 1342 MB.

@@ -170,28 +170,34 @@ def apply_strict(history: DataFrame, rows: DataFrame) -> Scd2Result:
     """Apply accepted feed rows with the strict rule (employer tracked, each row
     compared with its key's previous row, versions end at the successor's start)."""
     payload = [c for c in VACANCY_COLUMNS if c not in TRACKED_STRICT and c not in ("valid_from_dttm", "valid_to_dttm")]
-    # The tracked columns travel once, inside the state.
-    state = F.struct(*TRACKED_STRICT).alias("_state")
+    tracked = [c for c in TRACKED_STRICT if c != KEY]  # only rows of one key are compared
+    ids = {key: i for key, i in FEED_IDS.items() if i in rows.columns}
+    short = [ids.get(c, c) for c in tracked]  # ids are shuffled in the place of their keys
+    state = F.struct(*tracked).alias("_state")
     differs = ~F.col("_state").eqNullSafe(F.col("_before"))
 
     # Leaving out rows that repeat the one before them does not alter what later rows follow.
-    in_extract = Window.partitionBy(KEY, "load_ts").orderBy(*ORDER, "_state")
+    in_extract = Window.partitionBy("vacancy_id", "load_ts").orderBy(*ORDER, "_state")
+    sent = rows.select("load_ts", *ORDER, *payload, *short).repartition("vacancy_id", "load_ts")
     arrived = (
-        rows.select(KEY, "load_ts", *ORDER, *payload, state)
+        sent.withColumns({key: surrogate_key(i) for key, i in ids.items()})
+        .select("vacancy_id", "load_ts", *ORDER, *payload, *ids.values(), state)
         .withColumns({"_before": F.lag("_state").over(in_extract), "_nth": F.row_number().over(in_extract)})
         .where(differs)
-        .select(KEY, F.col("load_ts").alias("_ext"), "_nth", *payload, "_state")
+        .select(surrogate_key("vacancy_id").alias(KEY), F.col("load_ts").alias("_ext"), "_nth", *payload, *ids.values(),
+                *(f"_state.{c}" for c in tracked if c not in ids))
     )
     # Stored versions come first; without a start, none is the latest.
     has_start = F.when(F.col("valid_from_dttm").isNotNull(), 0)
-    stored = history.select(KEY, "valid_from_dttm", has_start.alias("_nth"), *payload, state)
+    stored = history.select(KEY, "valid_from_dttm", has_start.alias("_nth"), *payload, *tracked)
     # One shuffle by key serves all windows from here on.
     in_time = Window.partitionBy(KEY).orderBy("_ext", "_nth", "valid_from_dttm")
     versions = (
-        stored.unionByName(arrived, allowMissingColumns=True)
+        _with_keys(stored.unionByName(arrived, allowMissingColumns=True).repartition(KEY))
+        .select(KEY, "valid_from_dttm", "_ext", "_nth", *payload, state)
         .withColumns({"_before": F.lag("_state").over(in_time), "_before_nth": F.lag("_nth").over(in_time)})
         .where(F.col("_ext").isNull() | F.col("_before_nth").isNull() | differs)
-        .select(KEY, "valid_from_dttm", "_ext", "_nth", *payload, *(f"_state.{c}" for c in TRACKED_STRICT if c != KEY))
+        .select(KEY, "valid_from_dttm", "_ext", "_nth", *payload, "_state.*")
     )
     k = F.row_number().over(Window.partitionBy(KEY, "_ext").orderBy("_nth")) - 1
     versions = versions.withColumn("valid_from_dttm", F.coalesce("valid_from_dttm", _plus_us(F.col("_ext"), k)))

@@ -141,6 +141,7 @@ def test_strict_load_shuffles_feed_rows_twice_and_keeps_every_change(spark):
     first, second = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)
     sent = _sent(spark, [(first, "a", 0, 0, "x"), (first, "a", 0, 0, "x"), (first, "a", 0, 1, "y"), (first, "a", None, 2, "y"),
                          (first, "b", 0, 0, "x"), (second, "a", 0, 0, "x"), (second, "a", 0, 1, None), (second, "a", 0, 1, None)])
+    sent = spark.createDataFrame(sent.collect(), sent.schema)  # columns instead of literals, as in a stored feed
     starts = {"x": dt.datetime(2024, 2, 2), "w": dt.datetime(2024, 2, 1), "y": None}
     stored = spark.createDataFrame([{**sent.first().asDict(), "employer_rk": e, "valid_from_dttm": at} for e, at in starts.items()], VACANCY)
     result = scd2.apply_strict(stored, sent).history
@@ -149,3 +150,13 @@ def test_strict_load_shuffles_feed_rows_twice_and_keeps_every_change(spark):
     got = sorted(((r["valid_from_dttm"], r["employer_rk"]) for r in result.collect()), key=str)
     assert got == sorted([(None, "y"), (starts["w"], "w"), (starts["x"], "x"), (first, "y"), (first + us, "x"),
                           (first + 2 * us, "y"), (first + 3 * us, "x"), (second, None)], key=str)
+
+
+def test_strict_load_shuffles_ids_and_orders_rows_of_one_place_by_key(spark):
+    sent = _sent(spark, [(dt.datetime(2024, 3, 1), "a", 0, 0, str(n)) for n in range(6)])
+    sent = sent.withColumnRenamed("employer_rk", "_employer_id").withColumn("employer_rk", surrogate_key("_employer_id"))
+    result = scd2.apply_strict(spark.createDataFrame([], VACANCY), sent).history
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5(" not in plan[plan.rindex("RepartitionByExpression"):]
+    keys = [r[0] for r in result.orderBy("valid_from_dttm").select("employer_rk").collect()]
+    assert keys == sorted(r[0] for r in sent.select("employer_rk").collect())
