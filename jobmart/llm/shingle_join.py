@@ -16,6 +16,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.window import Window
 
 from jobmart.llm.byteruns import LOWER_CASE, WHITE_SPACE, mix, run_hashes, text_blocks, word_hashes, words
 from jobmart.llm.components import connected_components
@@ -274,6 +275,24 @@ def _similar_size(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= MIN_PERCENT * F.greatest(a, b)
 
 
+def _pairs_in_lists(members: DataFrame) -> DataFrame:
+    """Pairs of a list's members that may be linked although its first set does not link both.
+
+    Pairs grow with the square of a list's length.  So the sets of a long list are dealt out
+    in `parts`, each of which meets all others in a task of its own.
+    """
+    limit = 1 - MIN_PERCENT / 100
+    near = F.col("distance") <= 2 * limit + 1e-9
+    apart = members.filter(~F.col("linked")).select(
+        "shingle", F.col("set_id").alias("a"), F.col("size").alias("a_size"), F.pmod(F.xxhash64("set_id"), "parts").alias("part"),
+        F.explode(F.when(near, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))).alias("linked"),
+    )
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    others = members.select("shingle", F.col("set_id").alias("b"), F.col("size").alias("b_size"), "linked", every_part)
+    return apart.join(others, ["shingle", "linked", "part"]).filter(
+        (F.col("linked") & (F.col("a") != F.col("b"))) | (F.col("a") < F.col("b")))
+
+
 def _list_links(live: DataFrame, texts: DataFrame, sketches: DataFrame, store: TableStore, boundary: int) -> DataFrame:
     """Links with at least one large set, or others that connect the same sets.
 
@@ -289,18 +308,10 @@ def _list_links(live: DataFrame, texts: DataFrame, sketches: DataFrame, store: T
     known = first.select(F.col("a").alias("leader"), F.col("b").alias("set_id"), "distance", "linked")
     at_least = 1 - F.least("size", "leader_size") / F.greatest("size", "leader_size")
     members = live.filter(F.col("set_id") != F.col("leader")).join(known, ["leader", "set_id"], "left").select(
-        "shingle", "set_id", "size", F.coalesce("linked", F.lit(False)).alias("linked"), F.coalesce("distance", at_least).alias("distance")
-    )
-    limit = 1 - MIN_PERCENT / 100
-    near = F.col("distance") <= 2 * limit + 1e-9
-    apart = members.filter(~F.col("linked")).select(
-        "shingle", F.col("set_id").alias("a"), F.col("size").alias("a_size"),
-        F.explode(F.when(near, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))).alias("linked"),
+        "shingle", "set_id", "size", F.coalesce("linked", F.lit(False)).alias("linked"), F.coalesce("distance", at_least).alias("distance"),
+        F.ceil(F.col("length") / COMPARED_AT_ONCE).alias("parts"),
     )
-    others = members.select("shingle", F.col("set_id").alias("b"), F.col("size").alias("b_size"), "linked")
-    rest = apart.join(others, ["shingle", "linked"]).filter(
-        (F.col("linked") & (F.col("a") != F.col("b"))) | (F.col("a") < F.col("b"))
-    ).filter((F.greatest("a_size", "b_size") > boundary) & _similar_size("a_size", "b_size"))
+    rest = _pairs_in_lists(members).filter((F.greatest("a_size", "b_size") > boundary) & _similar_size("a_size", "b_size"))
     # Pairs that are left meet in a list for each rare shingle that they have in common, and
     # linked ones have many: all that they must share but what can lie beyond the rare ones.
     largest = F.greatest("a_size", "b_size")
@@ -385,12 +396,13 @@ def similar_document_groups(docs: DataFrame, store: TableStore, id_col: str = "d
     shared = postings.join(lists.filter("leader != last").drop("last"), "shingle")
     shared = store.write(shared.groupBy("shingle", "set_id").agg(F.first("size").alias("size"), F.first("leader").alias("leader")), "shared")
     store.drop("postings")  # by far the largest table here
-    leaders = shared.filter(F.col("set_id") == F.col("leader")).groupBy("leader").agg(F.first("size").alias("leader_size"))
-    live = store.write(shared.join(leaders, "leader"), "lists")
+    # A list holds its first set's size itself; to look it up by set would gather all lists that begin with that set.
+    whole = Window.partitionBy("shingle")
+    leader_size = F.max(F.when(F.col("set_id") == F.col("leader"), F.col("size"))).over(whole)
+    live = store.write(shared.withColumns({"leader_size": leader_size, "length": F.count("*").over(whole)}), "lists")
     if boundary is None:
         sizes = named.filter(F.col("n_shingles") <= LARGEST_SMALL).groupBy("n_shingles").agg(F.count_distinct("set_id"))
-        length = live.groupBy("shingle").agg(F.count("*").alias("length"))
-        read = live.filter(F.col("size") <= LARGEST_SMALL).join(length, "shingle").groupBy("size").agg(F.sum("length"))
+        read = live.filter(F.col("size") <= LARGEST_SMALL).groupBy("size").agg(F.sum("length"))
         boundary = cheapest_boundary(dict(map(tuple, sizes.collect())), dict(map(tuple, read.collect())))
     links = _list_links(live, texts, named, store, boundary)
     if boundary:

@@ -71,3 +71,12 @@ def test_the_boundary_follows_the_cost():
     assert [n_subsets(s) for s in (1, 6, 7, 13, 14)] == [1, 1, 8, 14, 106]
     assert cheapest_boundary({7: 10, 8: 10}, {}) == 0
     assert cheapest_boundary({7: 10, 8: 10, 14: 10}, {7: 70, 8: 200, 14: 900}) == 8
+
+
+def test_a_long_list_is_dealt_out_and_each_pair_meets_once(spark):
+    members = spark.range(200).selectExpr("7L AS shingle", "id AS set_id", "50L AS size", "id % 10 = 0 AS linked", "0.2D AS distance", "4L AS parts")
+    pairs = shingle_join._pairs_in_lists(members).select("part", "a", "b").collect()
+    met = [tuple(sorted((p["a"], p["b"]))) for p in pairs]
+    assert len(met) == len(set(met)) and set(met) == {(a, b) for b in range(200) for a in range(b) if a % 10 or b % 10}
+    share = [sum(p["part"] == part for p in pairs) / len(pairs) for part in range(4)]
+    assert 0.1 < min(share) and max(share) < 0.4
